@@ -68,7 +68,7 @@ def reading(value: Column, flag: Column) -> Column:
     """A temperature as DECIMAL(9,2); NULL when not numeric, a sentinel or flagged missing."""
     parsed = number(value)
     valid = parsed.isNotNull() & ~is_sentinel(value) & (F.coalesce(flag, F.lit("")) != MISSING_FLAG)
-    return F.when(valid, parsed.cast(READING_TYPE))
+    return F.when(valid, parsed.try_cast(READING_TYPE))
 
 
 def calendar_date(year: Column, month: Column, day: Column) -> Column:
