@@ -1,8 +1,8 @@
 """Streaming upsert of the 3-hourly feed into a table keyed by station and ``obs_time``.
 
-Each micro-batch de-duplicates messages by ``obs_id`` (state bounded by a
-watermark on arrival time: a copy carries the same ``received_at``), sets
-aside messages without a station, and writes per-key partials: the latest
+Messages are de-duplicated by ``obs_id`` with exact streaming state, whatever
+order they arrive in, so no late message is ever discarded. Each micro-batch
+sets aside messages without a station and writes per-key partials: the latest
 version seen in the batch and the number of new versions. The keyed table is
 the merge of all partials (``max`` of the version, ``sum`` of counts), which
 is associative, so batches can be written independently and replayed safely.
@@ -33,9 +33,13 @@ PARTIAL_SCHEMA = StructType([
 ])
 
 
-def deduplicated_messages(stream: DataFrame, max_copy_delay: str = "7 days") -> DataFrame:
-    """Drop repeated ``obs_id`` messages; copies share ``received_at``, bounding the state."""
-    return stream.withWatermark("received_at", max_copy_delay).dropDuplicatesWithinWatermark(["obs_id"])
+def deduplicated_messages(stream: DataFrame) -> DataFrame:
+    """Drop repeated ``obs_id`` messages across all micro-batches.
+
+    The state holds every ``obs_id`` seen; on a large feed use the RocksDB
+    state store provider so it lives on local disk rather than the heap.
+    """
+    return stream.dropDuplicates(["obs_id"])
 
 
 def batch_partials(batch: DataFrame) -> DataFrame:
