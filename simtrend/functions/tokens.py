@@ -48,9 +48,20 @@ def standard_tokens(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(STANDARD_TOKEN_PATTERN), 0)
 
 
+# Java's String.toLowerCase differs from simple case mapping only for these two
+# letters (final sigma rule, and dotted capital I becoming two code points); mapping
+# them first leaves simple case mapping.
+SIMPLE_CASE_FIRST = ("Σİ", "σi")
+
+
+def simple_lower(term: Column) -> Column:
+    """Lower-case by Unicode simple case mapping, one code point to one."""
+    return F.lower(F.translate(term, *SIMPLE_CASE_FIRST))
+
+
 def regex_terms(line: Column) -> Column:
     """Lower-cased runs of Unicode letters and decimal digits."""
-    return F.transform(F.regexp_extract_all(line, F.lit(REGEX_TERM_PATTERN), 0), F.lower)
+    return F.transform(F.regexp_extract_all(line, F.lit(REGEX_TERM_PATTERN), 0), simple_lower)
 
 
 TOKENIZERS = {

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simtrend.functions.tokens import TOKENIZERS
-from simtrend.runtime import broadcast_if_small
+from simtrend.runtime import broadcast_if_small, materialize
 from simtrend.sources.tables import distinct_rows
 
 
@@ -54,6 +54,32 @@ def term_frequency(docs: DataFrame, id_col: str = "book_id", text_col: str = "va
     )
 
 
+def _tagged(name: str):
+    return lambda t: F.struct(F.lit(name).alias("tokenizer"), t.alias("term"))
+
+
+def term_frequencies(docs: DataFrame, tokenizers: list[str], id_col: str = "book_id",
+                     text_col: str = "value") -> DataFrame:
+    """Term counts for several tokenizers from one pass: ``(tokenizer, id, term, tf)``."""
+    tagged = [F.transform(TOKENIZERS[n](F.col(text_col)), _tagged(n)) for n in tokenizers]
+    tokens = docs.select(F.col(id_col), F.explode(F.concat(*tagged)).alias("x")).select(
+        "x.tokenizer", id_col, "x.term"
+    )
+    return tokens.groupBy("tokenizer", id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
+
+
+def stored_book_term_counts(books: DataFrame, book_lines: DataFrame,
+                            tokenizers: tuple[str, ...] = ("standard",)) -> dict[str, DataFrame]:
+    """Term counts of catalogued books for each tokenizer, computed in one scan and stored once.
+
+    For jobs that use the counts more than once (both sides of a pair join,
+    per-book statistics): they read the stored table instead of tokenizing
+    the corpus again for every use.
+    """
+    counts = materialize(term_frequencies(catalog_lines(books, book_lines), list(tokenizers)), "term_counts")
+    return {n: counts.where(F.col("tokenizer") == n).drop("tokenizer") for n in tokenizers}
+
+
 def book_term_counts(books: DataFrame, book_lines: DataFrame, tokenizer: str = "standard") -> DataFrame:
     """Term counts ``(book_id, term, tf)`` of every catalogued book."""
     return term_frequency(catalog_lines(books, book_lines), "book_id", "value", tokenizer)

@@ -17,6 +17,7 @@ from simtrend.operators.terms import (
     catalog_lines,
     catalog_vocabulary_stats,
     distinct_lines,
+    stored_book_term_counts,
     term_frequency,
     top_terms,
     tokenize,
@@ -167,16 +168,23 @@ def ingest_book_lines(spark: SparkSession, folder: str, out_dir: str | None = No
 
 # Pair operators per request
 
-def _legacy_stats(spark: SparkSession, folder: str) -> DataFrame:
+def _stored_tf(spark: SparkSession, folder: str, *tokenizers: str) -> dict[str, DataFrame]:
+    """Term counts for the pair jobs, tokenized in one scan and stored once."""
     books, lines = _books(spark, folder)
-    tf = book_term_counts(books, lines, "legacy")
-    return P.pair_statistics(_requests(spark, folder), tf)
+    return stored_book_term_counts(books, lines, tokenizers)
+
+
+def _pair_stats(spark: SparkSession, folder: str, *tokenizers: str) -> dict[str, DataFrame]:
+    requests = _requests(spark, folder)
+    return {n: P.pair_statistics(requests, tf) for n, tf in _stored_tf(spark, folder, *tokenizers).items()}
+
+
+def _legacy_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return _pair_stats(spark, folder, "legacy")["legacy"]
 
 
 def _standard_stats(spark: SparkSession, folder: str) -> DataFrame:
-    books, lines = _books(spark, folder)
-    tf = book_term_counts(books, lines, "standard")
-    return P.pair_statistics(_requests(spark, folder), tf)
+    return _pair_stats(spark, folder, "standard")["standard"]
 
 
 PAIR_STAT_COLS = [
@@ -205,13 +213,14 @@ def book_similarity_standard(spark: SparkSession, folder: str) -> DataFrame:
 
 def harmonic_factor(spark: SparkSession, folder: str) -> DataFrame:
     """The harmonic-mean factor of method 4 in legacy and standard form, per request."""
-    legacy = _legacy_stats(spark, folder)
+    both = _pair_stats(spark, folder, "legacy", "standard")
+    legacy = both["legacy"]
     lp = M.legacy_harmonic_parts()
     legacy = legacy.select(
         "request_id",
         lp["shared"].alias("legacy_shared"), lp["all"].alias("legacy_all"), lp["factor"].alias("legacy_factor"),
     )
-    standard = _standard_stats(spark, folder)
+    standard = both["standard"]
     sp = M.standard_harmonic_parts()
     standard = standard.select(
         "request_id",
@@ -229,10 +238,11 @@ def jaccard_penalized(spark: SparkSession, folder: str, alpha: float = 1.0) -> D
 
 def score_pairs(spark: SparkSession, folder: str, alpha: float = 1.0) -> DataFrame:
     """Every legacy and standard score for each request, in one wide row."""
-    legacy = _legacy_stats(spark, folder).select(
+    both = _pair_stats(spark, folder, "legacy", "standard")
+    legacy = both["legacy"].select(
         "request_id", *[fn().alias(f"legacy_{name}") for name, fn in M.LEGACY_METHODS.items()]
     )
-    standard = _standard_stats(spark, folder).select(
+    standard = both["standard"].select(
         *REQUEST_COLS,
         *[fn().alias(name) for name, fn in M.STANDARD_METHODS.items()],
         M.jaccard_penalized(alpha).alias("penalized"),
@@ -247,35 +257,35 @@ def score_pairs(spark: SparkSession, folder: str, alpha: float = 1.0) -> DataFra
 
 def shared_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Per request, the standard terms both books use, with both counts."""
-    books, lines = _books(spark, folder)
-    return P.shared_terms(_requests(spark, folder), book_term_counts(books, lines))
+    tf = _stored_tf(spark, folder, "standard")["standard"]
+    return P.shared_terms(_requests(spark, folder), tf)
 
 
 def aligned_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Per request, both count vectors over the joint vocabulary, zero where absent."""
-    books, lines = _books(spark, folder)
-    return P.aligned_vectors(_requests(spark, folder), book_term_counts(books, lines))
+    tf = _stored_tf(spark, folder, "standard")["standard"]
+    return P.aligned_vectors(_requests(spark, folder), tf)
 
 
 def tuple_intersection(spark: SparkSession, folder: str) -> DataFrame:
     """Per request, legacy (term, count) tuples equal in both books."""
-    books, lines = _books(spark, folder)
-    return P.tuple_intersection(_requests(spark, folder), book_term_counts(books, lines, "legacy"))
+    tf = _stored_tf(spark, folder, "legacy")["legacy"]
+    return P.tuple_intersection(_requests(spark, folder), tf)
 
 
 def tf_union_all(spark: SparkSession, folder: str) -> DataFrame:
     """Per request, both books' legacy (term, count) tuples, duplicates kept."""
-    books, lines = _books(spark, folder)
-    return P.tf_union_all(_requests(spark, folder), book_term_counts(books, lines, "legacy"))
+    tf = _stored_tf(spark, folder, "legacy")["legacy"]
+    return P.tf_union_all(_requests(spark, folder), tf)
 
 
 def vocabulary_intersection(spark: SparkSession, folder: str) -> DataFrame:
     """Per request, the distinct standard terms both books use."""
-    books, lines = _books(spark, folder)
-    return P.vocabulary_intersection(_requests(spark, folder), book_term_counts(books, lines))
+    tf = _stored_tf(spark, folder, "standard")["standard"]
+    return P.vocabulary_intersection(_requests(spark, folder), tf)
 
 
 def vocabulary_union(spark: SparkSession, folder: str) -> DataFrame:
     """Per request, the distinct standard terms either book uses."""
-    books, lines = _books(spark, folder)
-    return P.vocabulary_union(_requests(spark, folder), book_term_counts(books, lines))
+    tf = _stored_tf(spark, folder, "standard")["standard"]
+    return P.vocabulary_union(_requests(spark, folder), tf)

@@ -9,13 +9,13 @@ from simtrend.functions import hashing as HSH
 from simtrend.functions.measures import ratio
 from simtrend.operators import search as SR
 from simtrend.operators.indexing import all_index_pairs, with_dense_index
-from simtrend.operators.terms import book_term_counts, vocabulary_stats
+from simtrend.operators.terms import stored_book_term_counts, vocabulary_stats
 from simtrend.sources.tables import read_table
 
 
 def _tf(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     books = read_table(spark, folder, "books")
-    return books, book_term_counts(books, read_table(spark, folder, "book_lines"))
+    return books, stored_book_term_counts(books, read_table(spark, folder, "book_lines"))["standard"]
 
 
 def _scores(pairs: DataFrame) -> list:

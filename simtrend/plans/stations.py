@@ -238,3 +238,40 @@ def station_warming_trend(spark: SparkSession, folder: str) -> DataFrame:
 def approx_reading_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of the daily mean per station."""
     return TR.approx_quantiles(_records(spark, folder), "tmean")
+
+
+# Inventory checks and cross-station climatology
+
+def orphan_station_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory and files out of step: stations with no lines, files with no inventory row."""
+    inventory = read_table(spark, folder, "stations").select("station", "file_name")
+    per_file = ST.distinct_station_lines(_lines(spark, folder)).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    no_file = inventory.join(per_file.select("file_name"), "file_name", "left_anti").select(
+        F.lit("no_file").alias("kind"), "file_name", "station", F.lit(0).cast("long").alias("lines")
+    )
+    no_inventory = per_file.join(inventory.select("file_name"), "file_name", "left_anti").select(
+        F.lit("no_inventory").alias("kind"), "file_name", F.lit(None).cast("string").alias("station"), "lines"
+    )
+    return no_file.unionByName(no_inventory)
+
+
+def elevation_lapse_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar month, how station normals fall with elevation (degrees per km).
+
+    A station's normal for a month is the mean of its monthly mean daily means
+    over all years. Stations of unknown elevation take no part; the slope is
+    NULL when all elevations are equal.
+    """
+    normals = _monthly(spark, folder).groupBy("station", "month").agg(F.avg("mean").alias("normal"))
+    inventory = read_table(spark, folder, "stations").where(F.col("elevation_m").isNotNull()).select(
+        "station", (F.col("elevation_m").cast("double") / 1000.0).alias("km")
+    )
+    joined = normals.join(inventory, "station")
+    flat = F.var_pop("km") == 0
+    return joined.groupBy("month").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.when(~flat, F.regr_slope("normal", "km")).alias("slope_per_km"),
+        F.when(~flat, F.regr_intercept("normal", "km")).alias("sea_level_normal"),
+    )

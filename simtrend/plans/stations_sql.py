@@ -245,7 +245,28 @@ FROM (SELECT *, year + (month - 1) / 12.0 AS t FROM ({MONTHLY_ANOMALIES}) a) x
 GROUP BY station
 """
 
+ORPHAN_STATION_FILES = f"""
+SELECT 'no_file' AS kind, file_name, station, 0::BIGINT AS lines FROM stations
+WHERE file_name NOT IN (SELECT file_name FROM station_lines)
+UNION ALL
+SELECT 'no_inventory' AS kind, file_name, NULL::VARCHAR AS station, count(*)::BIGINT AS lines
+FROM ({DISTINCT_LINES}) l WHERE file_name NOT IN (SELECT file_name FROM stations)
+GROUP BY file_name
+"""
+
+ELEVATION_LAPSE_RATE = f"""
+WITH normals AS (SELECT station, month, avg(mean) AS normal FROM ({MONTHLY_TMEAN}) m GROUP BY station, month),
+j AS (SELECT n.month, n.normal, s.elevation_m / 1000.0 AS km
+      FROM normals n JOIN stations s USING (station) WHERE s.elevation_m IS NOT NULL)
+SELECT month, count(*)::BIGINT AS stations,
+       CASE WHEN var_pop(km) > 0 THEN regr_slope(normal, km) END AS slope_per_km,
+       CASE WHEN var_pop(km) > 0 THEN regr_intercept(normal, km) END AS sea_level_normal
+FROM j GROUP BY month
+"""
+
 QUERIES = {
+    "orphan_station_files": ORPHAN_STATION_FILES,
+    "elevation_lapse_rate": ELEVATION_LAPSE_RATE,
     "ingest_station_records": INGEST_STATION_RECORDS,
     "malformed_station_lines": MALFORMED_STATION_LINES,
     "station_field_counts": STATION_FIELD_COUNTS,

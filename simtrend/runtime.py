@@ -51,7 +51,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh run folder and read it back.
+
+    Every later use reads the stored table instead of recomputing the plan,
+    and the lineage is cut: a lost executor costs a re-read, not a rerun.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Cut lineage by writing ``df`` to the shared checkpoint folder."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "checkpoints")

@@ -56,6 +56,7 @@ def test_standard_tokens_never_empty_and_split_on_tabs(spark):
         ("ren-ka", ["ren", "ka"]),
         ("Élan 42nd ÜBER", ["élan", "42nd", "über"]),
         ("a_b", ["a", "b"]),
+        ("ΟΔΟΣ İstanbul", ["οδοσ", "istanbul"]),
         ("", []),
     ],
 )
