@@ -25,6 +25,16 @@ STANDARD_TOKEN_PATTERN = r"[^\s,.;:?!\-()\"'`]+"
 REGEX_TERM_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
+def strip_punctuation(text: Column) -> Column:
+    """Turn each of the 12 punctuation marks into a space."""
+    return F.translate(text, PUNCTUATION, " " * len(PUNCTUATION))
+
+
+def collapse_spaces(text: Column) -> Column:
+    """One left-to-right pass of double spaces to single: a run of k becomes ceil(k/2)."""
+    return F.replace(text, F.lit("  "), F.lit(" "))
+
+
 def legacy_tokens(line: Column) -> Column:
     """Tokens of one line exactly as the original job splits it.
 
@@ -34,8 +44,7 @@ def legacy_tokens(line: Column) -> Column:
     separators gives none, and a run of k separators inside a line leaves
     ceil(k/2) - 1 empty tokens. Tabs and all other characters stay in tokens.
     """
-    spaced = F.translate(line, PUNCTUATION, " " * len(PUNCTUATION))
-    collapsed = F.replace(spaced, F.lit("  "), F.lit(" "))
+    collapsed = collapse_spaces(strip_punctuation(line))
     body = F.rtrim(collapsed)
     return (
         F.when((F.length(collapsed) > 0) & (F.length(body) == 0), F.array().cast("array<string>"))

@@ -66,13 +66,15 @@ def latest_versions(messages: DataFrame) -> DataFrame:
     """Per station and ``obs_time``: the latest message (by received_at, then obs_id) and versions.
 
     ``max`` over a struct ordered by ``(received_at, obs_id)`` picks the latest
-    message in a single aggregate with a map-side partial step.
+    message, and ``versions`` counts distinct ``obs_id``. Copies of a message
+    are identical rows, so raw messages can be passed without de-duplication
+    and everything happens in one shuffle.
     """
     latest = F.max(F.struct(*VERSION_ORDER, "temp_c", "quality")).alias("latest")
     return (
         messages.where(F.col("station").isNotNull())
         .groupBy("station", "obs_time")
-        .agg(latest, F.count(F.lit(1)).alias("versions"))
+        .agg(latest, F.count_distinct("obs_id").alias("versions"))
         .select(
             "station", "obs_time", "latest.obs_id", "latest.received_at", "latest.temp_c",
             "latest.quality", "versions",
@@ -87,7 +89,7 @@ def usable(df: DataFrame) -> DataFrame:
 
 def current_readings(hourly: DataFrame) -> DataFrame:
     """Latest usable version of every station observation."""
-    return usable(latest_versions(distinct_messages(hourly)))
+    return usable(latest_versions(hourly))
 
 
 def feed_stats(value: str = "temp_c") -> list[Column]:
@@ -128,11 +130,11 @@ def late_messages(hourly: DataFrame, grace_hours: int = 48) -> DataFrame:
 
 def revision_log(hourly: DataFrame) -> DataFrame:
     """Observations with more than one version: first and final temperature and the change."""
-    msgs = distinct_messages(hourly).where(F.col("station").isNotNull())
+    msgs = hourly.where(F.col("station").isNotNull())
     version = F.struct(*VERSION_ORDER, "temp_c")
     return (
         msgs.groupBy("station", "obs_time")
-        .agg(F.count(F.lit(1)).alias("versions"), F.min(version).alias("first"), F.max(version).alias("final"))
+        .agg(F.count_distinct("obs_id").alias("versions"), F.min(version).alias("first"), F.max(version).alias("final"))
         .where(F.col("versions") > 1)
         .select(
             "station", "obs_time", "versions",

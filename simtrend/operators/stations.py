@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simtrend.functions import station_fields as S
@@ -20,28 +20,40 @@ def distinct_station_lines(station_lines: DataFrame) -> DataFrame:
     return distinct_rows(station_lines, "file_name", "line_no", "line")
 
 
+def _classify(f: Column) -> Column:
+    """Date parts, date and malformation reason of one record's fields."""
+    year = S.integer_field(S.field(f, S.YEAR))
+    month = S.integer_field(S.field(f, S.MONTH))
+    day = S.integer_field(S.field(f, S.DAY))
+    obs_date = S.calendar_date(year, month, day)
+    n = F.size(f)
+    reason = (
+        F.when(n == 0, "blank")
+        .when(n != S.RECORD_FIELDS, "field_count")
+        .when(obs_date.isNull(), "bad_date")
+    )
+    return F.struct(
+        year.alias("year"), month.alias("month"), day.alias("day"),
+        obs_date.alias("obs_date"), reason.alias("reason"),
+    )
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Split each line into standard fields and give the reason it is malformed, if any.
 
     Adds ``fields``, ``year``, ``month``, ``day``, ``obs_date`` and ``reason``:
     'blank' (no field), 'field_count' (not 15 fields) or 'bad_date' (fields 1
     to 3 are not integers forming a real date); NULL for a well-formed line.
+
+    The classification is evaluated as a lambda over the split, so the split
+    appears once in it; when the optimizer pushes a filter on ``reason`` down
+    to the scan, the regex still runs once per line rather than once per use.
     """
     with_fields = lines.withColumn("fields", S.standard_fields(F.col("line")))
-    f = F.col("fields")
-    typed = (
-        with_fields.withColumn("year", S.integer_field(S.field(f, S.YEAR)))
-        .withColumn("month", S.integer_field(S.field(f, S.MONTH)))
-        .withColumn("day", S.integer_field(S.field(f, S.DAY)))
-    )
-    typed = typed.withColumn("obs_date", S.calendar_date(F.col("year"), F.col("month"), F.col("day")))
-    n = F.size(f)
-    reason = (
-        F.when(n == 0, "blank")
-        .when(n != S.RECORD_FIELDS, "field_count")
-        .when(F.col("obs_date").isNull(), "bad_date")
+    parsed = with_fields.withColumn("p", F.transform(F.array("fields"), _classify)[0])
+    return parsed.select(
+        *lines.columns, "fields", "p.year", "p.month", "p.day", "p.obs_date", "p.reason"
     )
-    return typed.withColumn("reason", reason)
 
 
 def records_from_classified(classified: DataFrame) -> DataFrame:

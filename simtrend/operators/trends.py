@@ -214,3 +214,21 @@ def approx_quantiles(records: DataFrame, measure: str = "tmean", accuracy: int =
         .agg(F.count(v).alias("n"), q.alias("q"))
         .select("station", "n", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90"))
     )
+
+
+def record_gaps(records: DataFrame) -> DataFrame:
+    """Runs of consecutive calendar days without any record inside each station's span.
+
+    Days are first reduced to distinct station dates, so the window sees at
+    most one row per station and calendar day.
+    """
+    days = records.select("station", "obs_date").distinct()
+    w = Window.partitionBy("station").orderBy("obs_date")
+    nxt = days.withColumn("next_date", F.lead("obs_date").over(w))
+    gaps = nxt.where(F.datediff("next_date", "obs_date") > 1)
+    return gaps.select(
+        "station",
+        F.date_add("obs_date", 1).alias("gap_start"),
+        F.date_sub("next_date", 1).alias("gap_end"),
+        (F.datediff("next_date", "obs_date") - 1).alias("days"),
+    )

@@ -22,7 +22,7 @@ from simtrend.operators.terms import (
     top_terms,
     tokenize,
 )
-from simtrend.runtime import broadcast_if_small, job_dir
+from simtrend.runtime import broadcast_if_small, job_dir, materialize
 from simtrend.sources.tables import read_table
 
 REQUEST_COLS = ["request_id", "book_a", "book_b"]
@@ -152,17 +152,19 @@ def ingest_book_lines(spark: SparkSession, folder: str, out_dir: str | None = No
     """
     out_dir = out_dir or job_dir(spark, "ingest_book_lines")
     books, raw = _books(spark, folder)
-    lines = distinct_lines(raw)
     catalog = books.select("book_id", "file_name")
-    keyed = lines.join(broadcast_if_small(catalog), "file_name").select("book_id", "line_no", "value")
-    keyed.write.mode("overwrite").parquet(f"{out_dir}/lines")
-    lines.join(catalog.select("file_name"), "file_name", "left_anti").write.mode("overwrite").parquet(
-        f"{out_dir}/quarantine"
-    )
-    files = lines.select("file_name").distinct()
-    books.join(files, "file_name", "left_anti").write.mode("overwrite").parquet(
-        f"{out_dir}/books_without_lines"
+    # One pass over the raw lines: every distinct line with its book id, NULL when uncatalogued.
+    staged = materialize(
+        distinct_lines(raw).join(broadcast_if_small(catalog), "file_name", "left"), "ingest_book_lines_staged"
     )
+    staged.where(F.col("book_id").isNotNull()).select("book_id", "line_no", "value").write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/lines")
+    staged.where(F.col("book_id").isNull()).select("file_name", "line_no", "value").write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/quarantine")
+    files = staged.select("file_name").distinct()
+    books.join(files, "file_name", "left_anti").write.mode("overwrite").parquet(f"{out_dir}/books_without_lines")
     return spark.read.parquet(f"{out_dir}/lines")
 
 

@@ -275,3 +275,8 @@ def elevation_lapse_rate(spark: SparkSession, folder: str) -> DataFrame:
         F.when(~flat, F.regr_slope("normal", "km")).alias("slope_per_km"),
         F.when(~flat, F.regr_intercept("normal", "km")).alias("sea_level_normal"),
     )
+
+
+def station_record_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive days with no well-formed record inside each station's span."""
+    return TR.record_gaps(_records(spark, folder))

@@ -264,7 +264,16 @@ SELECT month, count(*)::BIGINT AS stations,
 FROM j GROUP BY month
 """
 
+STATION_RECORD_GAPS = f"""
+SELECT station, obs_date + 1 AS gap_start, next_date - 1 AS gap_end, (next_date - obs_date - 1)::INT AS days
+FROM (
+  SELECT station, obs_date, lead(obs_date) OVER (PARTITION BY station ORDER BY obs_date) AS next_date
+  FROM (SELECT DISTINCT station, obs_date FROM ({RECORDS}) r) d
+) x WHERE next_date - obs_date > 1
+"""
+
 QUERIES = {
+    "station_record_gaps": STATION_RECORD_GAPS,
     "orphan_station_files": ORPHAN_STATION_FILES,
     "elevation_lapse_rate": ELEVATION_LAPSE_RATE,
     "ingest_station_records": INGEST_STATION_RECORDS,

@@ -1,22 +1,23 @@
 """Streaming daily mean temperature per station over event time, with bounded lateness.
 
 A message counts only when it arrives by the end of its observation's UTC day
-plus a grace period (48 hours by default). A custom stateful operator keyed by
-station and day keeps the latest counted version of each 3-hourly slot; when
-the arrival-time watermark passes the day's close, the day is emitted once
-and its state dropped. Days still open when the feed is closed are emitted by
+plus a grace period (48 hours by default). Two chained append-mode
+aggregations do the work on the JVM: the latest counted version of each
+station observation, then the mean of the usable ones per station and day.
+
+The watermark is on the day's close time (end of day plus grace) with a delay
+of one day plus the grace period plus ``slack``: a day is emitted once a
+message for a day more than three days later has arrived. Messages arrive in
+order of ``received_at`` and never before their observation (within
+``slack``), so by then every message that counts for the day is in, and the
+day is written once. Days still open when the feed ends are emitted by
 ``close_feed`` from the same rule.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from simtrend.operators import hourly as H
@@ -29,59 +30,30 @@ OUTPUT_SCHEMA = StructType([
     StructField("n", LongType()),
     StructField("mean", DoubleType()),
 ])
-STATE_SCHEMA = StructType([StructField("slots", StringType())])
-
-
-def _day_result(key: tuple, slots: dict) -> Iterator[pd.DataFrame]:
-    used = [v[2] for v in slots.values() if v[2] is not None and v[3] != "9"]
-    if used:
-        yield pd.DataFrame(
-            {"station": [key[0]], "obs_day": [key[1]], "n": [len(used)], "mean": [sum(used) / len(used)]}
-        )
-
 
-def track_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the latest counted version per slot of one station day; emit the day when it closes."""
-    if state.hasTimedOut:
-        slots = json.loads(state.get[0])
-        state.remove()
-        yield from _day_result(key, slots)
-        return
-    slots = json.loads(state.get[0]) if state.exists else {}
-    close_ms = None
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            slot = str(row.obs_us)
-            version = [int(row.received_us), int(row.obs_id)]
-            temp = None if pd.isna(row.temp_c) else float(row.temp_c)
-            quality = None if row.quality is None or (isinstance(row.quality, float) and pd.isna(row.quality)) else str(row.quality)
-            if slot not in slots or version > slots[slot][:2]:
-                slots[slot] = version + [temp, quality]
-            close_ms = int(row.close_us) // 1000
-    state.update((json.dumps(slots),))
-    if close_ms is not None:
-        state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
 
-
-def counted_messages(stream: DataFrame, grace_hours: int = 48, delay: str = "1 hour") -> DataFrame:
-    """Distinct messages with a station that arrived within the grace period."""
-    deduped = stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["obs_id"])
-    return H.counted_within_grace(deduped, grace_hours).select(
-        "station",
-        H.utc_date(F.col("obs_time")).alias("obs_day"),
-        F.unix_micros("obs_time").alias("obs_us"),
-        F.unix_micros("received_at").alias("received_us"),
-        "obs_id", "temp_c", "quality", "received_at",
-        H.day_close(F.col("obs_time"), grace_hours).alias("close_us"),
+def closed_days(stream: DataFrame, grace_hours: int = 48, slack_hours: int = 1) -> DataFrame:
+    """Daily means of a message stream, each day emitted once after it closes."""
+    counted = H.counted_within_grace(stream, grace_hours).withColumn(
+        "close_at", F.timestamp_micros(H.day_close(F.col("obs_time"), grace_hours))
+    )
+    delay = f"{24 + grace_hours + slack_hours} hours"
+    latest = (
+        counted.withWatermark("close_at", delay)
+        .groupBy("station", "obs_time", "close_at")
+        .agg(F.max(F.struct(*H.VERSION_ORDER, "temp_c", "quality")).alias("v"))
     )
+    used = latest.where(F.col("v.temp_c").isNotNull() & (F.col("v.quality") != "9"))
+    days = used.groupBy("station", H.utc_date(F.col("obs_time")).alias("obs_day"), "close_at").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("v.temp_c").alias("mean")
+    )
+    return days.select("station", "obs_day", "n", "mean")
 
 
 def run_daily_means(spark: SparkSession, source: DataFrame, store: str, checkpoint: str,
-                    grace_hours: int = 48, delay: str = "1 hour") -> None:
+                    grace_hours: int = 48, slack_hours: int = 1) -> None:
     """Consume a stream of feed messages, appending each closed day to ``store``."""
-    days = counted_messages(source, grace_hours, delay).groupBy("station", "obs_day").applyInPandasWithState(
-        track_day, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    days = closed_days(source, grace_hours, slack_hours)
     run_available(days, lambda df, epoch: write_epoch(df, store, epoch), checkpoint)
 
 
@@ -91,7 +63,7 @@ def close_feed(spark: SparkSession, written: DataFrame, messages: DataFrame, gra
     The lateness rule does not depend on when a day is emitted, so the open
     days follow from the same rule applied to all messages.
     """
-    remaining = H.daily_means(H.distinct_messages(messages), grace_hours).join(
+    remaining = H.daily_means(messages, grace_hours).join(
         written.select("station", "obs_day"), ["station", "obs_day"], "left_anti"
     )
     return written.select("station", "obs_day", "n", "mean").unionByName(remaining)

@@ -8,7 +8,6 @@ micro-batch joins a stored table instead of recomputing the corpus.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from simtrend.functions import measures as M
 from simtrend.operators.pairs import pair_statistics

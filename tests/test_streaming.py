@@ -74,7 +74,8 @@ def test_streaming_daily_means_resume_and_match_batch(spark, odd, scratch):
         _stage(paths, live, upto)
         daily_means.run_daily_means(spark, stream_source(spark, live, "hourly_obs-*.parquet", 1), days, ckpt)
     written = read_epochs(spark, days, daily_means.OUTPUT_SCHEMA).drop("epoch")
-    # Each day is written at most once.
+    # The stream itself closes most days, and each day is written at most once.
+    assert written.count() > 0
     assert written.count() == written.select("station", "obs_day").distinct().count()
     messages = spark.read.parquet(f"{scratch}/all")
     final = daily_means.close_feed(spark, written, messages)
