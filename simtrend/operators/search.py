@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from simtrend.functions import hashing as HSH
+from simtrend.operators.indexing import with_dense_index
 from simtrend.runtime import reliable_checkpoint
 
 
@@ -69,27 +70,76 @@ def _decimal(t: float | str | Decimal) -> Decimal:
     return t if isinstance(t, Decimal) else Decimal(str(t))
 
 
-def similarity_join(tf: DataFrame, threshold: float | str | Decimal = 0.8, id_col: str = "book_id") -> DataFrame:
+# Largest vocabulary a document may have for its terms to be ranked in one task.
+DIRECT_RANK_LIMIT = 1_000_000
+
+
+def prefixes(vocab: DataFrame, t: Decimal, buckets: int = 4096,
+             direct_limit: int = DIRECT_RANK_LIMIT) -> DataFrame:
+    """Each document's prefix under the global term order: ``(id, term, v)``.
+
+    The global order is (document frequency, term), rarest first. A document
+    of V terms keeps its first ``p = V - ceil(t*V) + 1`` terms. When every
+    document has at most ``direct_limit`` terms (checked first), each is
+    ranked in one window task; otherwise ``_bucketed_prefixes`` finds the
+    cut without ranking any whole document in one task.
+    """
+    sizes = vocab.groupBy("id").agg(F.count(F.lit(1)).alias("v"))
+    largest = sizes.agg(F.max("v")).first()[0] or 0
+    if largest > direct_limit:
+        return _bucketed_prefixes(vocab, t, buckets)
+    dfs = vocab.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    ranked = vocab.join(dfs, "term").withColumn(
+        "pos", F.row_number().over(Window.partitionBy("id").orderBy("df", "term"))
+    )
+    prefix_len = F.col("v") - F.ceil(F.col("v") * F.lit(t)) + 1
+    return ranked.join(sizes, "id").where(F.col("pos") <= prefix_len).select("id", "term", "v")
+
+
+def _bucketed_prefixes(vocab: DataFrame, t: Decimal, buckets: int) -> DataFrame:
+    """Prefixes for documents too large to rank in one task.
+
+    Terms are numbered in the global order by a distributed dense index and
+    the numbers grouped into at most ``buckets`` ranges. A per-document
+    histogram over ranges (at most ``buckets`` rows each) locates the range
+    holding the p-th term, and only terms inside that one range, at most one
+    range's width, are ranked exactly.
+    """
+    dfs = vocab.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    ordered = with_dense_index(dfs, "df", "term", index_col="g")
+    width = max(1, -(-ordered.count() // buckets))
+    v = vocab.join(ordered.select("term", "g"), "term").withColumn("bucket", F.floor(F.col("g") / width))
+    sizes = v.groupBy("id").agg(F.count(F.lit(1)).alias("v"))
+    sizes = sizes.withColumn("p", F.col("v") - F.ceil(F.col("v") * F.lit(t)) + 1)
+    hist = v.groupBy("id", "bucket").agg(F.count(F.lit(1)).alias("k")).join(sizes, "id")
+    upto = F.sum("k").over(Window.partitionBy("id").orderBy("bucket"))
+    hist = hist.withColumn("upto", upto)
+    cut = hist.where((F.col("upto") - F.col("k") < F.col("p")) & (F.col("upto") >= F.col("p"))).select(
+        "id", "v", F.col("bucket").alias("cut"), (F.col("p") - (F.col("upto") - F.col("k"))).alias("need")
+    )
+    tagged = v.join(cut, "id")
+    whole = tagged.where(F.col("bucket") < F.col("cut")).select("id", "term", "v")
+    edge = tagged.where(F.col("bucket") == F.col("cut"))
+    edge = edge.withColumn("r", F.row_number().over(Window.partitionBy("id", "bucket").orderBy("g")))
+    return whole.unionByName(edge.where(F.col("r") <= F.col("need")).select("id", "term", "v"))
+
+
+def similarity_join(tf: DataFrame, threshold: float | str | Decimal = 0.8, id_col: str = "book_id",
+                    buckets: int = 4096, direct_limit: int = DIRECT_RANK_LIMIT) -> DataFrame:
     """All pairs id_a < id_b whose vocabularies have Jaccard >= ``threshold``, exactly.
 
-    Terms are ordered globally by document frequency (rarest first, ties by
-    term). A document of V terms keeps its first ``V - ceil(t*V) + 1`` terms
-    as its prefix; two documents can only reach the threshold if their
-    prefixes share a term and their sizes are within a factor t. Candidates
-    are then verified against the exact rational ``C / (V_a + V_b - C) >= t``.
+    Prefix filtering: two documents can only reach the threshold if their
+    prefixes (``prefixes``) share a term and their sizes are within a factor
+    t; frequent terms sit at the end of the order and rarely enter a prefix.
+    Candidates are then verified against the exact rational
+    ``C / (V_a + V_b - C) >= t``.
     """
     t = _decimal(threshold)
     if not (Decimal(0) < t <= Decimal(1)):
         raise ValueError("threshold must be in (0, 1]")
     t_lit = F.lit(t)
     vocab = tf.select(F.col(id_col).alias("id"), "term")
-    df = vocab.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    sizes = vocab.groupBy("id").agg(F.count(F.lit(1)).alias("v"))
-    ranked = vocab.join(df, "term").withColumn(
-        "pos", F.row_number().over(Window.partitionBy("id").orderBy("df", "term"))
-    )
-    prefix_len = F.col("v") - F.ceil(F.col("v") * t_lit) + 1
-    prefix = ranked.join(sizes, "id").where(F.col("pos") <= prefix_len).select("id", "term", "v")
+    prefix = prefixes(vocab, t, buckets, direct_limit)
     a = prefix.select(F.col("id").alias("id_a"), "term", F.col("v").alias("v_a"))
     b = prefix.select(F.col("id").alias("id_b"), "term", F.col("v").alias("v_b"))
     candidates = (

@@ -8,6 +8,9 @@ original job's text split and text comparisons.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,6 +128,13 @@ def default_station(spark: SparkSession, folder: str) -> str | None:
     return row[0] if row else None
 
 
+def _folder_name(value: str) -> str:
+    """A folder name for a data value: itself when plainly safe, else a digest of it."""
+    if re.fullmatch(r"[0-9A-Za-z_-]{1,64}", value or ""):
+        return value
+    return "station-" + hashlib.sha256(str(value).encode("utf-8")).hexdigest()[:16]
+
+
 def station_monthly_tmax(spark: SparkSession, folder: str, station: str | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """The original single-station job: monthly mean daily maximum, legacy filters.
@@ -152,7 +162,7 @@ def station_monthly_tmax(spark: SparkSession, folder: str, station: str | None =
         )
         .orderBy("station", "year", "month")
     )
-    out_dir = out_dir or f"{job_dir(spark, 'station_monthly_tmax')}/{station}"
+    out_dir = out_dir or f"{job_dir(spark, 'station_monthly_tmax')}/{_folder_name(station)}"
     write_text_lines(out, out_dir)
     return out
 

@@ -27,10 +27,14 @@ def odd_tf(spark, data_root):
     return tf, vocab
 
 
-@pytest.mark.parametrize("t", ["0.3", "0.5", "0.8", "0.95", "1"])
-def test_similarity_join_equals_brute_force(spark, odd_tf, t):
+# direct_limit 0 forces the bucketed prefix selection that large documents take.
+@pytest.mark.parametrize("t, buckets, direct_limit", [
+    ("0.3", 4096, None), ("0.5", 7, 0), ("0.8", 4096, None), ("0.8", 3, 0), ("0.95", 1, 0), ("1", 50, None),
+])
+def test_similarity_join_equals_brute_force(spark, odd_tf, t, buckets, direct_limit):
     tf, vocab = odd_tf
-    got = {(r.id_a, r.id_b) for r in SR.similarity_join(tf, t).collect()}
+    kwargs = {} if direct_limit is None else {"direct_limit": direct_limit}
+    got = {(r.id_a, r.id_b) for r in SR.similarity_join(tf, t, buckets=buckets, **kwargs).collect()}
     want = set()
     for a, b in itertools.combinations(sorted(vocab), 2):
         c = len(vocab[a] & vocab[b])
@@ -39,6 +43,24 @@ def test_similarity_join_equals_brute_force(spark, odd_tf, t):
     assert got == want
 
 
+@pytest.mark.parametrize("buckets, direct_limit", [(1, 0), (2, 0), (5, 0), (4096, 0), (4096, 10**9)])
+def test_prefixes_are_the_rarest_terms(spark, odd_tf, buckets, direct_limit):
+    tf, vocab = odd_tf
+    dfreq = {}
+    for terms in vocab.values():
+        for term in terms:
+            dfreq[term] = dfreq.get(term, 0) + 1
+    t = Decimal("0.8")
+    got = {}
+    for r in SR.prefixes(tf.select(F.col("book_id").alias("id"), "term"), t, buckets, direct_limit).collect():
+        got.setdefault(r.id, set()).add(r.term)
+    for book, terms in vocab.items():
+        v = len(terms)
+        p = v - math.ceil(t * v) + 1
+        want = set(sorted(terms, key=lambda x: (dfreq[x], x.encode("utf-8")))[:p])
+        assert got[book] == want, book
+
+
 def test_similarity_join_made_up_sets(spark):
     # Made-up vocabularies with near-threshold overlaps.
     docs = {1: "abcdefghij", 2: "abcdefghik", 3: "abcdefgh", 4: "xyz", 5: "abcdefghij", 6: ""}
