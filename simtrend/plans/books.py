@@ -291,3 +291,45 @@ def vocabulary_union(spark: SparkSession, folder: str) -> DataFrame:
     """Per request, the distinct standard terms either book uses."""
     tf = _stored_tf(spark, folder, "standard")["standard"]
     return P.vocabulary_union(_requests(spark, folder), tf)
+
+
+def book_text_round_trip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Export each catalogued book as plain text files, read them back and compare term counts.
+
+    Lines are range-partitioned by (book, line) before writing, so a very
+    large book is written by several tasks, each file in line order. The text
+    is read back with the plain-text source and its standard term counts are
+    compared with those of the table: one row per book with lines, with the
+    number of terms whose count differs or is missing on either side.
+
+    The plain-text reader drops a UTF-8 byte-order mark at the start of each
+    file, so a book whose text opens with U+FEFF does not survive unchanged;
+    such books are the ones this job reports.
+    """
+    from simtrend.runtime import run_dir
+
+    books, raw = _books(spark, folder)
+    keyed = catalog_lines(books, raw)
+    out_dir = out_dir or run_dir(spark, "book_text_export")
+    (
+        keyed.repartitionByRange("book_id", "line_no")
+        .sortWithinPartitions("book_id", "line_no")
+        .select("book_id", "value")
+        .write.mode("overwrite")
+        .partitionBy("book_id")
+        .text(out_dir)
+    )
+    exported = spark.read.option("basePath", out_dir).text(out_dir).select(
+        F.col("book_id").cast("long").alias("book_id"), "value"
+    )
+    before = term_frequency(keyed, "book_id", "value", "standard").withColumnRenamed("tf", "tf_table")
+    after = term_frequency(exported, "book_id", "value", "standard").withColumnRenamed("tf", "tf_text")
+    joined = before.join(after, ["book_id", "term"], "full")
+    per_book = joined.groupBy("book_id").agg(
+        F.count("tf_table").alias("terms"),
+        F.coalesce(F.sum("tf_table"), F.lit(0)).alias("tokens"),
+        F.count_if(~F.col("tf_table").eqNullSafe(F.col("tf_text"))).alias("mismatched_terms"),
+    )
+    with_lines = keyed.select("book_id").distinct()
+    out = with_lines.join(per_book, "book_id", "left").fillna({"terms": 0, "tokens": 0, "mismatched_terms": 0})
+    return out.withColumn("round_trip_ok", F.col("mismatched_terms") == 0)

@@ -63,3 +63,39 @@ def test_original_station_job_output_is_ordered(spark, data_root):
     rows = stations.august_station_means(spark, os.path.join(data_root, "odd")).collect()
     keys = [(r.year, r.month, r.station) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_book_text_round_trip_fails_only_for_byte_order_marks(spark, data_root, scratch):
+    from simtrend.plans import books
+
+    folder = os.path.join(data_root, "odd")
+    result = {r.book_id: r for r in books.book_text_round_trip(spark, folder, out_dir=f"{scratch}/export").collect()}
+    lines = read_table(spark, folder, "book_lines")
+    catalog = read_table(spark, folder, "books")
+    bom_books = {
+        r.book_id
+        for r in catalog.join(lines, "file_name").where(F.col("value").startswith("﻿")).select("book_id").collect()
+    }
+    failed = {b for b, r in result.items() if not r.round_trip_ok}
+    assert failed <= bom_books
+    assert all(r.round_trip_ok for b, r in result.items() if b not in bom_books)
+
+
+def test_book_text_round_trip_made_up_books(spark, scratch):
+    import datetime as dt
+
+    from conftest import write_tables
+    from simtrend.plans import books
+
+    # Made-up catalog: book 2 opens with a byte-order mark.
+    t0 = dt.datetime(2020, 1, 1)
+    folder = write_tables(
+        spark, f"{scratch}/tables",
+        books=([(1, "a.txt", "A", None, "en", t0), (2, "b.txt", "B", None, "en", t0)],
+               "book_id long, file_name string, title string, author string, language string, added_at timestamp"),
+        book_lines=([("a.txt", 1, "one two, two"), ("a.txt", 2, ""), ("b.txt", 1, "﻿The end"),
+                     ("b.txt", 2, "The")], "file_name string, line_no long, value string"),
+    )
+    got = {r.book_id: (r.terms, r.tokens, r.mismatched_terms) for r in
+           books.book_text_round_trip(spark, folder, out_dir=f"{scratch}/export").collect()}
+    assert got == {1: (2, 3, 0), 2: (3, 3, 2)}
