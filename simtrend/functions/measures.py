@@ -26,7 +26,7 @@ def norm_product(a: str, b: str) -> Column:
     return F.sqrt(_c(a).cast("double") * _c(b).cast("double"))
 
 
-# Legacy percentages: what the original job prints.
+# Legacy percentages, with the legacy definitions (tuple Jaccard, integer reciprocals).
 
 def legacy_jaccard() -> Column:
     """Method 1: equal (term, count) tuples over all tuples of both books, in percent."""

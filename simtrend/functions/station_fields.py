@@ -4,7 +4,7 @@ A record has 15 fields: station, year, month, day, a flag, then minimum, mean
 and maximum temperature each followed by its flag, precipitation and three
 flags. Two splitting modes exist:
 
-* ``legacy``: the original job's split. It trims, turns triple then double
+* ``legacy``: the legacy split. It trims, turns triple then double
   spaces into one and splits on single spaces, so runs of 5 or 7+ spaces
   leave empty fields.
 * ``standard``: fields are the runs of non-whitespace characters.
@@ -33,7 +33,7 @@ MEASURES = {"tmin": (TMIN, TMIN_FLAG), "tmean": (TMEAN, TMEAN_FLAG), "tmax": (TM
 
 
 def legacy_fields(line: Column) -> Column:
-    """Fields as the original job splits them (empty inner fields kept)."""
+    """Fields under the legacy split (empty inner fields kept)."""
     trimmed = F.btrim(line, F.lit(JAVA_TRIM_CHARS))
     collapsed = F.replace(F.replace(trimmed, F.lit("   "), F.lit(" ")), F.lit("  "), F.lit(" "))
     return F.split(collapsed, " ", -1)

@@ -2,8 +2,8 @@
 
 Three tokenizers are offered:
 
-* ``legacy_tokens`` reproduces the original comparison job exactly, including
-  its empty tokens.
+* ``legacy_tokens`` follows the legacy split rules exactly, including its
+  empty tokens.
 * ``standard_tokens`` is the tokenizer the method description asks for: words
   between whitespace and the punctuation marks, never empty.
 * ``regex_terms`` keeps lower-cased runs of Unicode letters and digits.
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The 12 punctuation marks the comparison job turns into spaces.
+# The 12 punctuation marks that both tokenizers treat as separators.
 PUNCTUATION = ",.;:?!-()\"'`"
 
 # A standard token: characters that are neither Java regex whitespace
@@ -36,7 +36,7 @@ def collapse_spaces(text: Column) -> Column:
 
 
 def legacy_tokens(line: Column) -> Column:
-    """Tokens of one line exactly as the original job splits it.
+    """Tokens of one line under the legacy split rules.
 
     Punctuation becomes spaces, one left-to-right pass turns double spaces
     into single ones, and the line is split on single spaces with trailing

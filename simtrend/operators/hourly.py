@@ -158,3 +158,33 @@ def daily_means(messages: DataFrame, grace_hours: int = 48) -> DataFrame:
     return latest.groupBy("station", utc_date(F.col("obs_time")).alias("obs_day")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("temp_c").alias("mean")
     )
+
+
+def quality_summary(hourly: DataFrame) -> DataFrame:
+    """Per station (NULL for garbled messages): rows, messages, quality codes and revisions.
+
+    ``rows`` counts table rows, ``messages`` distinct ``obs_id``; quality and
+    temperature counts are over distinct messages; ``revised`` counts
+    observations with more than one version.
+    """
+    rows = hourly.groupBy("station").agg(F.count(F.lit(1)).alias("rows"))
+    msgs = distinct_messages(hourly)
+    per_station = msgs.groupBy(F.col("station").alias("s_msgs")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("quality") == "0").alias("good"),
+        F.count_if(F.col("quality") == "1").alias("suspect"),
+        F.count_if(F.col("quality") == "9").alias("missing"),
+        F.count_if(F.col("temp_c").isNull()).alias("no_temp"),
+    )
+    versions = msgs.groupBy("station", "obs_time").agg(F.count(F.lit(1)).alias("v"))
+    revised = versions.groupBy(F.col("station").alias("s_obs")).agg(
+        F.count(F.lit(1)).alias("observations"), F.count_if(F.col("v") > 1).alias("revised")
+    )
+    # Stations compare NULL-safely, so garbled messages form their own row.
+    out = rows.join(per_station, F.col("station").eqNullSafe(F.col("s_msgs"))).join(
+        revised, F.col("station").eqNullSafe(F.col("s_obs")), "left"
+    )
+    return out.select(
+        "station", "rows", "messages", "good", "suspect", "missing", "no_temp",
+        F.coalesce("observations", F.lit(0)).alias("observations"), F.coalesce("revised", F.lit(0)).alias("revised"),
+    )

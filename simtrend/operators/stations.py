@@ -132,9 +132,9 @@ def quality_summary(station_lines: DataFrame) -> DataFrame:
 
 
 def legacy_records(station_lines: DataFrame) -> DataFrame:
-    """Distinct lines split the original job's way: ``(file_name, line_no, fields)``.
+    """Distinct lines split the legacy way: ``(file_name, line_no, fields)``.
 
-    Only records of exactly 15 legacy fields are kept, as the job does.
+    Only records of exactly 15 legacy fields are kept.
     """
     lines = distinct_station_lines(station_lines)
     return (

@@ -39,7 +39,7 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
 # Term counts
 
 def legacy_term_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Term counts per catalogued book with the original job's tokenizer (empty tokens kept)."""
+    """Term counts per catalogued book with the legacy tokenizer (empty tokens and case kept)."""
     books, lines = _books(spark, folder)
     return book_term_counts(books, lines, "legacy")
 
@@ -201,7 +201,7 @@ def pair_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def book_similarity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The original comparison: four labelled legacy percentages per requested pair."""
+    """The legacy comparison report: four labelled legacy percentages per requested pair."""
     stats = _legacy_stats(spark, folder)
     wide = stats.select(*REQUEST_COLS, *[fn().alias(name) for name, fn in M.LEGACY_METHODS.items()])
     return wide.unpivot(REQUEST_COLS, list(M.LEGACY_METHODS), "method", "percent")
@@ -333,3 +333,28 @@ def book_text_round_trip(spark: SparkSession, folder: str, out_dir: str | None =
     with_lines = keyed.select("book_id").distinct()
     out = with_lines.join(per_book, "book_id", "left").fillna({"terms": 0, "tokens": 0, "mismatched_terms": 0})
     return out.withColumn("round_trip_ok", F.col("mismatched_terms") == 0)
+
+
+def compare_request_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request: self-pair, unknown book ids, and the first request of the same unordered pair.
+
+    ``first_request_id`` equals ``request_id`` for the first request of a pair;
+    repeated and reversed requests point back to it.
+    """
+    requests = _requests(spark, folder)
+    ids = read_table(spark, folder, "books").select("book_id").distinct().withColumn("known", F.lit(True))
+    ids = broadcast_if_small(ids)
+    keyed = requests.withColumn("lo", F.least("book_a", "book_b")).withColumn("hi", F.greatest("book_a", "book_b"))
+    first = keyed.groupBy("lo", "hi").agg(F.min("request_id").alias("first_request_id"), F.count(F.lit(1)).alias("asks"))
+    out = (
+        keyed.join(first, ["lo", "hi"])
+        .join(ids.withColumnRenamed("book_id", "book_a").withColumnRenamed("known", "known_a"), "book_a", "left")
+        .join(ids.withColumnRenamed("book_id", "book_b").withColumnRenamed("known", "known_b"), "book_b", "left")
+    )
+    return out.select(
+        "request_id", "book_a", "book_b",
+        (F.col("book_a") == F.col("book_b")).alias("self_pair"),
+        F.col("known_a").isNull().alias("unknown_a"),
+        F.col("known_b").isNull().alias("unknown_b"),
+        "first_request_id", F.col("asks").alias("pair_requests"),
+    )

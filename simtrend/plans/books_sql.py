@@ -265,7 +265,17 @@ SELECT DISTINCT r.request_id, t.term
 FROM compare_requests r JOIN tf t ON t.book_id IN (r.book_a, r.book_b)
 """)
 
+COMPARE_REQUEST_AUDIT = """
+SELECT r.request_id, r.book_a, r.book_b, r.book_a = r.book_b AS self_pair,
+       r.book_a NOT IN (SELECT book_id FROM books) AS unknown_a,
+       r.book_b NOT IN (SELECT book_id FROM books) AS unknown_b,
+       min(r.request_id) OVER (PARTITION BY least(r.book_a, r.book_b), greatest(r.book_a, r.book_b)) AS first_request_id,
+       count(*) OVER (PARTITION BY least(r.book_a, r.book_b), greatest(r.book_a, r.book_b))::BIGINT AS pair_requests
+FROM compare_requests r
+"""
+
 QUERIES = {
+    "compare_request_audit": COMPARE_REQUEST_AUDIT,
     "term_counts": TERM_COUNTS,
     "legacy_term_counts": LEGACY_TERM_COUNTS,
     "regex_term_counts": REGEX_TERM_COUNTS,

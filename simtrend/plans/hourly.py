@@ -47,3 +47,8 @@ def daily_vs_hourly_check(spark: SparkSession, folder: str) -> DataFrame:
     return daily.join(feed, ["station", "obs_date"]).select(
         "station", "obs_date", "daily_tmin", "daily_tmax", "feed_min", "feed_max", "feed_n"
     )
+
+
+def hourly_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Data quality of the feed per station: repeats, quality codes, missing temperatures, revisions."""
+    return H.quality_summary(_feed(spark, folder))

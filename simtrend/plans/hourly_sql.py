@@ -92,7 +92,25 @@ SELECT s.*, r.requested_at FROM ({BOOK_SIMILARITY_STANDARD}) s JOIN compare_requ
 
 UPSERT_BOOK_TERM_COUNTS = TERM_COUNTS
 
+HOURLY_QUALITY_SUMMARY = f"""
+WITH m AS ({DISTINCT_MESSAGES}),
+r AS (SELECT station, count(*)::BIGINT AS rows FROM hourly_obs GROUP BY station),
+q AS (SELECT station, count(*)::BIGINT AS messages,
+             count(*) FILTER (WHERE quality = '0')::BIGINT AS good,
+             count(*) FILTER (WHERE quality = '1')::BIGINT AS suspect,
+             count(*) FILTER (WHERE quality = '9')::BIGINT AS missing,
+             count(*) FILTER (WHERE temp_c IS NULL)::BIGINT AS no_temp
+      FROM m GROUP BY station),
+v AS (SELECT station, count(*)::BIGINT AS observations, count(*) FILTER (WHERE n > 1)::BIGINT AS revised
+      FROM (SELECT station, obs_time, count(*) AS n FROM m GROUP BY station, obs_time) x GROUP BY station)
+SELECT r.station, r.rows, q.messages, q.good, q.suspect, q.missing, q.no_temp,
+       coalesce(v.observations, 0) AS observations, coalesce(v.revised, 0) AS revised
+FROM r JOIN q ON r.station IS NOT DISTINCT FROM q.station
+LEFT JOIN v ON r.station IS NOT DISTINCT FROM v.station
+"""
+
 QUERIES = {
+    "hourly_quality_summary": HOURLY_QUALITY_SUMMARY,
     "hourly_window_stats": HOURLY_WINDOW_STATS,
     "diurnal_profile": DIURNAL_PROFILE,
     "late_hourly_messages": LATE_HOURLY_MESSAGES,

@@ -3,7 +3,7 @@
 ``standard`` jobs parse records with ``operators.stations.station_records``:
 fields are runs of non-whitespace, a record has 15 fields and a real date, and
 999, 999.9 or flag 9 make a reading missing. ``legacy`` jobs reproduce the
-original job's text split and text comparisons.
+legacy text split and text comparisons.
 """
 
 from __future__ import annotations
@@ -72,10 +72,10 @@ def duplicate_station_days(spark: SparkSession, folder: str) -> DataFrame:
     return ST.duplicate_days(_records(spark, folder))
 
 
-# The original job and its standard counterparts
+# Legacy jobs and their standard counterparts
 
 def august_station_means(spark: SparkSession, folder: str) -> DataFrame:
-    """The original station job: August mean of field 5 per year and station, legacy filters.
+    """Legacy August job: mean of field 5 per year and station, with the legacy text filters.
 
     Text comparisons are kept: month '08' is not August and an unflagged
     '999.9' is averaged in. Rows are ordered by year, month, station and
@@ -137,7 +137,7 @@ def _folder_name(value: str) -> str:
 
 def station_monthly_tmax(spark: SparkSession, folder: str, station: str | None = None,
                          out_dir: str | None = None) -> DataFrame:
-    """The original single-station job: monthly mean daily maximum, legacy filters.
+    """Legacy single-station job: monthly mean daily maximum, with the legacy text filters.
 
     Reads only the rows of file ``f<station>.dat`` (the predicate reaches the
     Parquet scan), writes ``((STATION,(YEAR,MONTH)),MEAN)`` lines to a text
@@ -290,3 +290,23 @@ def elevation_lapse_rate(spark: SparkSession, folder: str) -> DataFrame:
 def station_record_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive days with no well-formed record inside each station's span."""
     return TR.record_gaps(_records(spark, folder))
+
+
+def station_yearly_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Hottest and coldest day of each station and year, by daily maximum and daily minimum.
+
+    Ties go to the earliest date. ``max_by`` / ``min_by`` over a (value, date)
+    ordering keep one row per station and year in a single aggregate.
+    """
+    recs = _records(spark, folder)
+    hot = recs.where(F.col("tmax").isNotNull()).groupBy("station", "year").agg(
+        F.max("tmax").cast("double").alias("tmax"),
+        F.min_by("obs_date", F.struct(-F.col("tmax"), F.col("obs_date"))).alias("hottest_date"),
+    )
+    cold = recs.where(F.col("tmin").isNotNull()).groupBy("station", "year").agg(
+        F.min("tmin").cast("double").alias("tmin"),
+        F.min_by("obs_date", F.struct(F.col("tmin"), F.col("obs_date"))).alias("coldest_date"),
+    )
+    return hot.join(cold, ["station", "year"], "full").select(
+        "station", "year", "tmax", "hottest_date", "tmin", "coldest_date"
+    )

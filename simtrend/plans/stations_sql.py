@@ -272,7 +272,19 @@ FROM (
 ) x WHERE next_date - obs_date > 1
 """
 
+STATION_YEARLY_EXTREMES = f"""
+WITH r AS ({RECORDS}),
+hot AS (SELECT station, year, max(tmax)::DOUBLE AS tmax, arg_min(obs_date, (-tmax, obs_date)) AS hottest_date
+        FROM r WHERE tmax IS NOT NULL GROUP BY station, year),
+cold AS (SELECT station, year, min(tmin)::DOUBLE AS tmin, arg_min(obs_date, (tmin, obs_date)) AS coldest_date
+         FROM r WHERE tmin IS NOT NULL GROUP BY station, year)
+SELECT coalesce(hot.station, cold.station) AS station, coalesce(hot.year, cold.year) AS year,
+       hot.tmax, hot.hottest_date, cold.tmin, cold.coldest_date
+FROM hot FULL JOIN cold ON hot.station = cold.station AND hot.year = cold.year
+"""
+
 QUERIES = {
+    "station_yearly_extremes": STATION_YEARLY_EXTREMES,
     "station_record_gaps": STATION_RECORD_GAPS,
     "orphan_station_files": ORPHAN_STATION_FILES,
     "elevation_lapse_rate": ELEVATION_LAPSE_RATE,

@@ -7,7 +7,7 @@ import pytest
 from conftest import write_tables
 from simtrend.plans import books as B
 
-# (case, text A, text B, expected statistics, expected legacy M1..M4 and standard M5..M8)
+# Made-up pairs: (case, text A, text B, statistics, four legacy percentages then four standard ratios)
 CASES = [
     ("report", "A B B C C C D G G H H H", "A A A B B B B C C C C C C F F F",
      dict(v_a=6, v_b=4, c=3, e=0, dot=29, q_a=28, q_b=70, h_a=2, h_b=0, hab=0, p=1),

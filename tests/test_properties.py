@@ -17,7 +17,7 @@ PUNCT = ",.;:?!-()\"'`"
 
 
 def java_split_legacy(line: str) -> list[str]:
-    """The original tokenizer, written the plain way: replace, collapse once, Java split."""
+    """The legacy tokenizer written the plain way: replace, collapse once, Java-style split."""
     for ch in PUNCT:
         line = line.replace(ch, " ")
     line = line.replace("  ", " ")

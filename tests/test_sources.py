@@ -57,7 +57,7 @@ def test_write_text_lines_replaces_folder(spark, scratch):
     assert spark.read.text(f"{scratch}/out").count() == 1
 
 
-def test_original_station_job_output_is_ordered(spark, data_root):
+def test_legacy_station_job_output_is_ordered(spark, data_root):
     from simtrend.plans import stations
 
     rows = stations.august_station_means(spark, os.path.join(data_root, "odd")).collect()

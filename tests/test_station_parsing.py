@@ -1,4 +1,4 @@
-"""Station record parsing and the original job's filters on hand-worked lines."""
+"""Station record parsing and the legacy filters on hand-worked lines."""
 
 import math
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from simtrend.functions.tokens import legacy_tokens, regex_terms, standard_tokens
 
-# Each entry is one input line and the original job's tokens for it.
+# Made-up lines, each with its legacy tokens.
 LEGACY_CASES = [
     ("a b", ["a", "b"]),
     ("a, b", ["a", "b"]),
