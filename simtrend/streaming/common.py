@@ -54,10 +54,70 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{EPOCH}={epoch_id}")
 
 
-def read_epochs(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All committed epoch folders of a store (``epoch`` column added); empty when none yet."""
+SNAPSHOTS = "_snapshots"
+
+
+def _fs(spark: SparkSession, path: str):
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    return jvm_path, jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path, fs = _fs(spark, path)
+    return fs.exists(jvm_path)
+
+
+def read_epochs(spark: SparkSession, path: str, schema: StructType, after: int | None = None) -> DataFrame:
+    """Committed epoch folders of a store (``epoch`` column added); empty when none yet.
+
+    With ``after``, only epochs later than it are read (partition pruning).
+    """
+    if not _exists(spark, path):
         return spark.createDataFrame([], schema).withColumn(EPOCH, F.lit(None).cast("long"))
-    return spark.read.schema(schema).parquet(path).withColumn(EPOCH, F.col(EPOCH).cast("long"))
+    df = spark.read.schema(schema).parquet(path).withColumn(EPOCH, F.col(EPOCH).cast("long"))
+    return df if after is None else df.where(F.col(EPOCH) > after)
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The last epoch folded into the newest complete snapshot of a store, if any."""
+    root = f"{path}/{SNAPSHOTS}"
+    if not _exists(spark, root):
+        return None
+    jvm_root, fs = _fs(spark, root)
+    done = []
+    for status in fs.listStatus(jvm_root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return max(done) if done else None
+
+
+def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of a store to merge: the newest snapshot plus the epochs written after it."""
+    upto = latest_snapshot(spark, path)
+    recent = read_epochs(spark, path, schema, after=upto).drop(EPOCH)
+    if upto is None:
+        return recent
+    snapshot = spark.read.schema(schema).parquet(f"{path}/{SNAPSHOTS}/upto={upto}")
+    return snapshot.unionByName(recent)
+
+
+def compact(spark: SparkSession, path: str, schema: StructType, merge) -> int | None:
+    """Fold every epoch written so far into a new snapshot; returns its last epoch.
+
+    ``merge`` turns store rows into one row per key in the same schema (an
+    associative merge). Epoch folders stay in place; readers skip those the
+    snapshot covers, so compaction never races a writer.
+    """
+    if not _exists(spark, path):
+        return None
+    epochs = read_epochs(spark, path, schema)
+    top = epochs.agg(F.max(EPOCH)).first()[0]
+    if top is None or top == latest_snapshot(spark, path):
+        return top
+    upto = latest_snapshot(spark, path)
+    rows = read_epochs(spark, path, schema, after=upto).where(F.col(EPOCH) <= top).drop(EPOCH)
+    if upto is not None:
+        rows = spark.read.schema(schema).parquet(f"{path}/{SNAPSHOTS}/upto={upto}").unionByName(rows)
+    merge(rows).select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/upto={top}")
+    return top

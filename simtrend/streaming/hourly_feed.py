@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from simtrend.operators.hourly import VERSION_ORDER
 from simtrend.runtime import run_dir
-from simtrend.streaming.common import read_epochs, run_available, table_stream, write_epoch
+from simtrend.streaming.common import compact, read_store, run_available, table_stream, write_epoch
 
 KEYS = ["station", "obs_time"]
 
@@ -50,6 +50,11 @@ def batch_partials(batch: DataFrame) -> DataFrame:
     )
 
 
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Partials merged to one per key, still in partial form (for snapshots)."""
+    return partials.groupBy(*KEYS).agg(F.max("latest").alias("latest"), F.sum("versions").alias("versions"))
+
+
 def keyed_table(partials: DataFrame) -> DataFrame:
     """Merge partials into one row per key: latest version overall and total versions."""
     return partials.groupBy(*KEYS).agg(
@@ -74,8 +79,13 @@ def run_ingest(spark: SparkSession, source: DataFrame, store: str, checkpoint: s
 
 
 def read_keyed(spark: SparkSession, store: str) -> DataFrame:
-    """The current keyed table of a store."""
-    return keyed_table(read_epochs(spark, f"{store}/partials", PARTIAL_SCHEMA).drop("epoch"))
+    """The current keyed table of a store (newest snapshot plus later batches)."""
+    return keyed_table(read_store(spark, f"{store}/partials", PARTIAL_SCHEMA))
+
+
+def compact_store(spark: SparkSession, store: str) -> int | None:
+    """Fold the batches written so far into a snapshot, so reads stay proportional to the table."""
+    return compact(spark, f"{store}/partials", PARTIAL_SCHEMA, merge_partials)
 
 
 def ingest_hourly_feed(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

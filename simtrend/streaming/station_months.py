@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, St
 
 from simtrend.operators.stations import classify_lines, records_from_classified
 from simtrend.runtime import run_dir
-from simtrend.streaming.common import read_epochs, run_available, table_stream, write_epoch
+from simtrend.streaming.common import compact, read_store, run_available, table_stream, write_epoch
 
 PARTIAL_SCHEMA = StructType([
     StructField("station", StringType()),
@@ -32,9 +32,16 @@ def batch_partials(lines: DataFrame, measure: str = "tmean") -> DataFrame:
     )
 
 
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Partials summed to one per station month, still in partial form (for snapshots)."""
+    return partials.groupBy("station", "year", "month").agg(
+        F.sum("n").alias("n"), F.sum("total").cast("decimal(19,2)").alias("total")
+    )
+
+
 def monthly_from_partials(partials: DataFrame) -> DataFrame:
     """Merge partials into ``(station, year, month, n, mean)``."""
-    merged = partials.groupBy("station", "year", "month").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    merged = merge_partials(partials)
     return merged.select("station", "year", "month", "n", (F.col("total").cast("double") / F.col("n")).alias("mean"))
 
 
@@ -48,4 +55,9 @@ def streaming_station_month_means(spark: SparkSession, folder: str, work: str |
     """Stream ``station_lines`` into monthly mean daily means per station."""
     work = work or run_dir(spark, "streaming_station_month_means")
     run_station_months(spark, table_stream(spark, folder, "station_lines"), f"{work}/partials", f"{work}/checkpoint")
-    return monthly_from_partials(read_epochs(spark, f"{work}/partials", PARTIAL_SCHEMA).drop("epoch"))
+    return monthly_from_partials(read_store(spark, f"{work}/partials", PARTIAL_SCHEMA))
+
+
+def compact_store(spark: SparkSession, store: str) -> int | None:
+    """Fold the batches written so far into a snapshot of monthly partials."""
+    return compact(spark, store, PARTIAL_SCHEMA, merge_partials)

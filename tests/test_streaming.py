@@ -10,7 +10,7 @@ from simtrend.operators import hourly as H
 from simtrend.plans import hourly_sql
 from simtrend.sources.tables import read_table
 from simtrend.streaming import daily_means, hourly_feed, pair_scores, station_months, term_count_upsert
-from simtrend.streaming.common import read_epochs, stream_source, write_epoch
+from simtrend.streaming.common import read_epochs, read_store, stream_source, write_epoch
 
 
 def _split(src: str, dest: str, stem: str, parts: int, sort_by: list[str] | None = None) -> list[str]:
@@ -47,6 +47,8 @@ def test_ingest_hourly_feed_resumes_without_loss_or_double_count(spark, odd, scr
     live, store, ckpt = f"{scratch}/live", f"{scratch}/store", f"{scratch}/ckpt"
     _stage(paths, live, 2)
     hourly_feed.run_ingest(spark, stream_source(spark, live, "hourly_obs-*.parquet", 1), store, ckpt)
+    # Compact after the first stop; later batches land on top of the snapshot.
+    assert hourly_feed.compact_store(spark, store) is not None
     _stage(paths, live, 5)
     hourly_feed.run_ingest(spark, stream_source(spark, live, "hourly_obs-*.parquet", 1), store, ckpt)
     # A run with nothing new changes nothing.
@@ -94,7 +96,8 @@ def test_station_month_means_resume(spark, odd, scratch):
     for upto in (2, 3, 3):
         _stage(paths, live, upto)
         station_months.run_station_months(spark, stream_source(spark, live, "station_lines-*.parquet", 1), store, ckpt)
-    result = station_months.monthly_from_partials(read_epochs(spark, store, station_months.PARTIAL_SCHEMA))
+        station_months.compact_store(spark, store)
+    result = station_months.monthly_from_partials(read_store(spark, store, station_months.PARTIAL_SCHEMA))
     problems = compare(result, odd, hourly_sql.STREAMING_STATION_MONTH_MEANS)
     assert not problems, problems
 
