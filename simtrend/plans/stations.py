@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from simtrend.functions import station_fields as S
 from simtrend.operators import stations as ST
 from simtrend.operators import trends as TR
-from simtrend.runtime import job_dir
+from simtrend.runtime import broadcast_if_small, job_dir
 from simtrend.sources.tables import read_table
 from simtrend.sources.text_files import write_text_lines
 
@@ -310,3 +310,25 @@ def station_yearly_extremes(spark: SparkSession, folder: str) -> DataFrame:
     return hot.join(cold, ["station", "year"], "full").select(
         "station", "year", "tmax", "hottest_date", "tmin", "coldest_date"
     )
+
+
+def station_file_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed records filed under another station: the record's station differs from its file's.
+
+    The file's station comes from the inventory row of the file and, failing
+    that, from the name ``f<station>.dat``. One row per file and record
+    station, with how many records disagree.
+    """
+    recs = _records(spark, folder)
+    inventory = read_table(spark, folder, "stations").select(
+        "file_name", F.col("station").alias("inventory_station")
+    )
+    named = F.regexp_extract(F.col("file_name"), r"^f(.+)\.dat$", 1)
+    filed = recs.join(broadcast_if_small(inventory), "file_name", "left").withColumn(
+        "file_station", F.coalesce("inventory_station", F.when(named != "", named))
+    )
+    return (
+        filed.where(~F.col("station").eqNullSafe(F.col("file_station")))
+        .groupBy("file_name", "file_station", "station")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )

@@ -283,7 +283,17 @@ SELECT coalesce(hot.station, cold.station) AS station, coalesce(hot.year, cold.y
 FROM hot FULL JOIN cold ON hot.station = cold.station AND hot.year = cold.year
 """
 
+STATION_FILE_MISMATCH = f"""
+SELECT r.file_name,
+       coalesce(s.station, nullif(regexp_extract(r.file_name, '^f(.+)[.]dat$', 1), '')) AS file_station,
+       r.station, count(*)::BIGINT AS records
+FROM ({RECORDS}) r LEFT JOIN stations s USING (file_name)
+WHERE r.station IS DISTINCT FROM coalesce(s.station, nullif(regexp_extract(r.file_name, '^f(.+)[.]dat$', 1), ''))
+GROUP BY ALL
+"""
+
 QUERIES = {
+    "station_file_mismatch": STATION_FILE_MISMATCH,
     "station_yearly_extremes": STATION_YEARLY_EXTREMES,
     "station_record_gaps": STATION_RECORD_GAPS,
     "orphan_station_files": ORPHAN_STATION_FILES,

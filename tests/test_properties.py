@@ -104,3 +104,36 @@ def test_scores_match_brute_force(spark, docs):
                 assert got[k]["jaccard"] == 1 and _close(got[k]["cosine"], 1.0)
             j = got[k]["legacy_jaccard"]
             assert j is None or j <= 50 + 1e-9
+
+
+def java_legacy_fields(line: str) -> list[str]:
+    """Legacy station split the plain way: Java trim, triple then double spaces, Java split."""
+    start, end = 0, len(line)
+    while start < end and ord(line[start]) <= 0x20:
+        start += 1
+    while end > start and ord(line[end - 1]) <= 0x20:
+        end -= 1
+    text = line[start:end].replace("   ", " ").replace("  ", " ")
+    if text == "":
+        return [""]
+    parts = text.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+# Made-up station-like lines: digits, signs, dots, spaces, tabs and a stray letter.
+station_line = st.text(alphabet="0123456789 .-\t9x", max_size=40)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(station_line, min_size=1, max_size=40))
+def test_station_field_splits_match_plain_python(spark, lines):
+    from simtrend.functions.station_fields import legacy_fields, standard_fields
+
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
+    rows = df.select("i", legacy_fields(F.col("line")).alias("l"), standard_fields(F.col("line")).alias("s")).collect()
+    got = {r.i: (list(r.l), list(r.s)) for r in rows}
+    for i, line in enumerate(lines):
+        assert got[i][0] == java_legacy_fields(line), line
+        assert got[i][1] == re.findall(r"[^ \t\n\x0b\f\r]+", line), line
