@@ -22,7 +22,7 @@ from simtrend.operators.terms import (
     top_terms,
     tokenize,
 )
-from simtrend.runtime import broadcast_if_small, job_dir, materialize
+from simtrend.runtime import broadcast_if_small, job_dir, materialize, run_dir
 from simtrend.sources.tables import read_table
 
 REQUEST_COLS = ["request_id", "book_a", "book_b"]
@@ -306,8 +306,6 @@ def book_text_round_trip(spark: SparkSession, folder: str, out_dir: str | None =
     file, so a book whose text opens with U+FEFF does not survive unchanged;
     such books are the ones this job reports.
     """
-    from simtrend.runtime import run_dir
-
     books, raw = _books(spark, folder)
     keyed = catalog_lines(books, raw)
     out_dir = out_dir or run_dir(spark, "book_text_export")

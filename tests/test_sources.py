@@ -99,3 +99,13 @@ def test_book_text_round_trip_made_up_books(spark, scratch):
     got = {r.book_id: (r.terms, r.tokens, r.mismatched_terms) for r in
            books.book_text_round_trip(spark, folder, out_dir=f"{scratch}/export").collect()}
     assert got == {1: (2, 3, 0), 2: (3, 3, 2)}
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch):
+    from simtrend.__main__ import main
+
+    folder = os.path.join(data_root, "sf0.001")
+    main(["search.most_similar_books", folder, f"{scratch}/out", "k=2"])
+    df = spark.read.parquet(f"{scratch}/out")
+    assert df.columns == ["book_id", "rank", "match_id", "cosine"]
+    assert df.agg(F.max("rank")).first()[0] <= 2
