@@ -22,16 +22,18 @@ def distinct_lines(book_lines: DataFrame) -> DataFrame:
 
 
 def catalog_lines(books: DataFrame, book_lines: DataFrame) -> DataFrame:
-    """Lines of catalogued books as ``(book_id, line_no, value)``.
+    """Distinct lines of catalogued books as ``(book_id, line_no, value)``.
 
     Every catalog row whose ``file_name`` matches gets the file's lines. The
-    catalog side is broadcast only when its size is checked to be small;
-    otherwise the join shuffles and AQE splits the hot file's partition.
+    join runs before de-duplication, so lines of files the catalog lacks are
+    never shuffled; a book has one file, so distinct ``(book_id, line_no,
+    value)`` equals distinct lines per book. The catalog side is broadcast
+    only when its size is checked to be small; otherwise the join shuffles
+    and AQE splits the hot file's partition.
     """
     catalog = books.select("book_id", "file_name").where(F.col("file_name").isNotNull())
-    return distinct_lines(book_lines).join(broadcast_if_small(catalog), "file_name").select(
-        "book_id", "line_no", "value"
-    )
+    joined = book_lines.select("file_name", "line_no", "value").join(broadcast_if_small(catalog), "file_name")
+    return distinct_rows(joined, "book_id", "line_no", "value")
 
 
 def tokenize(docs: DataFrame, id_col: str, text_col: str, tokenizer: Callable[[Column], Column]) -> DataFrame:
