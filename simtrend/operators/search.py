@@ -75,7 +75,7 @@ DIRECT_RANK_LIMIT = 1_000_000
 
 
 def prefixes(vocab: DataFrame, t: Decimal, buckets: int = 4096,
-             direct_limit: int = DIRECT_RANK_LIMIT) -> DataFrame:
+             direct_limit: int | None = None) -> DataFrame:
     """Each document's prefix under the global term order: ``(id, term, v)``.
 
     The global order is (document frequency, term), rarest first. A document
@@ -84,6 +84,8 @@ def prefixes(vocab: DataFrame, t: Decimal, buckets: int = 4096,
     ranked in one window task; otherwise ``_bucketed_prefixes`` finds the
     cut without ranking any whole document in one task.
     """
+    if direct_limit is None:
+        direct_limit = DIRECT_RANK_LIMIT
     sizes = vocab.groupBy("id").agg(F.count(F.lit(1)).alias("v"))
     largest = sizes.agg(F.max("v")).first()[0] or 0
     if largest > direct_limit:
@@ -125,7 +127,7 @@ def _bucketed_prefixes(vocab: DataFrame, t: Decimal, buckets: int) -> DataFrame:
 
 
 def similarity_join(tf: DataFrame, threshold: float | str | Decimal = 0.8, id_col: str = "book_id",
-                    buckets: int = 4096, direct_limit: int = DIRECT_RANK_LIMIT) -> DataFrame:
+                    buckets: int = 4096, direct_limit: int | None = None) -> DataFrame:
     """All pairs id_a < id_b whose vocabularies have Jaccard >= ``threshold``, exactly.
 
     Prefix filtering: two documents can only reach the threshold if their

@@ -39,14 +39,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/simtrend/{name}/run-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The check stops reading after ``max_rows + 1`` rows. A larger side is
-    returned unchanged, so the join falls back to a shuffle join (with AQE
-    skew splitting).
+    ``max_rows`` defaults to ``DEFAULT_BROADCAST_ROWS``. The check stops
+    reading after ``max_rows + 1`` rows. A larger side is returned unchanged,
+    so the join falls back to a shuffle join (with AQE skew splitting).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if max_rows is None:
+        max_rows = DEFAULT_BROADCAST_ROWS
+    if max_rows > 0 and df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
