@@ -17,7 +17,12 @@ CURRENT = f"SELECT * FROM ({LATEST}) l WHERE temp_c IS NOT NULL AND quality <> '
 
 UTC = "timezone('UTC', obs_time)"
 
-INGEST_HOURLY_FEED = LATEST
+# Timestamps leave as naive UTC wall-clock values, as Spark shows them in a UTC session.
+INGEST_HOURLY_FEED = f"""
+SELECT station, timezone('UTC', obs_time) AS obs_time, obs_id, timezone('UTC', received_at) AS received_at,
+       temp_c, quality, versions
+FROM ({LATEST}) l
+"""
 
 HOURLY_WINDOW_STATS = f"""
 WITH c AS ({CURRENT}),
@@ -38,14 +43,14 @@ FROM ({CURRENT}) c GROUP BY station, hour({UTC})
 """
 
 LATE_HOURLY_MESSAGES = f"""
-SELECT obs_id, station, obs_time, received_at,
+SELECT obs_id, station, timezone('UTC', obs_time) AS obs_time, timezone('UTC', received_at) AS received_at,
        floor(epoch_us(received_at - obs_time) / 1000000)::BIGINT AS lateness_s
 FROM ({DISTINCT_MESSAGES}) m
 WHERE timezone('UTC', received_at) > date_trunc('day', {UTC}) + INTERVAL 3 DAY
 """
 
 HOURLY_REVISION_LOG = f"""
-SELECT station, obs_time, versions, first_v.t AS first_temp, final_v.t AS final_temp,
+SELECT station, timezone('UTC', obs_time) AS obs_time, versions, first_v.t AS first_temp, final_v.t AS final_temp,
        final_v.t - first_v.t AS change
 FROM (
   SELECT station, obs_time, count(*)::BIGINT AS versions,
@@ -87,7 +92,8 @@ FROM latest GROUP BY station, {UTC}::DATE
 STREAMING_STATION_MONTH_MEANS = MONTHLY_TMEAN
 
 STREAMING_PAIR_SCORES = f"""
-SELECT s.*, r.requested_at FROM ({BOOK_SIMILARITY_STANDARD}) s JOIN compare_requests r USING (request_id)
+SELECT s.*, timezone('UTC', r.requested_at) AS requested_at
+FROM ({BOOK_SIMILARITY_STANDARD}) s JOIN compare_requests r USING (request_id)
 """
 
 UPSERT_BOOK_TERM_COUNTS = TERM_COUNTS
