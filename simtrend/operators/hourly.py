@@ -119,8 +119,12 @@ def diurnal_profile(current: DataFrame) -> DataFrame:
 
 
 def late_messages(hourly: DataFrame, grace_hours: int = 48) -> DataFrame:
-    """Messages received after the end of their observation's UTC day plus the grace period."""
-    msgs = distinct_messages(hourly)
+    """Messages received after the end of their observation's UTC day plus the grace period.
+
+    Copies of a message are identical, so de-duplicating on the four output
+    columns is enough and the scan skips temperature and quality.
+    """
+    msgs = hourly.select("obs_id", "station", "obs_time", "received_at").distinct()
     received = F.unix_micros("received_at")
     return msgs.where(received > day_close(F.col("obs_time"), grace_hours)).select(
         "obs_id", "station", "obs_time", "received_at",
