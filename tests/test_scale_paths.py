@@ -79,3 +79,27 @@ def test_hot_terms_are_split_by_adaptive_execution(cluster_plans, data_root):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin(skew=true)" in final
+
+
+ZONE_CASES = [
+    (hourly, hourly_sql.QUERIES, "hourly_window_stats"),
+    (hourly, hourly_sql.QUERIES, "diurnal_profile"),
+    (hourly, hourly_sql.QUERIES, "late_hourly_messages"),
+    (hourly, hourly_sql.QUERIES, "daily_vs_hourly_check"),
+    (stations, stations_sql.QUERIES, "station_window_stats"),
+]
+
+
+@pytest.fixture
+def new_york_session(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    yield spark
+    spark.conf.set("spark.sql.session.timeZone", old)
+
+
+@pytest.mark.parametrize("module, queries, name", ZONE_CASES, ids=[c[2] for c in ZONE_CASES])
+def test_utc_days_do_not_depend_on_the_session_zone(new_york_session, data_root, module, queries, name):
+    folder = os.path.join(data_root, "odd")
+    problems = compare(getattr(module, name)(new_york_session, folder), folder, queries[name])
+    assert not problems, problems
