@@ -7,8 +7,7 @@
   (Bayardo, Ma and Srikant, WWW 2007), so frequent terms never pair up.
 * SimHash signatures and a band join for near signatures (Manku, Jain and
   Das Sarma, WWW 2007).
-* ``connected_components``: min-label propagation with pointer jumping,
-  checkpointed every round.
+* ``connected_components``: alternating star steps, checkpointed every round.
 """
 
 from __future__ import annotations
@@ -198,32 +197,42 @@ def simhash_near_pairs(signatures: DataFrame, max_distance: int = 3, id_col: str
     ).where(F.col("distance") <= max_distance)
 
 
-def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b") -> DataFrame:
     """``(id, component)`` for every node of an undirected edge list; component = smallest id.
 
-    Each round every node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label. Labels are checkpointed each
-    round to cut lineage; rounds stop when no label changes.
+    Alternating large-star and small-star steps (Kiveris et al., SoCC 2014) link
+    every node to the smallest node near it until only stars are left. The number
+    of rounds grows with the logarithm of the longest chain, and the loop ends
+    only when a round changes nothing. Minima are combined before the shuffle, so
+    a node with very many neighbours is never gathered in one task.
     """
-    both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
-        edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))
+    given = reliable_checkpoint(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct())
+    links = given.where(F.col("u") != F.col("v")).select(
+        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
     )
-    both = reliable_checkpoint(both.distinct())
-    labels = reliable_checkpoint(both.select(F.col("u").alias("id")).distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        via_neighbours = both.join(labels.withColumnRenamed("id", "v"), "v").select(F.col("u").alias("id"), "label")
-        hop = labels.unionByName(via_neighbours).groupBy("id").agg(F.min("label").alias("label"))
-        jumped = hop.join(
-            hop.select(F.col("id").alias("label"), F.col("label").alias("label2")), "label", "left"
-        ).select("id", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        jumped = reliable_checkpoint(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    before = None
+    while True:
+        links = reliable_checkpoint(_small_star(_large_star(links)))
+        after = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("v", "u").cast("long"))).first()
+        if after == before:
             break
-    return labels.select("id", F.col("label").alias("component"))
+        before = after
+    roots = given.select("u", F.col("u").alias("v")).unionByName(given.select(F.col("v").alias("u"), "v"))
+    return links.unionByName(roots).groupBy(F.col("u").alias("id")).agg(F.min("v").alias("component"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node next to it, itself included."""
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return both.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node, and its smaller neighbours, to the smallest of them; every link runs from larger to smaller."""
+    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    moved = links.join(least, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
 
 
 def pool_term_counts(tf: DataFrame, groups: DataFrame, id_col: str, group_col: str) -> DataFrame:
