@@ -64,6 +64,12 @@ def near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Dat
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def keep_one_of_each(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that stand for their groups, all columns kept; rows with a null doc_id stay."""
+    dropped = materialize(near_duplicates(documents).filter("not kept").select("doc_id"), "near-duplicate-ids")
+    return documents.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*documents.columns)
+
+
 def candidate_pairs(sketches: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Pairs (id_a, id_b) that share a key of two bands and whose set sizes allow a link."""
     band = sketches.select("doc_id", "n_shingles", F.lit(0).alias("side"), F.explode("left").alias("band")).unionByName(
