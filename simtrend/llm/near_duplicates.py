@@ -7,10 +7,14 @@ give 289 tables from 102 minhash values, where independent tables would take 173
 
 A band that no other document shares cannot lead to a partner, so only shared
 bands are combined into keys. Exact copies of a set are merged first. In a table's
-bucket each member is compared with four of the bucket's members, two of them
-those that agree with the most documents; a bucket's work thus grows with its size and
-not with its square, and similar documents share some fifty buckets. All links
-are confirmed on the full shingle sets.
+bucket each member is compared with five of the bucket's members: those that agree
+with the most and with the fewest documents, the first, the last and a random one. A
+bucket's work thus grows with its size and not with its square, and similar documents
+share some fifty buckets.
+
+All links are confirmed on the full shingle sets. Each document first tries the few
+partners it shares the most buckets with; its other candidates are then tried only
+where they would join two groups.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from simtrend.llm.words import LOWER, Words, mix, run_hashes, slices
@@ -31,6 +35,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS = 17
 BAND_ROWS = 3
+FIRST_PARTNERS = 4
 
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, left array<long>, right array<long>"
 SHINGLES = "doc_id long, shingles array<long>"
@@ -52,8 +57,13 @@ def near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Dat
     copies = full.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     chosen = full.join(copies, same).filter("doc_id = first_id").dropDuplicates(["doc_id"])
     candidates = materialize(candidate_pairs(chosen, percent), "candidate-pairs")
-    links = confirm_pairs(rows, candidates, percent)
-    groups = connected_components(links)
+    shingles = candidate_shingles(rows, candidates)
+    links = materialize(confirm_pairs(shingles, candidates.filter(F.col("rank") <= FIRST_PARTNERS), percent), "first-links")
+    group = connected_components(links)
+    side = [group.select(F.col("id").alias(f"id_{x}"), F.col("component").alias(f"group_{x}")) for x in "ab"]
+    apart = F.coalesce("group_a", "id_a") != F.coalesce("group_b", "id_b")
+    rest = candidates.filter(F.col("rank") > FIRST_PARTNERS).join(side[0], "id_a", "left").join(side[1], "id_b", "left")
+    groups = connected_components(links.unionByName(confirm_pairs(shingles, rest.filter(apart), percent)))
     grouped = copies.join(groups, copies["first_id"] == groups["id"], "left").select(
         *same, F.coalesce("component", "first_id").alias("component_id")
     )
@@ -71,7 +81,11 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(sketches: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """Pairs (id_a, id_b) that share a key of two bands and whose set sizes allow a link."""
+    """Pairs (id_a, id_b) that share a key of two bands and whose set sizes allow a link.
+
+    ``rank`` orders the partners of id_a, at most five for each of its 289 keys, by
+    how many buckets they share.
+    """
     band = sketches.select("doc_id", "n_shingles", F.lit(0).alias("side"), F.explode("left").alias("band")).unionByName(
         sketches.select("doc_id", "n_shingles", F.lit(1).alias("side"), F.explode("right").alias("band"))
     )
@@ -90,41 +104,44 @@ def candidate_pairs(sketches: DataFrame, percent: int = SIMILAR_PERCENT) -> Data
     )
     member = materialize(member.select(F.xxhash64("a", "b").alias("bucket"), "doc"), "buckets")
     by_id = F.struct("doc.doc_id", "doc.agreement", "doc.n_shingles")
+    by_chance = F.struct(F.xxhash64("bucket", "doc.doc_id"), "doc.doc_id", "doc.n_shingles")
+    chosen = {"most": F.max("doc"), "fewest": F.min("doc"), "first": F.min(by_id), "last": F.max(by_id), "any": F.min(by_chance)}
     centre = (
         member.groupBy("bucket")
-        .agg(
-            F.count("*").alias("members"),
-            F.max("doc").alias("most"),
-            F.min("doc").alias("fewest"),
-            F.min(by_id).alias("first"),
-            F.max(by_id).alias("last"),
-        )
+        .agg(F.count("*").alias("members"), *(x.alias(name) for name, x in chosen.items()))
         .filter("members > 1")
         .select(
             "bucket",
-            F.array(
-                *(F.struct(F.col(f"{x}.doc_id").alias("id"), F.col(f"{x}.n_shingles").alias("n")) for x in ("most", "fewest", "first", "last"))
+            F.array_distinct(
+                F.array(*(F.struct(F.col(f"{x}.doc_id").alias("id"), F.col(f"{x}.n_shingles").alias("n")) for x in chosen))
             ).alias("centres"),
         )
     )
     pair = member.join(centre, "bucket").select("doc", F.explode("centres").alias("other"))
     near = F.least("doc.n_shingles", "other.n") * 100 >= F.greatest("doc.n_shingles", "other.n") * percent
-    return (
+    partner = (
         pair.filter((F.col("doc.doc_id") != F.col("other.id")) & near)
-        .select(F.least("doc.doc_id", "other.id").alias("id_a"), F.greatest("doc.doc_id", "other.id").alias("id_b"))
-        .distinct()
+        .groupBy(F.col("doc.doc_id").alias("id_a"), F.col("other.id").alias("id_b"))
+        .agg(F.count("*").alias("buckets"))
     )
+    rank = F.row_number().over(Window.partitionBy("id_a").orderBy(F.desc("buckets"), "id_b"))
+    return partner.select("id_a", "id_b", rank.alias("rank"))
+
+
+def candidate_shingles(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The full shingle sets (doc_id, shingles) of all documents in ``pairs``."""
+    wanted = materialize(pairs.select(F.explode(F.array("id_a", "id_b")).alias("doc_id")).distinct(), "candidate-ids")
+    texts = documents.join(broadcast_if_small(wanted), "doc_id", "left_semi")
+    return materialize(texts.mapInArrow(_shingle_texts, SHINGLES).dropDuplicates(["doc_id"]), "candidate-shingles")
 
 
-def confirm_pairs(documents: DataFrame, pairs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """The pairs whose full shingle sets reach the similarity."""
-    wanted = pairs.select(F.explode(F.array("id_a", "id_b")).alias("doc_id")).distinct()
-    texts = documents.join(broadcast_if_small(materialize(wanted, "candidate-ids")), "doc_id", "left_semi")
-    shingles = materialize(texts.mapInArrow(_shingle_texts, SHINGLES).dropDuplicates(["doc_id"]), "candidate-shingles")
+def confirm_pairs(shingles: DataFrame, pairs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """The pairs whose full shingle sets reach the similarity, each once."""
+    once = pairs.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")).distinct()
     side = [shingles.select(F.col("doc_id").alias(f"id_{x}"), F.col("shingles").alias(f"set_{x}")) for x in "ab"]
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
-    return pairs.join(side[0], "id_a").join(side[1], "id_b").filter(common * 100 >= union * percent).select("id_a", "id_b")
+    return once.join(side[0], "id_a").join(side[1], "id_b").filter(common * 100 >= union * percent).select("id_a", "id_b")
 
 
 def _shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
