@@ -109,7 +109,7 @@ class ChunkEncoder:
     ``remember`` chunks are kept for later calls.
     """
 
-    def __init__(self, vocabulary: str, remember: int = 1_500_000):
+    def __init__(self, vocabulary: str, remember: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.special = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]

@@ -33,7 +33,7 @@ ANCHOR_WORDS = 8
 #: A place is a text's number in the order of doc_id times this, plus a word's number in the text.
 TEXT_SPAN = 1 << 28
 
-SCANNED = "row_key long, n_words long, words_a long, words_b long, whole_sha256 string, anchors array<long>"
+SCANNED = "doc_id long, row_key long, n_words long, words_a long, words_b long, whole_sha256 string, anchors array<long>"
 LOOKED_UP = "text_no long, starts array<int>, passages array<long>"
 CUT = "row_key long, n_removed long, kept_sha256 string, kept string, factors array<struct<start: int, words: int, source: long>>"
 
@@ -49,10 +49,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     and factors (start, words and source place of each, only where a part was removed).
     """
     rows = documents.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long"), "text")
-    scanned = materialize(
-        rows.mapInArrow(_with_ids(_scan, 1), "doc_id long, " + SCANNED),
-        "scanned-texts",
-    )
+    scanned = materialize(rows.mapInArrow(_scan_texts, SCANNED), "scanned-texts")
     numbered = with_dense_index(scanned.select("doc_id", "row_key").distinct(), "doc_id", "row_key", index_col="text_no")
     texts = scanned.drop("doc_id").dropDuplicates(["row_key"]).join(numbered.select("row_key", "text_no"), "row_key")
     texts = materialize(texts, "numbered-texts")
@@ -102,16 +99,10 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     )
 
 
-def _with_ids(scan, position: int):
-    """Carry doc_id (column ``position``) through a scan that returns a row per row."""
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                out = scan(part)
-                yield pa.RecordBatch.from_arrays([part.column(position), *out.columns], ["doc_id", *out.schema.names])
-
-    return apply
+def _scan_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch):
+            yield _scan(part)
 
 
 def _scan(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -127,10 +118,10 @@ def _scan(part: pa.RecordBatch) -> pa.RecordBatch:
     chosen = np.unique(nearest)
     ends = np.searchsorted(chosen, words.first)
     lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(anchors[chosen].view(np.int64)))
-    columns = [part.column("row_key"), pa.array(words.counts, pa.int64()), *(pa.array(x.view(np.int64)) for x in prints)]
+    columns = [part.column("doc_id"), part.column("row_key"), pa.array(words.counts, pa.int64()), *(pa.array(x.view(np.int64)) for x in prints)]
     return pa.RecordBatch.from_arrays(
         [*columns, pa.array(shas, pa.string()), lists],
-        ["row_key", "n_words", "words_a", "words_b", "whole_sha256", "anchors"],
+        ["doc_id", "row_key", "n_words", "words_a", "words_b", "whole_sha256", "anchors"],
     )
 
 

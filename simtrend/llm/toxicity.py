@@ -39,7 +39,7 @@ class Model(NamedTuple):
 def fit(
     documents: DataFrame,
     labels: DataFrame,
-    sample_rows: int = 16_000,
+    sample_rows: int = 10_000,
     epochs: int = 3,
     alpha: float = 1.0,
     beta: float = 1.0,
@@ -64,7 +64,7 @@ def fit(
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [
-            (key, toxic, np.asarray(features, np.int64))
+            (key, toxic, features)
             for batch in batches
             for key, toxic, features in zip(*(batch.column(i).to_pylist() for i in range(2)), _arrays(batch.column(2)))
         ]

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Every ASCII character but letters and digits; words cut at these carry no punctuation.
 IS_PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
