@@ -51,16 +51,14 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long"), "text")
     scanned = materialize(rows.mapInArrow(_scan_texts, SCANNED), "scanned-texts")
     numbered = with_dense_index(scanned.select("doc_id", "row_key").distinct(), "doc_id", "row_key", index_col="text_no")
-    texts = scanned.drop("doc_id").dropDuplicates(["row_key"]).join(numbered.select("row_key", "text_no"), "row_key")
-    texts = materialize(texts, "numbered-texts")
     same = ["n_words", "words_a", "words_b"]
+    texts = scanned.select("row_key", *same).dropDuplicates(["row_key"]).join(numbered.select("row_key", "text_no"), "row_key")
     first = texts.groupBy(*same).agg(F.min("text_no").alias("first_no"))
-    standing = texts.select("row_key", "text_no", *same).join(first, same)
     copy = (F.col("text_no") > F.col("first_no")) & (F.col("n_words") >= PASSAGE_WORDS)
-    standing = materialize(standing.select("row_key", "text_no", copy.alias("is_copy")), "whole-copies")
+    standing = materialize(texts.join(first, same).select("row_key", "text_no", copy.alias("is_copy")), "whole-copies")
 
     anchor = (
-        texts.select("row_key", "anchors")
+        scanned.select("row_key", "anchors")
         .join(standing.filter("not is_copy"), "row_key")
         .select("row_key", "text_no", F.explode("anchors").alias("anchor"))
     )
