@@ -106,7 +106,7 @@ def book_line_profile(spark: SparkSession, folder: str) -> DataFrame:
     lines = distinct_lines(raw)
     profile = lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("value").rlike(r"^[ \t]*$")).alias("blank_lines"),
+        F.count_if(F.col("value").rlike(r"^[ \t]*\z")).alias("blank_lines"),
         F.sum(F.length("value")).cast("long").alias("chars"),
         F.max(F.length("value")).cast("int").alias("max_line_chars"),
         F.sum(F.size(standard_tokens(F.col("value")))).cast("long").alias("tokens"),

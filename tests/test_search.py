@@ -108,6 +108,14 @@ def test_connected_components(spark):
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 7: 1, 10: 10, 11: 10, 12: 10, 13: 10, 20: 20, 21: 20}
 
 
+def test_connected_components_of_a_long_chain(spark):
+    # Falling ids, with the smallest at one end, need the label to cross the whole chain.
+    edges = [(i, i + 1) for i in range(2, 1000)] + [(1000, 1)]
+    groups = SR.connected_components(spark.createDataFrame(edges, "id_a long, id_b long"))
+    assert groups.count() == 1000
+    assert [r.component for r in groups.select("component").distinct().collect()] == [1]
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 3, 4, 7, 10])
 def test_index_pairs_enumerate_every_pair_once(spark, n):
     df = spark.createDataFrame([(f"k{i:03d}",) for i in range(n)], "key string").repartition(3)

@@ -2,9 +2,11 @@
 
 import os
 
+from conftest import write_tables
 from pyspark.sql import functions as F
 
 from simtrend.operators.terms import term_frequency
+from simtrend.plans import books
 from simtrend.sources.tables import read_table
 from simtrend.sources.text_files import scan_station_dir, scan_station_file, scan_text_lines, write_text_lines
 
@@ -109,3 +111,14 @@ def test_command_line_runs_a_job(spark, data_root, scratch):
     df = spark.read.parquet(f"{scratch}/out")
     assert df.columns == ["book_id", "rank", "match_id", "cosine"]
     assert df.agg(F.max("rank")).first()[0] <= 2
+
+
+def test_only_spaces_and_tabs_make_a_blank_line(spark, scratch):
+    lines = ["", " \t", "\r", "\x85", "a"]
+    write_tables(
+        spark,
+        scratch,
+        books=([(1, "a.txt", "A", None, None, None)], "book_id long, file_name string, title string, author string, language string, added_at timestamp"),
+        book_lines=([("a.txt", i, x) for i, x in enumerate(lines, 1)], "file_name string, line_no long, value string"),
+    )
+    assert [r.blank_lines for r in books.book_line_profile(spark, scratch).collect()] == [2]
