@@ -5,13 +5,15 @@
 
 JOB is ``<module>.<function>`` of ``simtrend.plans`` or ``simtrend.streaming``.
 Extra ``name=value`` arguments are passed to the job as keyword parameters
-(numbers are parsed). The output folder must not exist yet.
+(converted to the parameter's type). The output folder must not exist yet.
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
@@ -31,13 +33,17 @@ def resolve(job: str):
     raise SystemExit(f"unknown job {job!r}; use <module>.<function>, e.g. books.term_counts")
 
 
-def _value(text: str):
-    for cast in (int, float):
-        try:
-            return cast(text)
-        except ValueError:
-            pass
-    return text
+def parameters(fn, given: list[str]) -> dict:
+    """``name=value`` arguments, each converted to the type that the job declares for it."""
+    declared = inspect.signature(fn, eval_str=True).parameters
+    values = {}
+    for name, text in (item.split("=", 1) for item in given):
+        if name not in declared:
+            raise SystemExit(f"{fn.__name__} has no parameter {name!r}")
+        kinds = get_args(declared[name].annotation) or (declared[name].annotation,)
+        cast = next((k for k in (int, float) if k in kinds), str)
+        values[name] = text.lower() in ("1", "true", "yes") if bool in kinds else cast(text)
+    return values
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -47,10 +53,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="new folder for the result")
     parser.add_argument("params", nargs="*", help="name=value job parameters")
     args = parser.parse_args(argv)
-    params = dict(p.split("=", 1) for p in args.params)
     fn = resolve(args.job)
+    params = parameters(fn, args.params)
     spark = SparkSession.builder.appName(f"simtrend {args.job}").getOrCreate()
-    fn(spark, args.tables, **{k: _value(v) for k, v in params.items()}).write.mode("errorifexists").parquet(args.output)
+    fn(spark, args.tables, **params).write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":

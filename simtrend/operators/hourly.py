@@ -67,8 +67,7 @@ def latest_versions(messages: DataFrame) -> DataFrame:
 
     ``max`` over a struct ordered by ``(received_at, obs_id)`` picks the latest
     message, and ``versions`` counts distinct ``obs_id``. Copies of a message
-    are identical rows, so raw messages can be passed without de-duplication
-    and everything happens in one shuffle.
+    are identical rows, so raw messages can be passed without de-duplication.
     """
     latest = F.max(F.struct(*VERSION_ORDER, "temp_c", "quality")).alias("latest")
     return (
@@ -171,24 +170,22 @@ def quality_summary(hourly: DataFrame) -> DataFrame:
     temperature counts are over distinct messages; ``revised`` counts
     observations with more than one version.
     """
-    rows = hourly.groupBy("station").agg(F.count(F.lit(1)).alias("rows"))
-    msgs = distinct_messages(hourly)
-    per_station = msgs.groupBy(F.col("station").alias("s_msgs")).agg(
+    # Both steps below group within one observation, so they share this shuffle.
+    spread = hourly.repartition("station", "obs_time")
+    messages = spread.groupBy("station", "obs_time", "obs_id", "received_at", "temp_c", "quality").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    observations = messages.groupBy("station", "obs_time").agg(
+        F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("quality") == "0").alias("good"),
         F.count_if(F.col("quality") == "1").alias("suspect"),
         F.count_if(F.col("quality") == "9").alias("missing"),
         F.count_if(F.col("temp_c").isNull()).alias("no_temp"),
     )
-    versions = msgs.groupBy("station", "obs_time").agg(F.count(F.lit(1)).alias("v"))
-    revised = versions.groupBy(F.col("station").alias("s_obs")).agg(
-        F.count(F.lit(1)).alias("observations"), F.count_if(F.col("v") > 1).alias("revised")
-    )
-    # Stations compare NULL-safely, so garbled messages form their own row.
-    out = rows.join(per_station, F.col("station").eqNullSafe(F.col("s_msgs"))).join(
-        revised, F.col("station").eqNullSafe(F.col("s_obs")), "left"
-    )
-    return out.select(
-        "station", "rows", "messages", "good", "suspect", "missing", "no_temp",
-        F.coalesce("observations", F.lit(0)).alias("observations"), F.coalesce("revised", F.lit(0)).alias("revised"),
+    counts = ["rows", "messages", "good", "suspect", "missing", "no_temp"]
+    return observations.groupBy("station").agg(
+        *(F.sum(c).alias(c) for c in counts),
+        F.count(F.lit(1)).alias("observations"),
+        F.count_if(F.col("messages") > 1).alias("revised"),
     )

@@ -25,11 +25,32 @@ def _side(tf: DataFrame, id_name: str, tf_name: str, id_col: str = "book_id") ->
     return tf.select(F.col(id_col).alias(id_name), "term", F.col("tf").alias(tf_name))
 
 
-def pair_shared_terms(pairs: DataFrame, tf: DataFrame) -> DataFrame:
+def smaller_side_terms(pairs: DataFrame, tf: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """The terms of each pair's book with the smaller vocabulary: ``(lo, hi, small, large, term, tf_small)``.
+
+    A huge book named by many pairs is thus never copied once for each of them.
+    ``sizes`` holds ``(book_id, v)``, counted from ``tf`` when not given.
+    """
+    if sizes is None:
+        sizes = tf.groupBy("book_id").agg(F.count(F.lit(1)).alias("v"))
+    for side in ("lo", "hi"):
+        pairs = pairs.join(sizes.select(F.col("book_id").alias(side), F.col("v").alias(f"v_{side}")), side)
+    swap = F.col("v_hi") < F.col("v_lo")
+    ends = pairs.select(
+        "lo", "hi", F.when(swap, F.col("hi")).otherwise(F.col("lo")).alias("small"),
+        F.when(swap, F.col("lo")).otherwise(F.col("hi")).alias("large"),
+    )
+    return ends.join(_side(tf, "small", "tf_small"), "small")
+
+
+def pair_shared_terms(pairs: DataFrame, tf: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Terms both books of each ``(lo, hi)`` pair use: ``(lo, hi, term, tf_lo, tf_hi)``."""
-    left = pairs.join(_side(tf, "lo", "tf_lo"), "lo")
-    return left.join(_side(tf, "hi", "tf_hi"), ["hi", "term"]).select(
-        "lo", "hi", "term", "tf_lo", "tf_hi"
+    both = smaller_side_terms(pairs, tf, sizes).join(_side(tf, "large", "tf_large"), ["large", "term"])
+    lo_is_small = F.col("small") == F.col("lo")
+    return both.select(
+        "lo", "hi", "term",
+        F.when(lo_is_small, F.col("tf_small")).otherwise(F.col("tf_large")).alias("tf_lo"),
+        F.when(lo_is_small, F.col("tf_large")).otherwise(F.col("tf_small")).alias("tf_hi"),
     )
 
 
@@ -83,7 +104,7 @@ def pair_statistics(requests: DataFrame, tf: DataFrame, stats: DataFrame | None
     if stats is None:
         stats = vocabulary_stats(tf)
     pairs = unordered_pairs(requests)
-    sums = shared_sums(pair_shared_terms(pairs, tf))
+    sums = shared_sums(pair_shared_terms(pairs, tf, stats.select("book_id", "v")))
     out = _with_pair_key(requests).join(sums, ["lo", "hi"], "left").fillna(SHARED_DEFAULTS)
     for suffix, key in (("a", "book_a"), ("b", "book_b")):
         side = stats.select(

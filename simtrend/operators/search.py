@@ -1,8 +1,8 @@
 """Catalog-wide similarity search over term counts ``(id, term, tf)``.
 
 * ``sparse_similarity``: every pair of documents sharing a term, via an
-  equi-join on ``term``; partial sums per pair happen before the shuffle and
-  AQE splits the partitions of very frequent terms.
+  equi-join on ``term``; partial sums per pair happen before the shuffle, and
+  the documents of a very frequent term meet block by block.
 * ``similarity_join``: exact Jaccard threshold join with prefix filtering
   (Bayardo, Ma and Srikant, WWW 2007), so frequent terms never pair up.
 * SimHash signatures and a band join for near signatures (Manku, Jain and
@@ -18,22 +18,48 @@ from pyspark.sql import functions as F
 
 from simtrend.functions import hashing as HSH
 from simtrend.operators.indexing import with_dense_index
-from simtrend.runtime import reliable_checkpoint
+from simtrend.runtime import broadcast_if_small, reliable_checkpoint
 
 
-def _as(tf: DataFrame, id_name: str, tf_name: str, id_col: str) -> DataFrame:
-    return tf.select(F.col(id_col).alias(id_name), "term", F.col("tf").alias(tf_name))
+# Members of a term's or band's group that one block holds; two blocks make at most this many squared pairs.
+BLOCK_MEMBERS = 2000
 
 
 def sparse_similarity(tf: DataFrame, id_col: str = "book_id") -> DataFrame:
     """``(id_a, id_b, c, dot)`` for every pair id_a < id_b sharing at least one term."""
-    left = _as(tf, "id_a", "tf_a", id_col)
-    right = _as(tf, "id_b", "tf_b", id_col)
-    return (
-        left.join(right, "term")
-        .where(F.col("id_a") < F.col("id_b"))
-        .groupBy("id_a", "id_b")
-        .agg(F.count(F.lit(1)).alias("c"), F.sum(F.col("tf_a") * F.col("tf_b")).alias("dot"))
+    pairs = blocked_pairs(tf.select(F.col(id_col).alias("id"), "term", "tf"), ["term"])
+    return pairs.groupBy(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).agg(
+        F.count(F.lit(1)).alias("c"), F.sum(F.col("a.tf") * F.col("b.tf")).alias("dot")
+    )
+
+
+def blocked_pairs(members: DataFrame, keys: list[str], block: int | None = None) -> DataFrame:
+    """All pairs of ``members`` rows with equal ``keys``, once each: structs ``a`` and ``b`` with ``a.id < b.id``,
+    and the blocks ``i`` and ``j`` that they met in.
+
+    A group of more than ``block`` members is cut into blocks by a hash of the id,
+    and each two blocks meet under a join key of their own. So one key makes about
+    ``block`` squared pairs at most, however large the group is, and none is left out.
+    """
+    block = block or BLOCK_MEMBERS
+    large = (
+        members.groupBy(*keys).agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > block)
+        .select(*keys, F.ceil(F.col("size") / block).cast("int").alias("blocks"))
+    )
+    row = F.struct(*[c for c in members.columns if c not in keys])
+    cut = members.join(broadcast_if_small(large), keys, "left").select(
+        *keys, row.alias("row"), F.coalesce("blocks", F.lit(1)).alias("blocks")
+    ).withColumn("own", F.pmod(F.xxhash64("row.id"), F.col("blocks")).cast("int"))
+    left = cut.select(*keys, F.col("row").alias("x"), F.col("own").alias("i"),
+                      F.explode(F.sequence("own", F.col("blocks") - 1)).alias("j"))
+    right = cut.select(*keys, F.col("row").alias("y"), F.col("own").alias("j"),
+                       F.explode(F.sequence(F.lit(0), "own")).alias("i"))
+    ordered = F.col("x.id") < F.col("y.id")
+    return left.join(right, [*keys, "i", "j"]).where(
+        ordered | ((F.col("i") < F.col("j")) & (F.col("x.id") > F.col("y.id")))
+    ).select(
+        *keys, "i", "j", F.when(ordered, F.col("x")).otherwise(F.col("y")).alias("a"),
+        F.when(ordered, F.col("y")).otherwise(F.col("x")).alias("b"),
     )
 
 
@@ -187,14 +213,9 @@ def simhash_near_pairs(signatures: DataFrame, max_distance: int = 3, id_col: str
     layout = HSH.band_layout(bits, max_distance + 1)
     bands = F.array(*[HSH.band(F.col("signature"), s, w) for s, w in layout])
     exploded = signatures.select(F.col(id_col).alias("id"), "signature", F.posexplode(bands).alias("band", "value"))
-    a = exploded.select(F.col("id").alias("id_a"), F.col("signature").alias("sig_a"), "band", "value")
-    b = exploded.select(F.col("id").alias("id_b"), F.col("signature").alias("sig_b"), "band", "value")
-    cands = a.join(b, ["band", "value"]).where(F.col("id_a") < F.col("id_b")).select(
-        "id_a", "id_b", "sig_a", "sig_b"
-    ).distinct()
-    return cands.select(
-        "id_a", "id_b", HSH.hamming(F.col("sig_a"), F.col("sig_b")).alias("distance")
-    ).where(F.col("distance") <= max_distance)
+    distance = HSH.hamming(F.col("a.signature"), F.col("b.signature")).alias("distance")
+    pairs = blocked_pairs(exploded, ["band", "value"]).select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), distance)
+    return pairs.where(F.col("distance") <= max_distance).distinct()
 
 
 def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b") -> DataFrame:

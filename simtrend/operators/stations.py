@@ -87,6 +87,11 @@ def station_records(station_lines: DataFrame) -> DataFrame:
     return records_from_classified(classify_lines(distinct_station_lines(station_lines))).drop("tmin_text")
 
 
+def stored_records(station_lines: DataFrame) -> DataFrame:
+    """Typed records of all well-formed lines, reloaded copies included, for results that copies cannot change."""
+    return records_from_classified(classify_lines(station_lines.select("file_name", "line_no", "line"))).drop("tmin_text")
+
+
 def malformed_lines(station_lines: DataFrame) -> DataFrame:
     """Distinct lines that cannot be parsed, each with its reason."""
     classified = classify_lines(distinct_station_lines(station_lines))

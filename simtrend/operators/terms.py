@@ -31,9 +31,13 @@ def catalog_lines(books: DataFrame, book_lines: DataFrame) -> DataFrame:
     only when its size is checked to be small; otherwise the join shuffles
     and AQE splits the hot file's partition.
     """
+    return distinct_rows(stored_lines(books, book_lines), "book_id", "line_no", "value")
+
+
+def stored_lines(books: DataFrame, book_lines: DataFrame) -> DataFrame:
+    """All stored lines of catalogued books, reloaded copies included, for results that copies cannot change."""
     catalog = books.select("book_id", "file_name").where(F.col("file_name").isNotNull())
-    joined = book_lines.select("file_name", "line_no", "value").join(broadcast_if_small(catalog), "file_name")
-    return distinct_rows(joined, "book_id", "line_no", "value")
+    return book_lines.select("file_name", "line_no", "value").join(broadcast_if_small(catalog), "file_name")
 
 
 def tokenize(docs: DataFrame, id_col: str, text_col: str, tokenizer: Callable[[Column], Column]) -> DataFrame:

@@ -130,16 +130,14 @@ def month_start(year: Column, month: Column) -> Column:
 def month_over_month(monthly: DataFrame) -> DataFrame:
     """Change from the immediately preceding calendar month, NULL across a gap.
 
-    The previous month is found by an equi-join on the shifted month, so a gap
+    The station's row before counts only if it is the month before, so a gap
     gives NULL rather than the change from an older month.
     """
-    cur = monthly.select("station", month_start(F.col("year"), F.col("month")).alias("month_start"), "mean")
-    prev = cur.select(
-        "station", F.add_months("month_start", 1).alias("month_start"), F.col("mean").alias("prev_mean")
-    )
-    return cur.join(prev, ["station", "month_start"], "left").select(
-        "station", "month_start", "mean", (F.col("mean") - F.col("prev_mean")).alias("delta")
-    )
+    w = Window.partitionBy("station").orderBy("month_start")
+    months = monthly.select("station", month_start(F.col("year"), F.col("month")).alias("month_start"), "mean")
+    before = months.select("*", F.lag("month_start").over(w).alias("last_start"), F.lag("mean").over(w).alias("last_mean"))
+    adjoins = F.add_months("last_start", 1) == F.col("month_start")
+    return before.select("station", "month_start", "mean", F.when(adjoins, F.col("mean") - F.col("last_mean")).alias("delta"))
 
 
 def same_month_trend(monthly: DataFrame) -> DataFrame:
@@ -186,12 +184,12 @@ def missing_months(records: DataFrame, measure: str = "tmax") -> DataFrame:
     valid = records.where(F.col(measure).isNotNull()).select(
         "station", F.trunc("obs_date", "month").alias("month_start")
     )
-    present = valid.distinct()
-    span = present.groupBy("station").agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
-    months = span.select(
-        "station", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+    w = Window.partitionBy("station").orderBy("month_start")
+    after = valid.distinct().withColumn("next_start", F.lead("month_start").over(w))
+    first, last = F.add_months("month_start", 1), F.add_months("next_start", -1)
+    return after.where(first <= last).select(
+        "station", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month_start")
     )
-    return months.join(present, ["station", "month_start"], "left_anti")
 
 
 def group_readings(records: DataFrame, measure: str = "tmin") -> DataFrame:

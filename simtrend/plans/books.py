@@ -14,16 +14,16 @@ from simtrend.functions.tokens import legacy_tokens, standard_tokens
 from simtrend.operators import pairs as P
 from simtrend.operators.terms import (
     book_term_counts,
-    catalog_lines,
     catalog_vocabulary_stats,
     distinct_lines,
     stored_book_term_counts,
+    stored_lines,
     term_frequency,
     top_terms,
     tokenize,
 )
 from simtrend.runtime import broadcast_if_small, job_dir, materialize, run_dir
-from simtrend.sources.tables import read_table
+from simtrend.sources.tables import distinct_rows, read_table
 
 REQUEST_COLS = ["request_id", "book_a", "book_b"]
 
@@ -75,7 +75,7 @@ def approx_vocabulary_size(spark: SparkSession, folder: str, rsd: float = 0.01)
     shuffle however large the book is. ``rsd`` 0.01 keeps errors far below 5%.
     """
     books, lines = _books(spark, folder)
-    tokens = tokenize(catalog_lines(books, lines), "book_id", "value", standard_tokens)
+    tokens = tokenize(stored_lines(books, lines), "book_id", "value", standard_tokens)
     return tokens.groupBy("book_id").agg(
         F.greatest(F.approx_count_distinct("term", rsd), F.lit(1)).cast("long").alias("v_estimate")
     )
@@ -122,7 +122,8 @@ def book_line_profile(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_book_files(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogued books with no text lines, and text files with no catalog row."""
     books, raw = _books(spark, folder)
-    lines = distinct_lines(raw)
+    # Rows with the same file and line number are copies, so the text is not read.
+    lines = distinct_rows(raw, "file_name", "line_no")
     per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
     no_file = books.join(per_file.select("file_name"), "file_name", "left_anti").select(
         F.lit("no_file").alias("kind"), "file_name", "book_id", F.lit(0).cast("long").alias("lines")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simtrend.operators import hourly as H
-from simtrend.operators.stations import station_records
+from simtrend.operators.stations import stored_records
 from simtrend.sources.tables import read_table
 
 
@@ -36,7 +36,7 @@ def hourly_revision_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_vs_hourly_check(spark: SparkSession, folder: str) -> DataFrame:
     """Daily minima and maxima from the station files beside those of the feed, per station day."""
-    recs = station_records(read_table(spark, folder, "station_lines"))
+    recs = stored_records(read_table(spark, folder, "station_lines"))
     daily = recs.groupBy("station", "obs_date").agg(
         F.min("tmin").cast("double").alias("daily_tmin"), F.max("tmax").cast("double").alias("daily_tmax")
     )

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from simtrend.functions import station_fields as S
 from simtrend.operators import stations as ST
 from simtrend.operators import trends as TR
-from simtrend.runtime import broadcast_if_small, job_dir
-from simtrend.sources.tables import read_table
+from simtrend.runtime import broadcast_if_small, job_dir, materialize
+from simtrend.sources.tables import distinct_rows, read_table
 from simtrend.sources.text_files import write_text_lines
 
 
@@ -39,16 +39,9 @@ def ingest_station_records(spark: SparkSession, folder: str, out_dir: str | None
     a rerun replaces both. Returns the written ``records`` table.
     """
     out_dir = out_dir or job_dir(spark, "ingest_station_records")
-    classified = ST.classify_lines(ST.distinct_station_lines(_lines(spark, folder))).persist()
-    try:
-        ST.records_from_classified(classified).select(*ST.RECORD_COLUMNS).write.mode("overwrite").parquet(
-            f"{out_dir}/records"
-        )
-        classified.where(F.col("reason").isNotNull()).select(
-            "file_name", "line_no", "line", "reason"
-        ).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    finally:
-        classified.unpersist()
+    lines = _lines(spark, folder)
+    ST.station_records(lines).select(*ST.RECORD_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/records")
+    ST.malformed_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/records")
 
 
@@ -97,23 +90,23 @@ def august_station_means(spark: SparkSession, folder: str) -> DataFrame:
     ).orderBy("year", "month", "station")
 
 
-def august_station_means_standard(spark: SparkSession, folder: str) -> DataFrame:
-    """August mean daily minimum per year and station, parsed the standard way."""
-    recs = _records(spark, folder).where((F.col("month") == 8) & F.col("tmin").isNotNull())
-    return (
-        recs.groupBy("year", "station")
-        .agg(F.count(F.lit(1)).alias("n"), TR.mean_of("tmin").alias("mean"))
-        .orderBy("year", "station")
-    )
+def _month_means(spark: SparkSession, folder: str, month: int, measure: str) -> DataFrame:
+    recs = _records(spark, folder).where((F.col("month") == month) & F.col(measure).isNotNull())
+    return recs.groupBy("year", "station").agg(F.count(F.lit(1)).alias("n"), TR.mean_of(measure).alias("mean"))
+
 
+def august_station_means_standard(spark: SparkSession, folder: str, month: int = 8, measure: str = "tmin") -> DataFrame:
+    """Mean of a daily measure in one calendar month per year and station; August minima by default."""
+    return _month_means(spark, folder, month, measure).orderBy("year", "station")
 
-def august_tmin_variance(spark: SparkSession, folder: str) -> DataFrame:
-    """Count, mean and population variance of August minima per year and station.
+
+def august_tmin_variance(spark: SparkSession, folder: str, month: int = 8, measure: str = "tmin") -> DataFrame:
+    """Count, mean and population variance of a month's readings per year and station; August minima by default.
 
     The variance is ``(n*sum(x^2) - sum(x)^2) / n^2`` from exact decimal sums.
     """
-    recs = _records(spark, folder).where((F.col("month") == 8) & F.col("tmin").isNotNull())
-    x = F.col("tmin")
+    recs = _records(spark, folder).where((F.col("month") == month) & F.col(measure).isNotNull())
+    x = F.col(measure)
     agg = recs.groupBy("year", "station").agg(
         F.count(x).alias("n"), F.sum(x).alias("s1"), F.sum(x * x).alias("s2")
     )
@@ -160,8 +153,8 @@ def station_monthly_tmax(spark: SparkSession, folder: str, station: str | None =
             "station", "year", "month", "n", "mean",
             F.format_string("((%s,(%d,%d)),%.6f)", "station", "year", "month", "mean").alias("line"),
         )
-        .orderBy("station", "year", "month")
     )
+    out = materialize(out, "station_monthly_tmax_rows").orderBy("station", "year", "month")
     out_dir = out_dir or f"{job_dir(spark, 'station_monthly_tmax')}/{_folder_name(station)}"
     write_text_lines(out, out_dir)
     return out
@@ -191,7 +184,7 @@ def station_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_months(spark: SparkSession, folder: str) -> DataFrame:
     """Months inside each station's span with no valid daily maximum."""
-    return TR.missing_months(_records(spark, folder), "tmax")
+    return TR.missing_months(ST.stored_records(_lines(spark, folder)), "tmax")
 
 
 # Windows and trends
@@ -220,9 +213,9 @@ def cross_station_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _monthly(spark, folder).groupBy("year", "month").agg(*TR.spread_of("mean"))
 
 
-def august_cross_station_level(spark: SparkSession, folder: str) -> DataFrame:
-    """Per year, the level and spread of the stations' August mean minima."""
-    return august_station_means_standard(spark, folder).groupBy("year").agg(*TR.spread_of("mean"))
+def august_cross_station_level(spark: SparkSession, folder: str, month: int = 8, measure: str = "tmin") -> DataFrame:
+    """Per year, the level and spread of the stations' means in one month; August minima by default."""
+    return _month_means(spark, folder, month, measure).groupBy("year").agg(*TR.spread_of("mean"))
 
 
 def month_over_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,7 +248,8 @@ def approx_reading_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_station_files(spark: SparkSession, folder: str) -> DataFrame:
     """Inventory and files out of step: stations with no lines, files with no inventory row."""
     inventory = read_table(spark, folder, "stations").select("station", "file_name")
-    per_file = ST.distinct_station_lines(_lines(spark, folder)).groupBy("file_name").agg(
+    # Rows with the same file and line number are copies, so the text is not read.
+    per_file = distinct_rows(_lines(spark, folder), "file_name", "line_no").groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines")
     )
     no_file = inventory.join(per_file.select("file_name"), "file_name", "left_anti").select(
@@ -289,7 +283,7 @@ def elevation_lapse_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_record_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive days with no well-formed record inside each station's span."""
-    return TR.record_gaps(_records(spark, folder))
+    return TR.record_gaps(ST.stored_records(_lines(spark, folder)))
 
 
 def station_yearly_extremes(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,17 +292,12 @@ def station_yearly_extremes(spark: SparkSession, folder: str) -> DataFrame:
     Ties go to the earliest date. ``max_by`` / ``min_by`` over a (value, date)
     ordering keep one row per station and year in a single aggregate.
     """
-    recs = _records(spark, folder)
-    hot = recs.where(F.col("tmax").isNotNull()).groupBy("station", "year").agg(
-        F.max("tmax").cast("double").alias("tmax"),
-        F.min_by("obs_date", F.struct(-F.col("tmax"), F.col("obs_date"))).alias("hottest_date"),
-    )
-    cold = recs.where(F.col("tmin").isNotNull()).groupBy("station", "year").agg(
-        F.min("tmin").cast("double").alias("tmin"),
-        F.min_by("obs_date", F.struct(F.col("tmin"), F.col("obs_date"))).alias("coldest_date"),
-    )
-    return hot.join(cold, ["station", "year"], "full").select(
-        "station", "year", "tmax", "hottest_date", "tmin", "coldest_date"
+    recs = ST.stored_records(_lines(spark, folder)).where(F.col("tmax").isNotNull() | F.col("tmin").isNotNull())
+    heat = F.when(F.col("tmax").isNotNull(), F.struct(-F.col("tmax"), F.col("obs_date")))
+    cold = F.when(F.col("tmin").isNotNull(), F.struct(F.col("tmin"), F.col("obs_date")))
+    return recs.groupBy("station", "year").agg(
+        F.max("tmax").cast("double").alias("tmax"), F.min_by("obs_date", heat).alias("hottest_date"),
+        F.min("tmin").cast("double").alias("tmin"), F.min_by("obs_date", cold).alias("coldest_date"),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 EPOCH = "epoch"
+BATCH_BYTES = 64 << 30
 
 
 def table_schema(spark: SparkSession, folder: str, glob: str) -> StructType:
@@ -19,17 +20,24 @@ def table_schema(spark: SparkSession, folder: str, glob: str) -> StructType:
 def stream_source(spark: SparkSession, folder: str, glob: str, max_files: int | None = None) -> DataFrame:
     """Read the Parquet files of ``folder`` matching ``glob`` as a stream.
 
-    New files matching the pattern are picked up as they appear; ``max_files``
-    bounds how many files one micro-batch takes.
+    New files matching the pattern are picked up as they appear. A micro-batch
+    takes at most ``max_files`` files, or ``BATCH_BYTES`` of them when not given;
+    the rest follows in the next ones.
     """
     reader = spark.readStream.schema(table_schema(spark, folder, glob)).option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(folder)
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the named table ``<folder>/<name>.parquet``."""
+    """Stream the named table ``<folder>/<name>.parquet``, one file or a folder of part files."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    jvm_path, fs = _fs(spark, path)
+    if fs.getFileStatus(jvm_path).isDirectory():
+        return stream_source(spark, path, "*", max_files)
     return stream_source(spark, folder, f"{name}.parquet", max_files)
 
 
@@ -78,18 +86,22 @@ def read_epochs(spark: SparkSession, path: str, schema: StructType, after: int |
     return df if after is None else df.where(F.col(EPOCH) > after)
 
 
+def finished_folders(spark: SparkSession, path: str, key: str) -> list[int]:
+    """The numbers of all folders ``<path>/<key>=<number>`` whose write came to its end."""
+    if not _exists(spark, path):
+        return []
+    jvm_path, fs = _fs(spark, path)
+    folders = [status.getPath() for status in fs.listStatus(jvm_path)]
+    return sorted(
+        int(f.getName().split("=", 1)[1])
+        for f in folders
+        if f.getName().startswith(f"{key}=") and fs.exists(f.suffix("/_SUCCESS"))
+    )
+
+
 def latest_snapshot(spark: SparkSession, path: str) -> int | None:
     """The last epoch folded into the newest complete snapshot of a store, if any."""
-    root = f"{path}/{SNAPSHOTS}"
-    if not _exists(spark, root):
-        return None
-    jvm_root, fs = _fs(spark, root)
-    done = []
-    for status in fs.listStatus(jvm_root):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    return max(done) if done else None
+    return max(finished_folders(spark, f"{path}/{SNAPSHOTS}", "upto"), default=None)
 
 
 def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -10,8 +10,9 @@ of one day plus the grace period plus ``slack``: a day is emitted once a
 message for a day more than three days later has arrived. Messages arrive in
 order of ``received_at`` and never before their observation (within
 ``slack``), so by then every message that counts for the day is in, and the
-day is written once. Days still open when the feed ends are emitted by
-``close_feed`` from the same rule.
+day is written once. Days still open when the feed ends follow from the same
+rule in ``open_days`` and are written to a table of their own, which the next
+run replaces.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from simtrend.operators import hourly as H
 from simtrend.runtime import run_dir
-from simtrend.streaming.common import read_epochs, run_available, stream_source, write_epoch
+from simtrend.sources.tables import read_table
+from simtrend.streaming.common import read_epochs, run_available, table_stream, write_epoch
 
 OUTPUT_SCHEMA = StructType([
     StructField("station", StringType()),
@@ -57,24 +59,22 @@ def run_daily_means(spark: SparkSession, source: DataFrame, store: str, checkpoi
     run_available(days, lambda df, epoch: write_epoch(df, store, epoch), checkpoint)
 
 
-def close_feed(spark: SparkSession, written: DataFrame, messages: DataFrame, grace_hours: int = 48) -> DataFrame:
-    """Final daily means once the feed has ended: written days plus the days still open.
+def open_days(written: DataFrame, messages: DataFrame, grace_hours: int = 48) -> DataFrame:
+    """Daily means of the days that the stream has not written.
 
-    The lateness rule does not depend on when a day is emitted, so the open
-    days follow from the same rule applied to all messages.
+    The lateness rule does not depend on when a day is emitted, so these days
+    follow from the same rule applied to all messages.
     """
-    remaining = H.daily_means(messages, grace_hours).join(
+    return H.daily_means(messages, grace_hours).join(
         written.select("station", "obs_day"), ["station", "obs_day"], "left_anti"
     )
-    return written.select("station", "obs_day", "n", "mean").unionByName(remaining)
 
 
 def streaming_daily_means(spark: SparkSession, folder: str, work: str | None = None,
                           grace_hours: int = 48) -> DataFrame:
     """Stream ``hourly_obs`` through the daily means and return every day once the feed ends."""
     work = work or run_dir(spark, "streaming_daily_means")
-    glob = "hourly_obs.parquet"
-    run_daily_means(spark, stream_source(spark, folder, glob), f"{work}/days", f"{work}/checkpoint", grace_hours)
+    run_daily_means(spark, table_stream(spark, folder, "hourly_obs"), f"{work}/days", f"{work}/checkpoint", grace_hours)
     written = read_epochs(spark, f"{work}/days", OUTPUT_SCHEMA).drop("epoch")
-    messages = spark.read.option("pathGlobFilter", glob).parquet(folder)
-    return close_feed(spark, written, messages, grace_hours)
+    open_days(written, read_table(spark, folder, "hourly_obs"), grace_hours).write.mode("overwrite").parquet(f"{work}/last_days")
+    return written.unionByName(spark.read.schema(OUTPUT_SCHEMA).parquet(f"{work}/last_days"))

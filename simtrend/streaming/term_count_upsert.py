@@ -1,12 +1,12 @@
 """Keep a term-count table current as books join the catalog.
 
-Books arrive in batches by the UTC day of ``added_at``. The target table has
-two parts, both partitioned by batch day: ``members`` (which books each batch
-carries) and ``counts`` (their term counts). A book's current rows are those
-of the latest batch that carries it, so a batch replaces every row of its
-books, including books whose text became empty. Writing a batch overwrites
-only that batch's partition, so a repeated batch changes nothing and an
-interrupted run resumes with the days not yet written.
+Books arrive in batches by the UTC day of ``added_at``. Each run writes one new
+version of the books it processes, in two tables: first ``counts`` (their term
+counts), then ``members`` (which books the version carries). The finished
+``members`` folder is the commit mark: a version without one does not count, and
+the next run writes it anew. A book's current rows are those of the latest version
+that carries it, so a version replaces every row of its books, including books
+whose text became empty.
 """
 
 from __future__ import annotations
@@ -18,13 +18,12 @@ from simtrend.operators.hourly import utc_date
 from simtrend.operators.terms import book_term_counts
 from simtrend.runtime import run_dir
 from simtrend.sources.tables import read_table
+from simtrend.streaming.common import finished_folders
 
 BATCH = "batch_day"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+VERSION = "version"
+MEMBERS = f"book_id long, {BATCH} date"
+COUNTS = "book_id long, term string, tf long"
 
 
 def with_batch_day(books: DataFrame) -> DataFrame:
@@ -32,44 +31,43 @@ def with_batch_day(books: DataFrame) -> DataFrame:
     return books.withColumn(BATCH, utc_date(F.col("added_at")))
 
 
-def written_days(spark: SparkSession, target: str) -> DataFrame:
-    """Batch days already in the target."""
-    if not _exists(spark, f"{target}/members"):
-        return spark.createDataFrame([], f"{BATCH} date")
-    return spark.read.parquet(f"{target}/members").select(BATCH).distinct()
+def _read(spark: SparkSession, target: str, name: str, schema: str) -> DataFrame:
+    """One of the two tables, finished versions only, with the ``version`` of each row."""
+    versions = finished_folders(spark, f"{target}/members", VERSION)
+    if not versions:
+        return spark.createDataFrame([], f"{schema}, {VERSION} long")
+    paths = [f"{target}/{name}/{VERSION}={v}" for v in versions]
+    stored = spark.read.schema(schema).option("basePath", f"{target}/{name}").parquet(*paths)
+    return stored.withColumn(VERSION, F.col(VERSION).cast("long"))
 
 
 def apply_batches(books: DataFrame, book_lines: DataFrame, target: str) -> None:
-    """Merge the batches of ``books`` (tagged with ``batch_day``) into the target.
-
-    Any number of batches is applied in one job; each one overwrites only its
-    own day partition.
-    """
-    members = books.select("book_id", BATCH)
-    counts = book_term_counts(books, book_lines).join(members, "book_id")
-    for name, df in (("members", members), ("counts", counts)):
-        (
-            df.write.option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .partitionBy(BATCH)
-            .parquet(f"{target}/{name}")
-        )
+    """Write the next version with the term counts of ``books`` (tagged with ``batch_day``)."""
+    spark = books.sparkSession
+    version = max(finished_folders(spark, f"{target}/members", VERSION), default=0) + 1
+    members = books.select("book_id", BATCH).distinct()
+    for name, df in (("counts", book_term_counts(books, book_lines)), ("members", members)):
+        df.write.mode("overwrite").parquet(f"{target}/{name}/{VERSION}={version}")
 
 
 def read_term_counts(spark: SparkSession, target: str) -> DataFrame:
-    """Current ``(book_id, term, tf)`` rows: each book's rows from its latest batch."""
-    members = spark.read.parquet(f"{target}/members")
-    latest = members.groupBy("book_id").agg(F.max(BATCH).alias(BATCH))
-    counts = spark.read.parquet(f"{target}/counts")
-    return counts.join(latest, ["book_id", BATCH]).select("book_id", "term", "tf")
+    """Current ``(book_id, term, tf)`` rows: each book's rows from its latest version."""
+    latest = _read(spark, target, "members", MEMBERS).groupBy("book_id").agg(F.max(VERSION).alias(VERSION))
+    return _read(spark, target, "counts", COUNTS).join(latest, ["book_id", VERSION]).select("book_id", "term", "tf")
 
 
 def upsert_pending(spark: SparkSession, books: DataFrame, book_lines: DataFrame, target: str,
                    reprocess: bool = False) -> None:
-    """Apply every batch day not yet in the target (all days when ``reprocess``)."""
+    """Process every book whose batch the target lacks (all books when ``reprocess``)."""
     tagged = with_batch_day(books)
     if not reprocess:
-        tagged = tagged.join(written_days(spark, target), BATCH, "left_anti")
+        done = _read(spark, target, "members", MEMBERS).select("book_id", F.col(BATCH).alias("done_day"))
+        new = tagged.join(done.withColumnRenamed("book_id", "done_id"),
+                          (F.col("book_id") == F.col("done_id")) & F.col(BATCH).eqNullSafe(F.col("done_day")), "left_anti")
+        # All catalog rows of a new book count, also those of earlier days.
+        tagged = tagged.join(new.select("book_id").distinct(), "book_id", "left_semi")
+        if tagged.isEmpty():
+            return
     apply_batches(tagged, book_lines, target)
 
 

@@ -3,9 +3,14 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import write_tables
+from simtrend.functions import measures as M
+from simtrend.operators import pairs
+from simtrend.operators.terms import book_term_counts
 from simtrend.plans import books as B
+from simtrend.sources.tables import read_table
 
 # Made-up pairs: (case, text A, text B, statistics, four legacy percentages then four standard ratios)
 CASES = [
@@ -99,9 +104,25 @@ def test_harmonic_factor_identical_books(spark, pair_folder):
 
 
 def test_scores_are_symmetric(spark, pair_folder):
-    folder = pair_folder
-    df = B.book_similarity_standard(spark, folder).collect()
-    by_pair = {(r.book_a, r.book_b): r for r in df}
-    for (a, b), r in by_pair.items():
-        if (b, a) in by_pair:
-            assert by_pair[(b, a)].jaccard == r.jaccard
+    asked = read_table(spark, pair_folder, "compare_requests")
+    reversed_pairs = asked.select((F.col("request_id") + 1000).alias("request_id"), F.col("book_b").alias("book_a"),
+                                  F.col("book_a").alias("book_b"), "requested_at")
+    tables = [read_table(spark, pair_folder, t) for t in ("books", "book_lines")]
+    rows = pairs.pair_statistics(asked.unionByName(reversed_pairs), book_term_counts(*tables)).select(
+        "request_id", *[fn().alias(name) for name, fn in M.STANDARD_METHODS.items()]
+    )
+    scores = {r.request_id: tuple(r)[1:] for r in rows.collect()}
+    assert len(scores) == 2 * asked.count()
+    for request in scores:
+        if request < 1000:
+            assert scores[request] == pytest.approx(scores[request + 1000], nan_ok=True)
+
+
+def test_pairs_expand_the_smaller_vocabulary(spark):
+    huge = [(1, f"w{i}", 1) for i in range(500)]
+    small = [(b, f"w{i}", b) for b in range(2, 12) for i in range(3)]
+    tf = spark.createDataFrame(huge + small, "book_id long, term string, tf long")
+    requests = spark.createDataFrame([(1, b) for b in range(2, 12)], "lo long, hi long")
+    assert pairs.smaller_side_terms(requests, tf).count() == len(small)
+    shared = {(r.lo, r.hi, r.term, r.tf_lo, r.tf_hi) for r in pairs.pair_shared_terms(requests, tf).collect()}
+    assert shared == {(1, b, term, 1, b) for b, term, _ in small}

@@ -73,14 +73,6 @@ def test_shuffle_plans_give_the_same_results(cluster_plans, data_root, module, s
     assert not problems, problems
 
 
-def test_hot_terms_are_split_by_adaptive_execution(cluster_plans, data_root):
-    folder = os.path.join(data_root, "odd")
-    df = search.book_similarity_matrix(cluster_plans, folder)
-    df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin(skew=true)" in final
-
-
 ZONE_CASES = [
     (hourly, hourly_sql.QUERIES, "hourly_window_stats"),
     (hourly, hourly_sql.QUERIES, "diurnal_profile"),

@@ -134,3 +134,27 @@ def test_top_k_matches_ties_by_smaller_id(spark):
     )
     got = [(r.id, r.rank, r.match_id) for r in SR.top_k_matches(scored, 2).where(F.col("id") == 1).collect()]
     assert sorted(got) == [(1, 1, 4), (1, 2, 2)]
+
+
+def test_blocked_pairs_are_complete_and_bounded(spark):
+    rows = [("hot", i) for i in range(60)] + [("cold", 3), ("cold", 9), ("alone", 5)]
+    members = spark.createDataFrame(rows, "term string, id long")
+    pairs = SR.blocked_pairs(members, ["term"], block=8)
+    got = [(r.term, r.a.id, r.b.id) for r in pairs.collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == {("hot", a, b) for b in range(60) for a in range(b)} | {("cold", 3, 9)}
+    # However frequent the term, no join key makes many more pairs than a block has squared.
+    assert pairs.groupBy("term", "i", "j").count().agg(F.max("count")).first()[0] <= 4 * 8 * 8
+
+
+def test_similarity_of_frequent_terms_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(SR, "BLOCK_MEMBERS", 5)
+    counts = {(d, f"w{t}"): 1 + (d * t) % 4 for d in range(40) for t in range(6) if (d + t) % 5}
+    tf = spark.createDataFrame([(d, t, n) for (d, t), n in counts.items()], "book_id long, term string, tf long")
+    got = {(r.id_a, r.id_b): (r.c, r.dot) for r in SR.sparse_similarity(tf).collect()}
+    want = {}
+    for a, b in itertools.combinations(range(40), 2):
+        products = [counts[a, t] * counts[b, t] for t in (f"w{i}" for i in range(6)) if (a, t) in counts and (b, t) in counts]
+        if products:
+            want[a, b] = (len(products), sum(products))
+    assert got == want

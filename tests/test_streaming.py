@@ -1,5 +1,6 @@
 """Streaming jobs: resume after a stop, replayed batches, and equality with the batch rule."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -80,7 +81,7 @@ def test_streaming_daily_means_resume_and_match_batch(spark, odd, scratch):
     assert written.count() > 0
     assert written.count() == written.select("station", "obs_day").distinct().count()
     messages = spark.read.parquet(f"{scratch}/all")
-    final = daily_means.close_feed(spark, written, messages)
+    final = written.unionByName(daily_means.open_days(written, messages))
     problems = compare(final, odd, hourly_sql.STREAMING_DAILY_MEANS)
     assert not problems, problems
     # Days already written agree with the batch rule.
@@ -134,8 +135,6 @@ def test_term_count_upsert_is_idempotent_and_resumes(spark, odd, scratch):
 
 
 def test_upsert_replaces_rows_of_a_reprocessed_book(spark, scratch):
-    import datetime as dt
-
     target = f"{scratch}/target"
     schema = "book_id long, file_name string, title string, author string, language string, added_at timestamp"
     day1, day2 = dt.datetime(2020, 1, 1, 10), dt.datetime(2020, 1, 2, 10)
@@ -147,3 +146,60 @@ def test_upsert_replaces_rows_of_a_reprocessed_book(spark, scratch):
     term_count_upsert.apply_batches(books2, new_lines, target)
     rows = {(r.book_id, r.term, r.tf) for r in term_count_upsert.read_term_counts(spark, target).collect()}
     assert rows == {(1, "new", 1)}
+
+
+def test_tables_stored_as_folders_stream_like_single_files(spark, odd, scratch):
+    for name in ("hourly_obs", "station_lines", "compare_requests"):
+        order = ["received_at", "obs_id"] if name == "hourly_obs" else None
+        parts = _split(os.path.join(odd, f"{name}.parquet"), f"{scratch}/all/{name}", "part", 3, order)
+        _stage(parts, f"{scratch}/tables/{name}.parquet", 2)
+    for name in ("books", "book_lines"):
+        os.symlink(os.path.join(odd, f"{name}.parquet"), f"{scratch}/tables/{name}.parquet")
+    jobs = [
+        (hourly_feed.ingest_hourly_feed, hourly_sql.INGEST_HOURLY_FEED),
+        (daily_means.streaming_daily_means, hourly_sql.STREAMING_DAILY_MEANS),
+        (station_months.streaming_station_month_means, hourly_sql.STREAMING_STATION_MONTH_MEANS),
+        (pair_scores.streaming_pair_scores, hourly_sql.STREAMING_PAIR_SCORES),
+    ]
+    for job, _ in jobs:
+        job(spark, f"{scratch}/tables", f"{scratch}/{job.__name__}")
+    for name in ("hourly_obs", "station_lines", "compare_requests"):
+        parts = [f"{scratch}/all/{name}/part-{i:03d}.parquet" for i in range(3)]
+        _stage(parts, f"{scratch}/tables/{name}.parquet", 3)
+    for job, sql in jobs:
+        problems = compare(job(spark, f"{scratch}/tables", f"{scratch}/{job.__name__}"), odd, sql)
+        assert not problems, (job.__name__, problems)
+
+
+BOOKS = "book_id long, file_name string, added_at timestamp"
+LINES = "file_name string, line_no long, value string"
+
+
+def _counts(spark, target):
+    return {(r.book_id, r.term, r.tf) for r in term_count_upsert.read_term_counts(spark, target).collect()}
+
+
+def test_upsert_survives_a_stop_between_its_two_writes(spark, scratch):
+    books = spark.createDataFrame([(1, "f1", dt.datetime(2020, 1, 1))], BOOKS)
+    lines = spark.createDataFrame([("f1", 1, "some words")], LINES)
+    term_count_upsert.upsert_pending(spark, books, lines, scratch)
+    # What a stop leaves behind: the counts of the next version without its members.
+    lost = spark.createDataFrame([(2, "lost", 9)], term_count_upsert.COUNTS)
+    lost.write.parquet(f"{scratch}/counts/version=2")
+    assert _counts(spark, scratch) == {(1, "some", 1), (1, "words", 1)}
+    more = books.union(spark.createDataFrame([(2, "f2", dt.datetime(2020, 1, 2))], BOOKS))
+    more_lines = lines.union(spark.createDataFrame([("f2", 1, "new")], LINES))
+    term_count_upsert.upsert_pending(spark, more, more_lines, scratch)
+    assert _counts(spark, scratch) == {(1, "some", 1), (1, "words", 1), (2, "new", 1)}
+
+
+def test_upsert_takes_a_second_book_of_the_same_day_and_empties_a_book(spark, scratch):
+    day = dt.datetime(2020, 1, 1, 8)
+    books = spark.createDataFrame([(1, "f1", day)], BOOKS)
+    lines = spark.createDataFrame([("f1", 1, "old"), ("f2", 1, "late")], LINES)
+    term_count_upsert.upsert_pending(spark, books, lines, scratch)
+    both = spark.createDataFrame([(1, "f1", day), (2, "f2", day)], BOOKS)
+    term_count_upsert.upsert_pending(spark, both, lines, scratch)
+    assert _counts(spark, scratch) == {(1, "old", 1), (2, "late", 1)}
+    term_count_upsert.upsert_pending(spark, both, lines.where("file_name = 'f2'"), scratch, reprocess=True)
+    assert _counts(spark, scratch) == {(2, "late", 1)}
