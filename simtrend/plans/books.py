@@ -14,6 +14,7 @@ from simtrend.functions.tokens import legacy_tokens, standard_tokens
 from simtrend.operators import pairs as P
 from simtrend.operators.terms import (
     book_term_counts,
+    catalog_lines,
     catalog_vocabulary_stats,
     distinct_lines,
     stored_book_term_counts,
@@ -203,7 +204,11 @@ def pair_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def book_similarity_report(spark: SparkSession, folder: str) -> DataFrame:
     """The legacy comparison report: four labelled legacy percentages per requested pair."""
-    stats = _legacy_stats(spark, folder)
+    return legacy_report(_legacy_stats(spark, folder))
+
+
+def legacy_report(stats: DataFrame) -> DataFrame:
+    """Four labelled legacy percentages per request from its pair statistics."""
     wide = stats.select(*REQUEST_COLS, *[fn().alias(name) for name, fn in M.LEGACY_METHODS.items()])
     return wide.unpivot(REQUEST_COLS, list(M.LEGACY_METHODS), "method", "percent")
 

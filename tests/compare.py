@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("books", "book_lines", "compare_requests", "stations", "station_lines", "hourly_obs")
+TABLES = ("books", "book_lines", "compare_requests", "stations", "station_lines", "hourly_obs",
+          "languages", "volumes", "volume_lines")
 
 
 def data_dir() -> str:

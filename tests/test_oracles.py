@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import compare
-from simtrend.plans import books, books_sql, hourly, hourly_sql, search, search_sql, stations, stations_sql
+from simtrend.plans import books, books_sql, climate, climate_sql, hourly, hourly_sql, search, search_sql, stations, stations_sql, volumes, volumes_sql
 from simtrend.streaming import daily_means, hourly_feed, pair_scores, station_months, term_count_upsert
 
 BATCH = [
@@ -13,6 +13,8 @@ BATCH = [
     (stations, stations_sql.QUERIES),
     (hourly, hourly_sql.QUERIES),
     (search, search_sql.QUERIES),
+    (climate, climate_sql.QUERIES),
+    (volumes, volumes_sql.QUERIES),
 ]
 CASES = [(module, name, sql) for module, queries in BATCH for name, sql in queries.items()]
 

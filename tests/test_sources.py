@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from simtrend.operators.terms import term_frequency
 from simtrend.plans import books
 from simtrend.sources.tables import read_table
-from simtrend.sources.text_files import scan_station_dir, scan_station_file, scan_text_lines, write_text_lines
+from simtrend.sources.text_files import numbered_lines, scan_station_dir, scan_station_file, scan_text_lines, write_text_lines
 
 
 def _write_files(folder: str, files: dict[str, list[str]]) -> None:
@@ -122,3 +122,23 @@ def test_only_spaces_and_tabs_make_a_blank_line(spark, scratch):
         book_lines=([("a.txt", i, x) for i, x in enumerate(lines, 1)], "file_name string, line_no long, value string"),
     )
     assert [r.blank_lines for r in books.book_line_profile(spark, scratch).collect()] == [2]
+
+
+def test_line_numbers_do_not_depend_on_splits(spark, scratch):
+    # Made-up files with all three line ends, blank lines and an opening byte-order mark.
+    ends = ["\n", "\r\n", "\r"]
+    files = {f"f{k}": [f"line {i} " + "x" * (i % 7) if i % 5 else "" for i in range(300)] for k in range(3)}
+    os.makedirs(f"{scratch}/books")
+    for k, (name, lines) in enumerate(files.items()):
+        with open(f"{scratch}/books/{name}", "w", encoding="utf-8-sig" if k else "utf-8", newline="") as out:
+            out.write("".join(line + ends[k] for line in lines))
+    sizes = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
+    before = {key: spark.conf.get(key) for key in sizes}
+    for key, value in sizes.items():
+        spark.conf.set(key, value)
+    try:
+        got = {(r.file_name, r.line_no): r.value for r in numbered_lines(spark, f"{scratch}/books").collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert got == {(name, i + 1): line for name, lines in files.items() for i, line in enumerate(lines)}
