@@ -15,6 +15,10 @@ share some fifty buckets.
 All links are confirmed on the full shingle sets. Each document first tries the few
 partners it shares the most buckets with; its other candidates are then tried only
 where they would join two groups.
+
+In a large bucket some members never meet. All documents of such buckets are searched
+exactly: two sets that are similar enough share one of their rarest shingles, so the
+documents of different groups are compared wherever they do.
 """
 
 from __future__ import annotations
@@ -36,6 +40,7 @@ SIMILAR_PERCENT = 75
 BANDS = 17
 BAND_ROWS = 3
 FIRST_PARTNERS = 4
+BLOCK_DOCUMENTS = 1000
 
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, left array<long>, right array<long>"
 SHINGLES = "doc_id long, shingles array<long>"
@@ -56,14 +61,23 @@ def near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Dat
     full = sketches.filter("doc_id is not null and n_shingles > 0")
     copies = full.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     chosen = full.join(copies, same).filter("doc_id = first_id").dropDuplicates(["doc_id"])
-    candidates = materialize(candidate_pairs(chosen, percent), "candidate-pairs")
-    shingles = candidate_shingles(rows, candidates)
+    members = bucket_members(chosen)
+    centres = bucket_centres(members)
+    candidates = materialize(candidate_pairs(members, centres, percent), "candidate-pairs")
+    unmet = materialize(members.join(centres.filter("unmet"), "bucket").select("doc.doc_id").distinct(), "unmet-ids")
+    shingles = shingle_sets(rows, candidates.select(F.explode(F.array("id_a", "id_b")).alias("doc_id")).unionByName(unmet))
     links = materialize(confirm_pairs(shingles, candidates.filter(F.col("rank") <= FIRST_PARTNERS), percent), "first-links")
-    group = connected_components(links)
-    side = [group.select(F.col("id").alias(f"id_{x}"), F.col("component").alias(f"group_{x}")) for x in "ab"]
+    group = materialize(connected_components(links), "first-groups")
+    rest = candidates.filter(F.col("rank") > FIRST_PARTNERS)
+    for x in "ab":
+        rest = rest.join(group.select(F.col("id").alias(f"id_{x}"), F.col("component").alias(f"group_{x}")), f"id_{x}", "left")
+        rest = rest.join(broadcast_if_small(unmet.select(F.col("doc_id").alias(f"id_{x}"), F.lit(True).alias(f"unmet_{x}"))), f"id_{x}", "left")
     apart = F.coalesce("group_a", "id_a") != F.coalesce("group_b", "id_b")
-    rest = candidates.filter(F.col("rank") > FIRST_PARTNERS).join(side[0], "id_a", "left").join(side[1], "id_b", "left")
-    groups = connected_components(links.unionByName(confirm_pairs(shingles, rest.filter(apart), percent)))
+    searched = F.col("unmet_a").isNotNull() & F.col("unmet_b").isNotNull()
+    rest = rest.filter(apart & ~searched).select("id_a", "id_b")
+    sets = shingles.join(broadcast_if_small(unmet), "doc_id").join(group.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    exact = rare_shingle_pairs(sets.select("doc_id", "shingles", F.coalesce("component", "doc_id").alias("group_id")), percent)
+    groups = connected_components(links.unionByName(confirm_pairs(shingles, rest.unionByName(exact), percent)))
     grouped = copies.join(groups, copies["first_id"] == groups["id"], "left").select(
         *same, F.coalesce("component", "first_id").alias("component_id")
     )
@@ -80,12 +94,8 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     return documents.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*documents.columns)
 
 
-def candidate_pairs(sketches: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """Pairs (id_a, id_b) that share a key of two bands and whose set sizes allow a link.
-
-    ``rank`` orders the partners of id_a, at most five for each of its 289 keys, by
-    how many buckets they share.
-    """
+def bucket_members(sketches: DataFrame) -> DataFrame:
+    """The documents (doc) of each bucket, one bucket for each key of two bands that others share."""
     band = sketches.select("doc_id", "n_shingles", F.lit(0).alias("side"), F.explode("left").alias("band")).unionByName(
         sketches.select("doc_id", "n_shingles", F.lit(1).alias("side"), F.explode("right").alias("band"))
     )
@@ -102,22 +112,36 @@ def candidate_pairs(sketches: DataFrame, percent: int = SIMILAR_PERCENT) -> Data
     member = bands_of.select("doc_id", "n_shingles", "agreement", "right", F.explode("left").alias("a")).select(
         F.struct("agreement", "doc_id", "n_shingles").alias("doc"), "a", F.explode("right").alias("b")
     )
-    member = materialize(member.select(F.xxhash64("a", "b").alias("bucket"), "doc"), "buckets")
+    return materialize(member.select(F.xxhash64("a", "b").alias("bucket"), "doc"), "buckets")
+
+
+def bucket_centres(members: DataFrame) -> DataFrame:
+    """The members that all others of a bucket are compared with; ``unmet`` tells whether that leaves out pairs."""
     by_id = F.struct("doc.doc_id", "doc.agreement", "doc.n_shingles")
     by_chance = F.struct(F.xxhash64("bucket", "doc.doc_id"), "doc.doc_id", "doc.n_shingles")
     chosen = {"most": F.max("doc"), "fewest": F.min("doc"), "first": F.min(by_id), "last": F.max(by_id), "any": F.min(by_chance)}
     centre = (
-        member.groupBy("bucket")
+        members.groupBy("bucket")
         .agg(F.count("*").alias("members"), *(x.alias(name) for name, x in chosen.items()))
         .filter("members > 1")
         .select(
             "bucket",
+            "members",
             F.array_distinct(
                 F.array(*(F.struct(F.col(f"{x}.doc_id").alias("id"), F.col(f"{x}.n_shingles").alias("n")) for x in chosen))
             ).alias("centres"),
         )
     )
-    pair = member.join(centre, "bucket").select("doc", F.explode("centres").alias("other"))
+    return materialize(centre.select("bucket", "centres", (F.col("members") > F.size("centres") + 1).alias("unmet")), "bucket-centres")
+
+
+def candidate_pairs(members: DataFrame, centres: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Pairs (id_a, id_b) of a bucket's members and its centres whose set sizes allow a link.
+
+    ``rank`` orders the partners of id_a, at most five for each of its 289 keys, by
+    how many buckets they share.
+    """
+    pair = members.join(centres, "bucket").select("doc", F.explode("centres").alias("other"))
     near = F.least("doc.n_shingles", "other.n") * 100 >= F.greatest("doc.n_shingles", "other.n") * percent
     partner = (
         pair.filter((F.col("doc.doc_id") != F.col("other.id")) & near)
@@ -128,9 +152,51 @@ def candidate_pairs(sketches: DataFrame, percent: int = SIMILAR_PERCENT) -> Data
     return partner.select("id_a", "id_b", rank.alias("rank"))
 
 
-def candidate_shingles(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The full shingle sets (doc_id, shingles) of all documents in ``pairs``."""
-    wanted = materialize(pairs.select(F.explode(F.array("id_a", "id_b")).alias("doc_id")).distinct(), "candidate-ids")
+def rare_shingle_pairs(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Pairs (id_a, id_b) of different groups, with every pair of ``sets`` (doc_id, shingles, group_id) that can be linked.
+
+    With all shingles in one order, rarest first, linked sets share one near their
+    beginnings. Its places there limit what the sets can have in common. The group
+    with the most documents of a shingle is not compared with itself, and the
+    documents of a frequent shingle are dealt into blocks.
+    """
+    each = sets.select("doc_id", "group_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
+    ordered = (
+        each.join(shared, "shingle")
+        .groupBy("doc_id", "group_id", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("common"))
+        .withColumn("alone", F.col("n") - F.size("common"))
+    )
+    begin = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - F.col("alone")
+    rare = ordered.select("doc_id", "group_id", "n", "alone", F.posexplode(F.slice("common", 1, F.greatest(begin, F.lit(0)).cast("int"))))
+    rare = materialize(
+        rare.select("doc_id", "group_id", "n", (F.col("alone") + F.col("pos")).alias("place"), F.col("col.shingle").alias("shingle")),
+        "rare-shingles",
+    )
+    largest = (
+        rare.groupBy("shingle", "group_id")
+        .agg(F.count("*").alias("documents"))
+        .groupBy("shingle")
+        .agg(F.max(F.struct("documents", "group_id"))["group_id"].alias("largest"), F.sum("documents").alias("documents"), F.count("*").alias("groups"))
+        .filter("groups > 1")
+        .select("shingle", "largest", F.ceil(F.col("documents") / BLOCK_DOCUMENTS).alias("blocks"))
+    )
+    held = rare.join(largest, "shingle").withColumn("outside", F.col("group_id") != F.col("largest"))
+    doc = F.struct("doc_id", "group_id", "n", "place", "outside")
+    a = held.filter("outside").select("shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), doc.alias("a"))
+    b = held.select("shingle", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"), doc.alias("b"))
+    once = ~F.col("b.outside") | (F.col("a.doc_id") < F.col("b.doc_id"))
+    most = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+    enough = most * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent
+    same = (a["shingle"] == b["shingle"]) & (a["block"] == b["block"])
+    pairs = a.join(b, same & (F.col("a.group_id") != F.col("b.group_id")) & once & enough)
+    return pairs.select(F.col("a.doc_id").alias("id_a"), F.col("b.doc_id").alias("id_b")).distinct()
+
+
+def shingle_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The full shingle sets (doc_id, shingles) of all documents in ``ids``."""
+    wanted = materialize(ids.distinct(), "candidate-ids")
     texts = documents.join(broadcast_if_small(wanted), "doc_id", "left_semi")
     return materialize(texts.mapInArrow(_shingle_texts, SHINGLES).dropDuplicates(["doc_id"]), "candidate-shingles")
 

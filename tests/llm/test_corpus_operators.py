@@ -77,6 +77,15 @@ def test_near_duplicates_match_all_pairs(documents, texts):
     assert len(set(group.values())) < len(group) - 10
 
 
+def test_near_duplicates_link_every_pair_of_a_large_bucket(spark):
+    # Invented texts: all are 70% alike and share buckets, but only two and two are 76% alike.
+    base = " ".join(f"w{i}" for i in range(204))
+    tail = [" ".join(f"p{i // 2}x{j}" for j in range(9)) + " " + " ".join(f"d{i}x{j}" for j in range(33)) for i in range(1600)]
+    frame = spark.createDataFrame([(i, f"{base} {x}") for i, x in enumerate(tail)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame).collect()}
+    assert got == {i: i - i % 2 for i in range(1600)}
+
+
 def test_keep_one_of_each_keeps_all_columns(documents):
     kept = near_duplicates.keep_one_of_each(documents)
     assert kept.columns == documents.columns
