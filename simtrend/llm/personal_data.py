@@ -96,32 +96,44 @@ def revealing_terms(documents: DataFrame, found: DataFrame, share: float = 0.9,
 
     ``found`` has the spans and the text around them (``near``). A term is a
     lower-cased run of letters. A pair counts only if it is seen in ``contexts``
-    different surroundings, so that copies of one text prove nothing. Uses of the
-    term are counted over all words of ``documents``.
+    different surroundings. All uses, of terms, entities and pairs, are counted over
+    the different texts of ``documents``, so that copies of a text change nothing.
+    Both tables name a row's text by its ``text_key``.
     """
     seen = (
-        found.select(F.explode(F.arrays_zip("spans", "near")).alias("x"))
-        .select(F.lower("x.spans.value").alias("entity"), F.lower("x.near").alias("near"))
-        .distinct()
+        found.filter(F.size("spans") > 0)
+        .dropDuplicates(["text_key"])
+        .select(F.explode(F.arrays_zip("spans", "near")).alias("x"))
+        .groupBy(F.lower("x.spans.value").alias("entity"), F.lower("x.near").alias("near"))
+        .agg(F.count("*").alias("uses"))
+    )
+    entity = (
+        seen.groupBy("entity")
+        .agg(F.sum("uses").alias("entity_uses"), F.count("*").alias("surroundings"))
+        .filter(F.col("surroundings") >= contexts)
+        .drop("surroundings")
     )
-    entity = seen.groupBy("entity").agg(F.count("*").alias("entity_uses")).filter(F.col("entity_uses") >= contexts)
     pair = (
         seen.join(entity, "entity")
-        .select("entity", "entity_uses", F.explode(F.array_distinct(F.split("near", NOT_A_LETTER))).alias("term"))
+        .select("entity", "entity_uses", "uses", F.explode(F.array_distinct(F.split("near", NOT_A_LETTER))).alias("term"))
         .filter("term <> ''")
         .groupBy("entity", "entity_uses", "term")
-        .agg(F.count("*").alias("together"))
-        .filter(F.col("together") >= contexts)
+        .agg(F.sum("uses").alias("together"), F.count("*").alias("surroundings"))
+        .filter(F.col("surroundings") >= contexts)
+        .drop("surroundings")
     )
     pair = materialize(pair, "entity-terms")
     term = broadcast_if_small(materialize(pair.select("term").distinct(), "near-terms"))
+    copied = found.groupBy("text_key").agg(F.count("*").alias("copies")).filter("copies > 1")
+    copied = broadcast_if_small(materialize(copied, "copied-texts"))
+    weighted = documents.join(copied, "text_key", "left").select("text", (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
     used = (
-        documents.select(F.explode(F.split(F.lower("text"), NOT_A_LETTER)).alias("term"))
+        weighted.select("weight", F.explode(F.split(F.lower("text"), NOT_A_LETTER)).alias("term"))
         .join(term, "term")
         .groupBy("term")
-        .agg(F.count("*").alias("term_uses"))
+        .agg(F.round(F.sum("weight")).alias("term_uses"))
     )
-    total = F.lit(documents.agg(F.sum(F.char_length("text"))).first()[0] or 0) / 6 + 1  # words, near enough for a logarithm
+    total = F.lit(weighted.agg(F.sum(F.char_length("text") * F.col("weight"))).first()[0] or 0) / 6 + 1  # words, near enough for a logarithm
     information = F.log2(total / F.col("entity_uses"))
     mutual = F.log2(F.col("together") * total / (F.greatest("term_uses", "together") * F.col("entity_uses")))
     return (
@@ -141,7 +153,7 @@ def personal_data(documents: DataFrame, share: float = 0.9, contexts: int = 3) -
     """
     rows = documents.select(
         F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
-    )
+    ).withColumn("text_key", F.xxhash64("text"))
     around = F.transform(
         "spans",
         lambda span: F.concat_ws(
@@ -151,7 +163,7 @@ def personal_data(documents: DataFrame, share: float = 0.9, contexts: int = 3) -
         ),
     )
     found = materialize(
-        rows.withColumn("spans", identifiers(F.col("text"))).select("row_key", "doc_id", "spans", around.alias("near")),
+        rows.withColumn("spans", identifiers(F.col("text"))).select("row_key", "text_key", "doc_id", "spans", around.alias("near")),
         "identifiers",
     )
     terms = materialize(revealing_terms(rows, found, share, contexts).select("term").distinct(), "revealing-terms")

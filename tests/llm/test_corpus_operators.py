@@ -166,6 +166,14 @@ def test_terms_beside_one_number_are_personal(spark):
     assert "[term] calls [phone]" in clean[0] and clean[10] == rows[10][1]
 
 
+def test_copies_of_a_text_do_not_hide_its_personal_terms(spark):
+    # An invented person beside an invented number, in three texts that have ten copies each.
+    filler = [" ".join(random.Random(i).choices(["lorem", "ipsum", "dolor", "amet", "sit"], k=40)) for i in range(60)]
+    rows = [(i, f"{x} Zebulon calls +1 269 555 3296 {x}" if i % 60 < 3 else x + " calls") for i, x in enumerate(filler * 10)]
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(("[term] calls [phone]" in clean[i]) == (i % 60 < 3) for i in clean)
+
+
 def test_packing_round_trip(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)
     tokenizer = Tokenizer.from_file(path)
