@@ -35,14 +35,12 @@ def quality_rules(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     line_documents: int = 20,
-    line_percent: float = 1.0,
     min_left_percent: int = 50,
 ) -> DataFrame:
     """Judge every row of ``documents`` (doc_id, text and the ``host`` column).
 
     A line is boilerplate on its host if more than ``line_documents`` different
-    texts, and more than ``line_percent`` percent of the host's rows, carry it.
-    Exact copies of a text count once. A document is rejected if it has fewer than
+    texts carry it, however large the host is. Exact copies of a text count once. A document is rejected if it has fewer than
     ``min_words`` words, if more than ``max_repeat_percent`` percent of them lie in
     repeated three-word runs, or if less than ``min_left_percent`` percent of them
     are left without boilerplate lines.
@@ -62,15 +60,12 @@ def quality_rules(
     line = profile.select("row_id", "host", "text_hash", F.explode("lines").alias("line")).select(
         "row_id", "host", "text_hash", F.col("line.hash").alias("line_hash"), F.col("line.words").alias("line_words")
     )
-    hosts = profile.groupBy("host").agg(F.count("*").alias("host_rows"))
     common = (
         line.select("host", "text_hash", "line_hash")
         .distinct()
         .groupBy("host", "line_hash")
         .agg(F.count("*").alias("carriers"))
         .filter(F.col("carriers") > line_documents)
-        .join(broadcast_if_small(hosts), "host")
-        .filter(F.col("carriers") * 100 > F.col("host_rows") * line_percent)
         .select("host", "line_hash")
     )
     common = broadcast_if_small(materialize(common, "common-lines"))

@@ -133,6 +133,17 @@ def test_line_rules_reject_documents_made_of_common_lines(spark):
     assert not any(got[i].kept for i in range(30)) and all(got[i].kept for i in range(30, 60))
 
 
+def test_line_rules_limit_does_not_rise_with_the_host(spark):
+    # Invented pages: a long footer on 30 of 4,000, and a host whose pages all have 200 copies.
+    footer = " ".join(f"footer{i}" for i in range(60))
+    own = [" ".join(f"w{i}x{j}" for j in range(50)) for i in range(4000)]
+    rows = [(i, f"{x}\n{footer}" if i < 30 else x, "large") for i, x in enumerate(own)]
+    rows += [(10_000 + i, f"{own[i % 30]}\n{footer}", "copied") for i in range(6000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    dropped = {r.doc_id for r in line_rules.quality_rules(frame).filter("not kept").collect()}
+    assert dropped == {i for i, text, _ in rows if footer in text}
+
+
 def base_spans(text: str) -> list[str]:
     """The identifiers by the plain patterns, each kind on its own."""
     found = [("email", m) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
