@@ -24,8 +24,8 @@ SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 NEWLINE = 10
 
 PROFILE_SCHEMA = (
-    "row_id long, doc_id long, host string, text_hash long, n_words long, word_chars long, n_symbols long, "
-    "n_dup_lines long, n_repeat_words long, lines array<struct<hash: long, words: int>>"
+    "row_id long, row_key long, doc_id long, host string, text_hash long, n_words long, word_chars long, n_symbols long, "
+    "n_dup_lines long, n_repeat_words long, lines array<struct<hash: long, words: int>>, line_hashes array<long>"
 )
 
 
@@ -40,23 +40,22 @@ def quality_rules(
     """Judge every row of ``documents`` (doc_id, text and the ``host`` column).
 
     A line is boilerplate on its host if more than ``line_documents`` different
-    texts carry it, however large the host is. Exact copies of a text count once. A document is rejected if it has fewer than
-    ``min_words`` words, if more than ``max_repeat_percent`` percent of them lie in
-    repeated three-word runs, or if less than ``min_left_percent`` percent of them
-    are left without boilerplate lines.
+    texts carry it, however large the host is. Exact copies of a text count once.
+    A document is rejected if it has fewer than ``min_words`` words, if more than
+    ``max_repeat_percent`` percent of them lie in repeated three-word runs, or if less
+    than ``min_left_percent`` percent of them are left without boilerplate lines.
 
     Every row gets its own result, also with a null or repeated doc_id. A null text
     counts as empty and is rejected; rows with a null or empty host form one host. Other
     columns are ignored. Returns doc_id, n_words, word_chars, n_symbols,
-    n_dup_lines, n_repeat_words, n_boilerplate_words, base_failed and kept.
+    n_dup_lines, n_repeat_words, n_boilerplate_words, base_failed, kept and text, which
+    is the given text without its boilerplate lines.
     """
     chosen = documents.select(
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("doc_id").cast("long"),
-        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-        F.col("text"),
-    )
-    profile = materialize(chosen.mapInArrow(profile_texts, PROFILE_SCHEMA), "line-profile")
+        F.col("doc_id").cast("long"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text"
+    ).withColumn("row_key", F.xxhash64("doc_id", "host", "text"))
+    numbered = chosen.withColumn("row_id", F.monotonically_increasing_id())
+    profile = materialize(numbered.mapInArrow(profile_texts, PROFILE_SCHEMA), "line-profile")
     line = profile.select("row_id", "host", "text_hash", F.explode("lines").alias("line")).select(
         "row_id", "host", "text_hash", F.col("line.hash").alias("line_hash"), F.col("line.words").alias("line_words")
     )
@@ -70,12 +69,15 @@ def quality_rules(
     )
     common = broadcast_if_small(materialize(common, "common-lines"))
     removed = (
-        line.join(common, ["host", "line_hash"]).groupBy("row_id").agg(F.sum("line_words").alias("boilerplate"))
+        line.join(common, ["host", "line_hash"])
+        .groupBy("row_id")
+        .agg(F.sum("line_words").alias("boilerplate"), F.collect_list("line_hash").alias("common_lines"))
     )
+    own_lines = F.transform("line_hashes", lambda x: ~F.array_contains("common_lines", x))
     lost = F.coalesce(F.col("boilerplate"), F.lit(0))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    return profile.join(removed, "row_id", "left").select(
-        "doc_id",
+    verdict = profile.join(removed, "row_id", "left").select(
+        "row_key",
         "n_words",
         "word_chars",
         "n_symbols",
@@ -84,6 +86,14 @@ def quality_rules(
         lost.alias("n_boilerplate_words"),
         failed.alias("base_failed"),
         (~failed & (100 * (F.col("n_words") - lost) >= min_left_percent * F.col("n_words"))).alias("kept"),
+        F.when(F.col("common_lines").isNotNull(), own_lines).alias("own_lines"),
+    )
+    own_text = F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: F.get("own_lines", i)), "\n")
+    return (
+        chosen.select("row_key", "doc_id", "text")
+        .join(verdict.dropDuplicates(["row_key"]), "row_key")  # rows equal in all columns have one verdict
+        .withColumn("text", F.when(F.col("own_lines").isNull(), F.col("text")).otherwise(own_text))
+        .select("doc_id", *(x for x in verdict.columns if x not in ("row_key", "own_lines")), "text")
     )
 
 
@@ -106,6 +116,8 @@ def _profile(part: pa.RecordBatch) -> pa.RecordBatch:
     line_first = np.searchsorted(words.start, line_start)
     line_words = np.searchsorted(words.start, line_end) - line_first
     full = line_words > 0
+    every_line = np.zeros(len(full), np.uint64)  # blank lines keep 0
+    every_first = np.searchsorted(line_text, np.arange(rows + 1))
     line_start, line_end, line_text, line_first, line_words = (
         x[full] for x in (line_start, line_end, line_text, line_first, line_words)
     )
@@ -120,6 +132,7 @@ def _profile(part: pa.RecordBatch) -> pa.RecordBatch:
 
     folded = np.concatenate([[np.uint64(0)], np.cumsum(_placed(words.hashes(LOWER), line_first, line_words))])
     normal = mix(folded[line_first + line_words] - folded[line_first]) if len(line_first) else exact
+    every_line[full] = normal
     first_of_kind = ~_seen_before(line_text, normal)
     total = np.bincount(_group(line_text, normal), line_words).astype(np.int32) if len(normal) else line_words
     order = _group(line_text, normal)
@@ -134,6 +147,7 @@ def _profile(part: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [
             part.column("row_id"),
+            part.column("row_key"),
             part.column("doc_id"),
             part.column("host"),
             pa.array(text_hash.view(np.int64)),
@@ -143,8 +157,12 @@ def _profile(part: pa.RecordBatch) -> pa.RecordBatch:
             pa.array(dup),
             pa.array(_per_text(covered, words.text_of(), rows)),
             lines,
+            pa.ListArray.from_arrays(pa.array(every_first, pa.int32()), pa.array(every_line.view(np.int64))),
+        ],
+        [
+            *("row_id", "row_key", "doc_id", "host", "text_hash", "n_words", "word_chars", "n_symbols"),
+            *("n_dup_lines", "n_repeat_words", "lines", "line_hashes"),
         ],
-        ["row_id", "doc_id", "host", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"],
     )
 
 
@@ -189,5 +207,5 @@ def _per_text(values: np.ndarray, text: np.ndarray, rows: int) -> np.ndarray:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality verdicts for the documents table, with each document's source as its host."""
+    """Quality verdicts and texts without boilerplate for the documents table, with each document's source as its host."""
     return quality_rules(read_table(spark, folder, "documents"))

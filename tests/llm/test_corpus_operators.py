@@ -144,6 +144,14 @@ def test_line_rules_limit_does_not_rise_with_the_host(spark):
     assert dropped == {i for i, text, _ in rows if footer in text}
 
 
+def test_line_rules_return_texts_without_common_lines(spark):
+    # Invented pages with one menu; it stands twice in each, once in capitals.
+    own = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(30)]
+    rows = [(i, f"Home  About\n\n{x}\nHOME about\n {i} \n", "host") for i, x in enumerate(own)] + [(99, None, "host"), (98, "a\n\nb", "host")]
+    got = {r.doc_id: r.text for r in line_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: f"\n{x}\n {i} \n" for i, x in enumerate(own)} | {99: None, 98: "a\n\nb"}
+
+
 def base_spans(text: str) -> list[str]:
     """The identifiers by the plain patterns, each kind on its own."""
     found = [("email", m) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
