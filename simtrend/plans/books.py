@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from simtrend.functions import measures as M
 from simtrend.functions.tokens import legacy_tokens, standard_tokens
 from simtrend.operators import pairs as P
+from simtrend.operators import passages
 from simtrend.operators.terms import (
     book_term_counts,
     catalog_lines,
@@ -244,6 +245,11 @@ def jaccard_penalized(spark: SparkSession, folder: str, alpha: float = 1.0) -> D
     return stats.select(*REQUEST_COLS, M.jaccard_penalized(alpha).alias("score"))
 
 
+def shared_passages(spark: SparkSession, folder: str, min_lines: int = 3) -> DataFrame:
+    """Per request, every passage of at least ``min_lines`` successive lines with the same wording in both books."""
+    return passages.shared_passages(_requests(spark, folder), catalog_lines(*_books(spark, folder)), min_lines)
+
+
 def score_pairs(spark: SparkSession, folder: str, alpha: float = 1.0) -> DataFrame:
     """Every legacy and standard score for each request, in one wide row."""
     both = _pair_stats(spark, folder, "legacy", "standard")

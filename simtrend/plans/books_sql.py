@@ -274,7 +274,23 @@ SELECT r.request_id, r.book_a, r.book_b, r.book_a = r.book_b AS self_pair,
 FROM compare_requests r
 """
 
+# Equal lines of both books, grouped where both line numbers rise together.
+SHARED_PASSAGES = f"""
+WITH worded AS (SELECT book_id, line_no, {STANDARD_TOKENS} AS wording FROM ({CATALOG_LINES}) c),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY line_no) AS place FROM worded WHERE len(wording) > 0
+),
+matched AS (
+  SELECT r.request_id, a.line_no AS line_a, b.line_no AS line_b, a.place AS place_a, a.place - b.place AS diagonal
+  FROM compare_requests r JOIN placed a ON a.book_id = r.book_a JOIN placed b ON b.book_id = r.book_b AND b.wording = a.wording
+),
+runs AS (SELECT *, place_a - row_number() OVER (PARTITION BY request_id, diagonal ORDER BY place_a) AS run FROM matched)
+SELECT request_id, min(line_a) AS start_a, max(line_a) AS end_a, min(line_b) AS start_b, max(line_b) AS end_b, count(*)::BIGINT AS lines
+FROM runs GROUP BY request_id, diagonal, run HAVING count(*) >= 3
+"""
+
 QUERIES = {
+    "shared_passages": SHARED_PASSAGES,
     "compare_request_audit": COMPARE_REQUEST_AUDIT,
     "term_counts": TERM_COUNTS,
     "legacy_term_counts": LEGACY_TERM_COUNTS,

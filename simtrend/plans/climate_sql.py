@@ -32,7 +32,27 @@ SELECT r.year, count(*)::BIGINT AS months,
 FROM r GROUP BY r.year
 """
 
+# Every split of a station's years, with both sides' averages taken anew.
+STATION_BREAK_TEST = f"""
+WITH y AS (SELECT station, year, avg(anomaly) AS y FROM ({stations_sql.MONTHLY_ANOMALIES}) a GROUP BY ALL),
+d AS (SELECT a.station, a.year, any_value(a.y) - avg(b.y) AS d FROM y a JOIN y b ON a.year = b.year AND a.station <> b.station GROUP BY ALL),
+s AS (SELECT station, count(*) AS n, avg(d) AS mean, stddev_pop(d) AS deviation, max(d) - min(d) AS width FROM d GROUP BY station),
+t AS (
+  SELECT k.station, k.year, avg(x.d) FILTER (x.year > k.year) - avg(x.d) FILTER (x.year <= k.year) AS shift,
+         count(*) FILTER (x.year <= k.year) * pow(avg((x.d - mean) / deviation) FILTER (x.year <= k.year), 2)
+         + count(*) FILTER (x.year > k.year) * pow(avg((x.d - mean) / deviation) FILTER (x.year > k.year), 2) AS t
+  FROM d k JOIN d x USING (station) JOIN s USING (station)
+  WHERE width > 1e-9 GROUP BY k.station, k.year HAVING count(*) FILTER (x.year > k.year) > 0
+),
+best AS (SELECT station, max(t) AS t_max FROM t GROUP BY station),
+first_best AS (SELECT station, t_max, min(year) AS break_after FROM t JOIN best USING (station) WHERE t >= t_max * (1 - 1e-9) GROUP BY ALL)
+SELECT station, coalesce(n, 0)::BIGINT AS years, t_max, break_after, shift
+FROM (SELECT DISTINCT station FROM y) i LEFT JOIN s USING (station) LEFT JOIN first_best USING (station)
+LEFT JOIN (SELECT station, year AS break_after, shift FROM t) h USING (station, break_after)
+"""
+
 QUERIES = {
+    "station_break_test": STATION_BREAK_TEST,
     "station_climate_indices": STATION_CLIMATE_INDICES,
     "cross_station_windows": CROSS_STATION_WINDOWS,
     "regional_temperature_index": REGIONAL_TEMPERATURE_INDEX,

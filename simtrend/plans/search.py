@@ -10,6 +10,7 @@ from simtrend.functions.measures import ratio
 from simtrend.operators import search as SR
 from simtrend.operators.indexing import all_index_pairs, with_dense_index
 from simtrend.operators.terms import stored_book_term_counts, vocabulary_stats
+from simtrend.operators.topics import topic_report
 from simtrend.sources.tables import read_table
 
 
@@ -61,6 +62,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str, t: float = 0.8) -> D
     )
 
 
+def book_topics(spark: SparkSession, folder: str, topics: int = 8) -> DataFrame:
+    """Each book's mix of the themes that run through the catalog, and every theme's leading terms."""
+    return topic_report(_tf(spark, folder)[1], topics)
+
+
 def book_simhash(spark: SparkSession, folder: str) -> DataFrame:
     """A 60-bit SimHash signature per catalogued book with terms."""
     _, tf = _tf(spark, folder)
