@@ -27,7 +27,6 @@ from simtrend.runtime import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 ID_BLOCK = 1 << 16
-DEPTH_DIGITS = 20
 
 
 class Trie(NamedTuple):
@@ -71,23 +70,23 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
         (F.col("depth") + 1).alias("depth"), F.col("prefix").alias("before"), F.col("prefix_check").alias("before_check"),
         F.col("conv_id").alias("parent_conv_id"),
     )
-    linked = grouped.join(parent, ["depth", "before", "before_check"], "left").select(
+    linked = grouped.join(parent.hint("merge"), ["depth", "before", "before_check"], "left").select(
         F.struct("conv_id", "depth").alias("node"),
         F.when(F.col("depth") > 0, F.struct(F.col("parent_conv_id").alias("conv_id"), (F.col("depth") - 1).alias("depth"))).alias("parent"),
         "n_convs",
         ((F.col("n_convs") - 1) * F.col("words")).alias("saved"),
     )
     children = linked.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    nodes = linked.join(children, "node", "left").fillna({"n_children": 0})
+    nodes = linked.join(children.hint("merge"), "node", "left").fillna({"n_children": 0})
     nodes = materialize(nodes.withColumn("leaf", (F.col("n_children") == 0).cast("long")), "conversation-tree")
     totals = subtree_totals(nodes.select("node", "parent", "leaf", "saved"), ["leaf", "saved"])
     last = prefixes.groupBy("conv_id").agg(F.max(F.struct(*prefix)).alias("last")).select("conv_id", "last.*")
     return Trie(
-        nodes.select("node", "parent", "n_convs", "n_children").join(totals, "node").select(
+        nodes.select("node", "parent", "n_convs", "n_children").join(totals.hint("merge"), "node").select(
             "node.conv_id", "node.depth", F.col("parent.conv_id").alias("parent_conv_id"), "n_convs", "n_children",
             F.col("leaf").alias("n_leaves"), F.col("saved").alias("saved_tokens"),
         ),
-        last.join(grouped.select(*prefix, F.col("conv_id").alias("node_conv_id")), prefix).select("conv_id", "node_conv_id", "depth"),
+        last.join(grouped.select(*prefix, F.col("conv_id").alias("node_conv_id")).hint("merge"), prefix).select("conv_id", "node_conv_id", "depth"),
     )
 
 
@@ -107,7 +106,7 @@ def _prefixes(turns: DataFrame) -> DataFrame:
         each = rows.groupBy("conv_id", "part").agg(*(x.alias(name) for name, x in sums.items()))
         combine = {name: F.sum(name) if name == "turns_before" else F.bit_xor(name) for name in sums}
         held = each.select("conv_id", "part", *(F.coalesce(x.over(earlier), F.lit(0)).alias(name) for name, x in combine.items()))
-        return rows.join(held, ["conv_id", "part"])
+        return rows.join(held.hint("merge"), ["conv_id", "part"])
 
     placed = from_earlier(ranged, turns_before=F.count("*")).withColumn("depth", F.col("turns_before") + F.row_number().over(part))
     own = placed.withColumn("own", F.xxhash64("depth", "content", "check")).withColumn("own_check", F.xxhash64("check", "depth", "content"))
@@ -126,13 +125,15 @@ def _prefixes(turns: DataFrame) -> DataFrame:
 def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
     """Sum ``values`` over the subtree of each node of ``tree`` (node, parent, *values); roots have a null parent.
 
-    ``node`` and ``parent`` are structs with a field ``depth``. ``extra_*`` is what a node adds to its parent's total besides its own: the values
+    ``node`` and ``parent`` are structs with a field ``depth``. Joins are merge joins, as the
+    broadcast tables of many rounds would pile up on the driver. ``extra_*`` is what a node adds to its parent's total besides its own: the values
     of nodes that were spliced out between them.
     """
     extra = [f"extra_{x}" for x in values]
     kids = tree.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("kids"))
-    live = tree.join(kids, "node", "left").fillna({"kids": 0}).select("node", "parent", "kids", *values, *(F.lit(0).cast("long").alias(x) for x in extra))
+    live = tree.join(kids.hint("merge"), "node", "left").fillna({"kids": 0}).select("node", "parent", "kids", *values, *(F.lit(0).cast("long").alias(x) for x in extra))
     live = step = materialize(live, "contraction")
+    digits = (live.agg(F.max("node.depth")).first()[0] or 1).bit_length()
     raked, spliced = [], []
     while not step.isEmpty():
         leaves = live.filter("kids = 0")
@@ -140,21 +141,21 @@ def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
         gone = leaves.filter("parent is not null").groupBy(F.col("parent").alias("node")).agg(
             F.count("*").alias("gone"), *(F.sum(F.col(x) + F.col(y)).alias(f"gone_{x}") for x, y in zip(values, extra))
         )
-        rest = live.filter("kids > 0").join(gone, "node", "left").select(
+        rest = live.filter("kids > 0").join(gone.hint("merge"), "node", "left").select(
             "node", "parent", (F.col("kids") - F.coalesce("gone", F.lit(0))).alias("kids"),
             *((F.col(x) + F.coalesce(f"gone_{x}", F.lit(0))).alias(x) for x in values), *extra,
-            (F.shiftright("node.depth", (len(raked) - 1) % DEPTH_DIGITS) % 2 == 1).alias("second"),
+            (F.shiftright("node.depth", (len(raked) - 1) % digits) % 2 == 1).alias("second"),
         ).withColumn("picked", F.expr("kids = 1 and parent is not null and second"))
         # A picked node goes unless its only child is picked too; the child then hangs below its grandparent.
         above = rest.filter("picked").select(
             F.col("node").alias("parent"), F.col("parent").alias("grandparent"),
             *((F.col(x) + F.col(y)).alias(f"above_{x}") for x, y in zip(values, extra)), *(F.col(x).alias(f"own_{x}") for x in values),
         )
-        step = rest.join(above.withColumn("picked", F.lit(False)), ["parent", "picked"], "left")
+        step = rest.join(above.withColumn("picked", F.lit(False)).hint("merge"), ["parent", "picked"], "left")
         step = materialize(step, "contraction")
         out = step.filter("grandparent is not null")
         spliced.append(out.select(F.col("parent").alias("node"), F.col("node").alias("next"), *((F.col(f"own_{x}") + F.col(y)).alias(x) for x, y in zip(values, extra))))
-        live = step.join(out.select(F.col("parent").alias("node")), "node", "left_anti").select(
+        live = step.join(out.select(F.col("parent").alias("node")).hint("merge"), "node", "left_anti").select(
             "node", F.coalesce("grandparent", "parent").alias("parent"), "kids", *values,
             *((F.col(y) + F.coalesce(f"above_{x}", F.lit(0))).alias(y) for x, y in zip(values, extra)),
         )
@@ -166,11 +167,11 @@ def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
     for _ in range(math.ceil(math.log2(len(spliced) + 1))):
         steps = materialize(steps, "contraction-steps")
         far = steps.select(F.col("node").alias("next"), F.col("next").alias("after"), *(F.col(x).alias(f"far_{x}") for x in values))
-        steps = steps.join(far, "next", "left").select(
+        steps = steps.join(far.hint("merge"), "next", "left").select(
             "node", F.coalesce("after", "next").alias("next"), *((F.col(x) + F.coalesce(f"far_{x}", F.lit(0))).alias(x) for x in values)
         )
     ends = done.select(F.col("node").alias("next"), *(F.col(x).alias(f"end_{x}") for x in values))
-    return done.unionByName(steps.join(ends, "next").select("node", *((F.col(x) + F.col(f"end_{x}")).alias(x) for x in values)))
+    return done.unionByName(steps.join(ends.hint("merge"), "next").select("node", *((F.col(x) + F.col(f"end_{x}")).alias(x) for x in values)))
 
 
 def end_digests(ends: DataFrame) -> DataFrame:
@@ -210,5 +211,5 @@ def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     """The nodes of the prefix tree, each with the digest of the conversations that end there."""
     trie = conversation_trie(turns, conversations)
     digests = end_digests(trie.ends)
-    nodes = trie.nodes.join(digests, ["conv_id", "depth"], "left")
+    nodes = trie.nodes.join(digests.hint("merge"), ["conv_id", "depth"], "left")
     return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)))
