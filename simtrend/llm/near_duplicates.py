@@ -68,7 +68,7 @@ def near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Dat
     shingles = shingle_sets(rows, candidates.select(F.explode(F.array("id_a", "id_b")).alias("doc_id")).unionByName(unmet))
     links = materialize(confirm_pairs(shingles, candidates.filter(F.col("rank") <= FIRST_PARTNERS), percent), "first-links")
     group = materialize(connected_components(links), "first-groups")
-    rest = candidates.filter(F.col("rank") > FIRST_PARTNERS)
+    rest = candidates.filter((F.col("rank") > FIRST_PARTNERS) & ~F.col("searched"))
     for x in "ab":
         rest = rest.join(group.select(F.col("id").alias(f"id_{x}"), F.col("component").alias(f"group_{x}")), f"id_{x}", "left")
         rest = rest.join(broadcast_if_small(unmet.select(F.col("doc_id").alias(f"id_{x}"), F.lit(True).alias(f"unmet_{x}"))), f"id_{x}", "left")
@@ -139,17 +139,18 @@ def candidate_pairs(members: DataFrame, centres: DataFrame, percent: int = SIMIL
     """Pairs (id_a, id_b) of a bucket's members and its centres whose set sizes allow a link.
 
     ``rank`` orders the partners of id_a, at most five for each of its 289 keys, by
-    how many buckets they share.
+    how many buckets they share. ``searched`` pairs share a bucket that leaves out
+    others, so both documents are in the exact search.
     """
-    pair = members.join(centres, "bucket").select("doc", F.explode("centres").alias("other"))
+    pair = members.join(centres, "bucket").select("doc", "unmet", F.explode("centres").alias("other"))
     near = F.least("doc.n_shingles", "other.n") * 100 >= F.greatest("doc.n_shingles", "other.n") * percent
     partner = (
         pair.filter((F.col("doc.doc_id") != F.col("other.id")) & near)
         .groupBy(F.col("doc.doc_id").alias("id_a"), F.col("other.id").alias("id_b"))
-        .agg(F.count("*").alias("buckets"))
+        .agg(F.count("*").alias("buckets"), F.max("unmet").alias("searched"))
     )
     rank = F.row_number().over(Window.partitionBy("id_a").orderBy(F.desc("buckets"), "id_b"))
-    return partner.select("id_a", "id_b", rank.alias("rank"))
+    return partner.select("id_a", "id_b", "searched", rank.alias("rank"))
 
 
 def rare_shingle_pairs(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
