@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from simtrend.functions import hashing as HSH
 from simtrend.operators.indexing import with_dense_index
-from simtrend.runtime import broadcast_if_small, reliable_checkpoint
+from simtrend.runtime import broadcast_if_small, materialize, reliable_checkpoint
 
 
 # Members of a term's or band's group that one block holds; two blocks make at most this many squared pairs.
@@ -95,38 +95,12 @@ def _decimal(t: float | str | Decimal) -> Decimal:
     return t if isinstance(t, Decimal) else Decimal(str(t))
 
 
-# Largest vocabulary a document may have for its terms to be ranked in one task.
-DIRECT_RANK_LIMIT = 1_000_000
-
-
-def prefixes(vocab: DataFrame, t: Decimal, buckets: int = 4096,
-             direct_limit: int | None = None) -> DataFrame:
+def prefixes(vocab: DataFrame, t: Decimal, buckets: int = 4096) -> DataFrame:
     """Each document's prefix under the global term order: ``(id, term, v)``.
 
-    The global order is (document frequency, term), rarest first. A document
-    of V terms keeps its first ``p = V - ceil(t*V) + 1`` terms. When every
-    document has at most ``direct_limit`` terms (checked first), each is
-    ranked in one window task; otherwise ``_bucketed_prefixes`` finds the
-    cut without ranking any whole document in one task.
-    """
-    if direct_limit is None:
-        direct_limit = DIRECT_RANK_LIMIT
-    sizes = vocab.groupBy("id").agg(F.count(F.lit(1)).alias("v"))
-    largest = sizes.agg(F.max("v")).first()[0] or 0
-    if largest > direct_limit:
-        return _bucketed_prefixes(vocab, t, buckets)
-    dfs = vocab.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    ranked = vocab.join(dfs, "term").withColumn(
-        "pos", F.row_number().over(Window.partitionBy("id").orderBy("df", "term"))
-    )
-    prefix_len = F.col("v") - F.ceil(F.col("v") * F.lit(t)) + 1
-    return ranked.join(sizes, "id").where(F.col("pos") <= prefix_len).select("id", "term", "v")
-
-
-def _bucketed_prefixes(vocab: DataFrame, t: Decimal, buckets: int) -> DataFrame:
-    """Prefixes for documents too large to rank in one task.
-
-    Terms are numbered in the global order by a distributed dense index and
+    The global order is (document frequency, term), rarest first. A document of V terms
+    keeps its first ``p = V - ceil(t*V) + 1`` terms. No document is ranked whole in one
+    task: terms are numbered in the global order by a distributed dense index and
     the numbers grouped into at most ``buckets`` ranges. A per-document
     histogram over ranges (at most ``buckets`` rows each) locates the range
     holding the p-th term, and only terms inside that one range, at most one
@@ -151,10 +125,38 @@ def _bucketed_prefixes(vocab: DataFrame, t: Decimal, buckets: int) -> DataFrame:
     return whole.unionByName(edge.where(F.col("r") <= F.col("need")).select("id", "term", "v"))
 
 
-def similarity_join(tf: DataFrame, threshold: float | str | Decimal = 0.8, id_col: str = "book_id",
-                    buckets: int = 4096, direct_limit: int | None = None) -> DataFrame:
+def vocabulary_classes(tf: DataFrame, id_col: str = "book_id") -> DataFrame:
+    """Documents with the same set of terms, by two 64-bit hashes of it: ``(id, first_id)``, the class's smallest id."""
+    sets = tf.groupBy(F.col(id_col).alias("id")).agg(
+        F.count(F.lit(1)).alias("v"), F.bit_xor(F.xxhash64("term")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "term")).alias("y")
+    )
+    first = sets.groupBy("v", "x", "y").agg(F.min("id").alias("first_id"))
+    return materialize(sets.join(first, ["v", "x", "y"]).select("id", "first_id"), "vocabulary-classes")
+
+
+def similarity_join(tf: DataFrame, threshold: float | str | Decimal = 0.8, id_col: str = "book_id", buckets: int = 4096) -> DataFrame:
     """All pairs id_a < id_b whose vocabularies have Jaccard >= ``threshold``, exactly.
 
+    Documents with equal vocabularies are compared as one, and their pairs made at the end.
+    """
+    classes = vocabulary_classes(tf, id_col)
+    between = class_pairs(tf, classes, threshold, id_col, buckets)
+    for side in "ab":
+        between = between.join(classes.select(F.col("first_id").alias(f"first_{side}"), F.col("id").alias(f"id_{side}")), f"first_{side}")
+    within = blocked_pairs(classes, ["first_id"]).select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), F.lit(1.0).alias("jaccard"))
+    return between.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "jaccard").unionByName(within)
+
+
+def similarity_links(tf: DataFrame, threshold: float | str | Decimal = 0.8, id_col: str = "book_id") -> DataFrame:
+    """Links ``(id_a, id_b)`` that connect the same documents as the pairs of ``similarity_join``, one for each further copy."""
+    classes = vocabulary_classes(tf, id_col)
+    copies = classes.where("id <> first_id").select(F.col("first_id").alias("id_a"), F.col("id").alias("id_b"))
+    return class_pairs(tf, classes, threshold, id_col).select(F.col("first_a").alias("id_a"), F.col("first_b").alias("id_b")).unionByName(copies)
+
+
+def class_pairs(tf: DataFrame, classes: DataFrame, threshold: float | str | Decimal, id_col: str = "book_id", buckets: int = 4096) -> DataFrame:
+    """Pairs ``(first_a, first_b, jaccard)`` of different vocabularies that reach the threshold.
+
     Prefix filtering: two documents can only reach the threshold if their
     prefixes (``prefixes``) share a term and their sizes are within a factor
     t; frequent terms sit at the end of the order and rarely enter a prefix.
@@ -165,29 +167,23 @@ def similarity_join(tf: DataFrame, threshold: float | str | Decimal = 0.8, id_co
     if not (Decimal(0) < t <= Decimal(1)):
         raise ValueError("threshold must be in (0, 1]")
     t_lit = F.lit(t)
-    vocab = tf.select(F.col(id_col).alias("id"), "term")
-    prefix = prefixes(vocab, t, buckets, direct_limit)
-    a = prefix.select(F.col("id").alias("id_a"), "term", F.col("v").alias("v_a"))
-    b = prefix.select(F.col("id").alias("id_b"), "term", F.col("v").alias("v_b"))
+    vocab = tf.select(F.col(id_col).alias("id"), "term").join(classes.where("id = first_id").select("id"), "id", "left_semi")
+    near = (F.col("b.v") >= F.col("a.v") * t_lit) & (F.col("a.v") >= F.col("b.v") * t_lit)
     candidates = (
-        a.join(b, "term")
-        .where(
-            (F.col("id_a") < F.col("id_b"))
-            & (F.col("v_b") >= F.col("v_a") * t_lit)
-            & (F.col("v_a") >= F.col("v_b") * t_lit)
-        )
-        .select("id_a", "id_b", "v_a", "v_b")
+        blocked_pairs(prefixes(vocab, t, buckets), ["term"])
+        .where(near)
+        .select(F.col("a.id").alias("first_a"), F.col("b.id").alias("first_b"), F.col("a.v").alias("v_a"), F.col("b.v").alias("v_b"))
         .distinct()
     )
     shared = (
-        candidates.join(vocab.withColumnRenamed("id", "id_a"), "id_a")
-        .join(vocab.withColumnRenamed("id", "id_b"), ["id_b", "term"])
-        .groupBy("id_a", "id_b", "v_a", "v_b")
+        candidates.join(vocab.withColumnRenamed("id", "first_a"), "first_a")
+        .join(vocab.withColumnRenamed("id", "first_b"), ["first_b", "term"])
+        .groupBy("first_a", "first_b", "v_a", "v_b")
         .agg(F.count(F.lit(1)).alias("c"))
     )
     union = F.col("v_a") + F.col("v_b") - F.col("c")
     return shared.where(F.col("c") >= union * t_lit).select(
-        "id_a", "id_b", (F.col("c").cast("double") / union.cast("double")).alias("jaccard")
+        "first_a", "first_b", (F.col("c").cast("double") / union.cast("double")).alias("jaccard")
     )
 
 
@@ -208,14 +204,22 @@ def simhash_near_pairs(signatures: DataFrame, max_distance: int = 3, id_col: str
 
     Signatures are cut into ``max_distance + 1`` bands; by the pigeonhole
     principle a close pair agrees exactly on at least one band, so an
-    equi-join on (band, value) finds every candidate. Candidates are verified.
+    equi-join on (band, value) finds every candidate. Only different signatures are
+    compared, each two in the first band they share; their documents are paired at the end.
     """
     layout = HSH.band_layout(bits, max_distance + 1)
+    documents = materialize(signatures.where("signature is not null").select(F.col(id_col).alias("id"), "signature"), "signatures")
     bands = F.array(*[HSH.band(F.col("signature"), s, w) for s, w in layout])
-    exploded = signatures.select(F.col(id_col).alias("id"), "signature", F.posexplode(bands).alias("band", "value"))
-    distance = HSH.hamming(F.col("a.signature"), F.col("b.signature")).alias("distance")
-    pairs = blocked_pairs(exploded, ["band", "value"]).select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), distance)
-    return pairs.where(F.col("distance") <= max_distance).distinct()
+    different = documents.select("signature").distinct().select(F.col("signature").alias("id"), bands.alias("bands"))
+    exploded = different.select("id", "bands", F.posexplode("bands").alias("band", "value"))
+    distance = HSH.hamming(F.col("a.id"), F.col("b.id")).alias("distance")
+    first_shared = F.array_position(F.zip_with("a.bands", "b.bands", lambda x, y: x == y), True) == F.col("band") + 1
+    close = blocked_pairs(exploded, ["band", "value"]).where(first_shared).select(F.col("a.id").alias("signature_a"), F.col("b.id").alias("signature_b"), distance)
+    close = close.where(F.col("distance") <= max_distance)
+    for side in "ab":
+        close = close.join(documents.select(F.col("signature").alias(f"signature_{side}"), F.col("id").alias(f"id_{side}")), f"signature_{side}")
+    equal = blocked_pairs(documents, ["signature"]).select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), F.lit(0).alias("distance"))
+    return close.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "distance").unionByName(equal)
 
 
 def connected_components(edges: DataFrame, src: str = "id_a", dst: str = "id_b") -> DataFrame:

@@ -54,8 +54,7 @@ def similarity_join(spark: SparkSession, folder: str, t: float = 0.8) -> DataFra
 def near_duplicate_groups(spark: SparkSession, folder: str, t: float = 0.8) -> DataFrame:
     """Books grouped by connected components of the similarity-join graph at ``t``."""
     _, tf = _tf(spark, folder)
-    edges = SR.similarity_join(tf, t)
-    comps = SR.connected_components(edges)
+    comps = SR.connected_components(SR.similarity_links(tf, t))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comps.join(sizes, "component").select(
         F.col("id").alias("book_id"), F.col("component").alias("group_id"), "group_size"

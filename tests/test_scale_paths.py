@@ -12,7 +12,6 @@ import pytest
 
 from compare import compare
 from simtrend import runtime
-from simtrend.operators import search as SR
 from simtrend.plans import books, books_sql, hourly, hourly_sql, search, search_sql, stations, stations_sql
 
 CASES = [
@@ -52,7 +51,6 @@ def cluster_plans(spark, monkeypatch):
     for k, v in SETTINGS.items():
         spark.conf.set(k, v)
     monkeypatch.setattr(runtime, "DEFAULT_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(SR, "DIRECT_RANK_LIMIT", 0)
     yield spark
     for k, v in old.items():
         if v is None:

@@ -27,14 +27,10 @@ def odd_tf(spark, data_root):
     return tf, vocab
 
 
-# direct_limit 0 forces the bucketed prefix selection that large documents take.
-@pytest.mark.parametrize("t, buckets, direct_limit", [
-    ("0.3", 4096, None), ("0.5", 7, 0), ("0.8", 4096, None), ("0.8", 3, 0), ("0.95", 1, 0), ("1", 50, None),
-])
-def test_similarity_join_equals_brute_force(spark, odd_tf, t, buckets, direct_limit):
+@pytest.mark.parametrize("t, buckets", [("0.3", 4096), ("0.5", 7), ("0.8", 4096), ("0.8", 3), ("0.95", 1), ("1", 50)])
+def test_similarity_join_equals_brute_force(spark, odd_tf, t, buckets):
     tf, vocab = odd_tf
-    kwargs = {} if direct_limit is None else {"direct_limit": direct_limit}
-    got = {(r.id_a, r.id_b) for r in SR.similarity_join(tf, t, buckets=buckets, **kwargs).collect()}
+    got = {(r.id_a, r.id_b) for r in SR.similarity_join(tf, t, buckets=buckets).collect()}
     want = set()
     for a, b in itertools.combinations(sorted(vocab), 2):
         c = len(vocab[a] & vocab[b])
@@ -43,8 +39,8 @@ def test_similarity_join_equals_brute_force(spark, odd_tf, t, buckets, direct_li
     assert got == want
 
 
-@pytest.mark.parametrize("buckets, direct_limit", [(1, 0), (2, 0), (5, 0), (4096, 0), (4096, 10**9)])
-def test_prefixes_are_the_rarest_terms(spark, odd_tf, buckets, direct_limit):
+@pytest.mark.parametrize("buckets", [1, 2, 5, 4096])
+def test_prefixes_are_the_rarest_terms(spark, odd_tf, buckets):
     tf, vocab = odd_tf
     dfreq = {}
     for terms in vocab.values():
@@ -52,7 +48,7 @@ def test_prefixes_are_the_rarest_terms(spark, odd_tf, buckets, direct_limit):
             dfreq[term] = dfreq.get(term, 0) + 1
     t = Decimal("0.8")
     got = {}
-    for r in SR.prefixes(tf.select(F.col("book_id").alias("id"), "term"), t, buckets, direct_limit).collect():
+    for r in SR.prefixes(tf.select(F.col("book_id").alias("id"), "term"), t, buckets).collect():
         got.setdefault(r.id, set()).add(r.term)
     for book, terms in vocab.items():
         v = len(terms)
@@ -71,6 +67,19 @@ def test_similarity_join_made_up_sets(spark):
     assert math.isclose(got[(1, 3)], 0.8)
 
 
+def test_equal_vocabularies_are_compared_once(spark):
+    # Made-up vocabularies: many copies of one, some of a close one, and one apart.
+    docs = {k: "abcdefghij" for k in range(60)} | {k: "abcdefghi" for k in range(100, 103)} | {200: "xyz"}
+    tf = spark.createDataFrame([(k, ch, 1) for k, s in docs.items() for ch in s], "book_id long, term string, tf long")
+    near = {k for k in docs if k != 200}
+    rows = SR.similarity_join(tf, 0.8).collect()
+    assert len(rows) == len(near) * (len(near) - 1) // 2 and {x for r in rows for x in (r.id_a, r.id_b)} == near
+    assert all(r.id_a < r.id_b for r in rows)
+    links = SR.similarity_links(tf, 0.8)
+    assert links.count() == len(near) - 1
+    assert {r.id: r.component for r in SR.connected_components(links).collect()} == {k: 0 for k in near}
+
+
 @pytest.mark.parametrize("d", [0, 1, 3, 5, 8])
 def test_simhash_near_pairs_equals_brute_force(spark, odd_tf, d):
     tf, _ = odd_tf

@@ -142,3 +142,9 @@ def test_line_numbers_do_not_depend_on_splits(spark, scratch):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert got == {(name, i + 1): line for name, lines in files.items() for i, line in enumerate(lines)}
+
+
+def test_numeric_file_names_stay_as_written(spark, scratch):
+    rows = [("001", "a"), ("1", "b"), ("2.50", "c")]
+    spark.createDataFrame(rows, "file_name string, value string").write.partitionBy("file_name").text(f"{scratch}/numbers")
+    assert sorted((r.file_name, r.value) for r in numbered_lines(spark, f"{scratch}/numbers").collect()) == rows
