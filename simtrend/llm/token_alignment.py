@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import json
 import os
 import re
@@ -71,13 +72,13 @@ class Aligner:
     No token of either side goes on from other text into a space, so texts are cut
     there into chunks, and each different chunk is aligned once. ``number`` gives a
     chunk its row in the arrays ``counts`` (tokens of a, of b, and groups), ``known``
-    (whether both sides keep its bytes) and ``groups``; its links are the entries
+    (whether both sides keep its bytes) and, if asked for, ``groups``; its links are the entries
     ``first[row]`` to ``first[row + 1]`` of ``pairs``.
     """
 
     CUT = re.compile(r"(?<=\S) (?!\Z)")
 
-    def __init__(self, vocabulary: str, model: str):
+    def __init__(self, vocabulary: str, model: str, with_groups: bool = True):
         with open(vocabulary, encoding="utf-8") as file:
             content = json.load(file)
         special = {x["content"] for x in content["added_tokens"]}
@@ -90,6 +91,9 @@ class Aligner:
             i: bytes([int(x[3:5], 16)]) if self.tokens_b.is_byte(i) else x.replace("▁", " ").encode()
             for i, x in enumerate(map(self.tokens_b.id_to_piece, range(self.tokens_b.get_piece_size())))
         }
+        # Every id with what may follow it: its own side of a group, the other one, a new group or the next chunk.
+        self.written = [f"{i}{x}" for i in range(len(self.bytes_a)) for x in ",|"] if with_groups else []
+        self.written += [f"{i}{x}" for i in range(len(self.bytes_b)) for x in ",;\n"] if with_groups else []
         self.forget()
 
     def forget(self) -> None:
@@ -104,8 +108,9 @@ class Aligner:
     def cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The rows of all chunks of ``texts``, and the text each belongs to; texts without tokens are left out."""
         chunks = [self.CUT.split(x) if x else [] for x in texts.to_pylist()]
-        self._learn(list({x: None for own in chunks for x in own if x not in self.number}))
-        rows = np.fromiter((self.number[x] for own in chunks for x in own), np.int64)
+        every = list(itertools.chain.from_iterable(chunks))
+        self._learn([x for x in dict.fromkeys(every) if x not in self.number])
+        rows = np.fromiter(map(self.number.__getitem__, every), np.int64, len(every))
         text = np.repeat(np.arange(len(chunks)), [len(x) for x in chunks])
         changed = np.zeros(len(chunks), bool)
         changed[text[~self.known[rows]]] = True
@@ -146,15 +151,17 @@ class Aligner:
         pairs = a[np.searchsorted(ends_a, at)] << ID_BITS | b[np.searchsorted(ends_b, at)]
         both = np.intersect1d(ends_a, ends_b, assume_unique=True)
         counts = [np.diff(np.searchsorted(x, last, side="right"), prepend=0) for x in (ends_a, ends_b, both, at)]
-        # Every id with what follows it: its own side of a group, the other one, a new group or the next chunk.
+        groups = self._written(a, b, ends_a, ends_b, both, last) if self.written else []
+        self._add(chunks, np.stack(counts[:3], axis=1), True, pairs, counts[3], groups)
+
+    def _written(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, both: np.ndarray, last: np.ndarray) -> list[str]:
+        """The groups of each chunk as text: groups end at ``both``, chunks at ``last``."""
         group_a, group_b = np.searchsorted(both, ends_a), np.searchsorted(both, ends_b)
         closes_a = np.append(group_a[1:] != group_a[:-1], True)
-        closes_b = np.isin(ends_b, both, assume_unique=True) + np.isin(ends_b, last, assume_unique=True).astype(int)
-        written = [*map(str.__add__, map(str, a.tolist()), map(",|".__getitem__, closes_a.tolist()))]
-        written += map(str.__add__, map(str, b.tolist()), map(",;\n".__getitem__, closes_b.tolist()))
+        closes_b = (both[group_b] == ends_b) + (last[np.searchsorted(last, ends_b)] == ends_b).astype(int)
+        code = np.concatenate([a * 2 + closes_a, b * 3 + closes_b + 2 * len(self.bytes_a)])
         order = np.argsort(np.concatenate([group_a * 2, group_b * 2 + 1]), kind="stable")
-        groups = "".join(map(written.__getitem__, order.tolist())).split("\n")[:-1]
-        self._add(chunks, np.stack(counts[:3], axis=1), True, pairs, counts[3], groups)
+        return "".join(map(self.written.__getitem__, code[order].tolist())).split("\n")[:-1]
 
     def _add(self, chunks: list[str], counts: np.ndarray, known: bool, pairs: np.ndarray, links: np.ndarray, groups: list[str]) -> None:
         self.number.update(zip(chunks, range(len(self.number), len(self.number) + len(chunks))))
@@ -169,9 +176,9 @@ class Aligner:
 
 
 @functools.cache
-def _aligner(vocabulary: str, model: str) -> Aligner:
-    """The aligner of this process, which keeps its chunks from task to task."""
-    return Aligner(vocabulary, model)
+def _aligner(vocabulary: str, model: str, with_groups: bool) -> Aligner:
+    """An aligner of this process, which keeps its chunks from task to task."""
+    return Aligner(vocabulary, model, with_groups)
 
 
 def linked_pairs(documents: DataFrame, vocabulary: str, model: str) -> DataFrame:
@@ -182,7 +189,7 @@ def linked_pairs(documents: DataFrame, vocabulary: str, model: str) -> DataFrame
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(vocabulary, model)
+        aligner = _aligner(vocabulary, model, False)
         part = TaskContext.get().partitionId() << 32
         held, uses = NO_COUNTS, np.zeros(0, np.int64)
         for batch in batches:
@@ -296,7 +303,7 @@ def align_documents(documents: DataFrame, vocabulary: str, model: str, table_pai
     highest = spark.sparkContext.broadcast(best.toArrow().to_pandas())
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(vocabulary, model)
+        aligner = _aligner(vocabulary, model, True)
         measures = LinkMeasures(aligner, table.value, highest.value)
         for batch in batches:
             for part in slices(batch):
