@@ -57,9 +57,9 @@ def run_available(df: DataFrame, batch_fn: Callable[[DataFrame, int], None], che
         raise query.exception()
 
 
-def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
+def write_epoch(df: DataFrame, path: str, epoch_id: int, *partition_by: str) -> None:
     """Write one micro-batch's rows to ``<path>/epoch=<id>``, replacing a replayed batch."""
-    df.write.mode("overwrite").parquet(f"{path}/{EPOCH}={epoch_id}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/{EPOCH}={epoch_id}")
 
 
 SNAPSHOTS = "_snapshots"
@@ -75,7 +75,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
-def read_epochs(spark: SparkSession, path: str, schema: StructType, after: int | None = None) -> DataFrame:
+def read_epochs(spark: SparkSession, path: str, schema: StructType | str, after: int | None = None) -> DataFrame:
     """Committed epoch folders of a store (``epoch`` column added); empty when none yet.
 
     With ``after``, only epochs later than it are read (partition pruning).

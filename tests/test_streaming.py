@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import compare
-from simtrend.operators import hourly as H
 from simtrend.plans import hourly_sql
 from simtrend.sources.tables import read_table
 from simtrend.streaming import daily_means, hourly_feed, pair_scores, station_months, term_count_upsert
@@ -68,27 +67,38 @@ def test_replayed_epoch_replaces_its_output(spark, scratch):
     assert read_epochs(spark, f"{scratch}/t", df.schema).count() == 1
 
 
-def test_streaming_daily_means_resume_and_match_batch(spark, odd, scratch):
-    # Files arrive in order of receipt, as a live feed does.
-    paths = _split(os.path.join(odd, "hourly_obs.parquet"), f"{scratch}/all", "hourly_obs", 4,
-                   ["received_at", "obs_id"])
-    live, days, ckpt = f"{scratch}/live", f"{scratch}/days", f"{scratch}/ckpt"
-    for upto in (1, 3, 4):
+@pytest.mark.parametrize("sort_by", [["received_at", "obs_id"], ["quality", "temp_c"]])
+def test_streaming_daily_means_resume_in_any_order(spark, odd, scratch, sort_by):
+    paths = _split(os.path.join(odd, "hourly_obs.parquet"), f"{scratch}/all", "hourly_obs", 4, sort_by)
+    live, store, ckpt = f"{scratch}/live", f"{scratch}/store", f"{scratch}/ckpt"
+    for upto in (1, 3, 4, 4):
         _stage(paths, live, upto)
-        daily_means.run_daily_means(spark, stream_source(spark, live, "hourly_obs-*.parquet", 1), days, ckpt)
-    written = read_epochs(spark, days, daily_means.OUTPUT_SCHEMA).drop("epoch")
-    # The stream itself closes most days, and each day is written at most once.
+        daily_means.run_daily_means(spark, stream_source(spark, live, "hourly_obs-*.parquet", 1), store, ckpt)
+    written, still_open = daily_means.written_days(spark, store), daily_means.open_days(spark, store)
     assert written.count() > 0
-    assert written.count() == written.select("station", "obs_day").distinct().count()
-    messages = spark.read.parquet(f"{scratch}/all")
-    final = written.unionByName(daily_means.open_days(written, messages))
-    problems = compare(final, odd, hourly_sql.STREAMING_DAILY_MEANS)
+    problems = compare(written.unionByName(still_open), odd, hourly_sql.STREAMING_DAILY_MEANS)
     assert not problems, problems
-    # Days already written agree with the batch rule.
-    batch = H.daily_means(H.distinct_messages(messages))
-    joined = written.join(batch.withColumnRenamed("n", "bn").withColumnRenamed("mean", "bm"), ["station", "obs_day"])
-    assert joined.count() == written.count()
-    assert joined.where("n <> bn OR abs(mean - bm) > 1e-9").count() == 0
+
+
+def test_counted_messages_correct_written_days(spark, scratch):
+    # Made-up messages: (obs_id, station, day of the observation, day of arrival, temperature, quality).
+    batches = [
+        [(1, "a", 1, 1, 10.0, "0"), (2, "b", 1, 1, 5.0, "0"), (3, "a", 9, 9, 1.0, "0")],
+        # In time but read late: one more reading, a revision that removes the only one, and one too late to count.
+        [(4, "a", 1, 3, 20.0, "0"), (5, "b", 1, 2, None, "9"), (6, "a", 1, 5, 99.0, "0")],
+    ]
+    schema = "obs_id long, station string, obs_time timestamp, received_at timestamp, temp_c double, quality string"
+    for i, batch in enumerate(batches):
+        rows = [
+            (n, s, dt.datetime(2020, 1, seen, 6 * (n == 4), tzinfo=dt.UTC), dt.datetime(2020, 1, got, 12, tzinfo=dt.UTC), t, q)
+            for n, s, seen, got, t, q in batch
+        ]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/live")
+        source = stream_source(spark, f"{scratch}/live", "*.parquet", 1)
+        daily_means.run_daily_means(spark, source, f"{scratch}/store", f"{scratch}/ckpt")
+        got = {(r.station, r.obs_day.day): (r.n, r.mean) for r in daily_means.written_days(spark, f"{scratch}/store").collect()}
+        assert got == ({("a", 1): (1, 10.0), ("b", 1): (1, 5.0)}, {("a", 1): (2, 15.0)})[i]
+    assert [(r.station, r.n) for r in daily_means.open_days(spark, f"{scratch}/store").collect()] == [("a", 1)]
 
 
 def test_station_month_means_resume(spark, odd, scratch):
