@@ -85,9 +85,14 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, percent: int = CONT
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that contain no benchmark item, all columns kept."""
-    found = materialize(contaminated(documents, benchmark).select("doc_id").distinct(), "contaminated")
-    return documents.join(broadcast_if_small(found), "doc_id", "left_anti").select(*documents.columns)
+    """The rows of ``documents`` that contain no benchmark item, all columns kept.
+
+    Rows without a doc_id are told apart by their texts.
+    """
+    key = F.coalesce(documents["doc_id"].cast("string"), F.concat(F.lit("text "), F.sha2(documents["text"], 256)))
+    pairs = contaminated(documents.select(key.alias("doc_id"), "text"), benchmark)
+    found = materialize(pairs.select(F.col("doc_id").alias("found_key")).distinct(), "contaminated")
+    return documents.join(broadcast_if_small(found), key == found["found_key"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

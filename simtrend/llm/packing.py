@@ -31,8 +31,8 @@ END_TOKEN = 0
 GROUP_DOCUMENTS = 20_000
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
-PIECES = "row_id long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-PACKED = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECES = "row_id long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
+PACKED = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 
 
 def pack_documents(
@@ -48,7 +48,8 @@ def pack_documents(
     Rows with a null or repeated doc_id are packed each on their own. Returns one
     row per piece: doc_id, start (the document's tokens before it), length,
     ids_crc32 (of its ids as little-endian unsigned 32-bit numbers), doc_tokens,
-    sequence_id and offset (its place there, without gaps from 0).
+    sequence_id, offset (its place there, without gaps from 0) and ids. The ids of a
+    sequence are those of its pieces in the order of offset.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,12 +63,14 @@ def pack_documents(
     groups = -(-pieces.filter("start + length = doc_tokens").count() // group_documents)
     group = F.pmod(F.xxhash64("row_id"), F.lit(max(groups, 1)))
 
-    def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "row_id", "start"], ascending=[False, True, True], ignore_index=True)
-        sequence, offset = first_fit_decreasing(group.length.to_numpy(), tokens)
-        return group.assign(sequence_id=(int(key[0]) << 32) + sequence, offset=offset).drop(columns=["row_id"])
+    def pack(key: tuple, group: pa.Table) -> pa.Table:
+        group = group.sort_by([("length", "descending"), ("row_id", "ascending"), ("start", "ascending")])
+        sequence, offset = first_fit_decreasing(group["length"].to_numpy(), tokens)
+        group = group.append_column("sequence_id", pa.array((key[0].as_py() << 32) + sequence))
+        group = group.append_column("offset", pa.array(offset))
+        return group.select(["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
 
-    return pieces.groupBy(group.alias("pack_group")).applyInPandas(pack, PACKED)
+    return pieces.groupBy(group.alias("pack_group")).applyInArrow(pack, PACKED)
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -193,18 +196,17 @@ def _pieces(part: pa.RecordBatch, encoder: ChunkEncoder, tokens: int) -> pa.Reco
     row = np.repeat(np.arange(len(counts)), cuts)
     start = (np.arange(len(row)) - np.repeat(np.cumsum(cuts) - cuts, cuts)) * tokens
     length = np.minimum(tokens, counts[row] - start)
-    sums = []
-    for at, size, last in zip((first[row] + start).tolist(), length.tolist(), (start + length == counts[row]).tolist()):
-        piece = np.full(size, END_TOKEN, "<u4")
-        piece[: size - last] = ids[at : at + size - last]
-        sums.append(zlib.crc32(piece))
+    ids = np.insert(ids.astype("<i4"), first[1:], END_TOKEN)
+    ends = np.concatenate([[0], np.cumsum(length)])  # the pieces follow each other in ``ids``
+    sums = [zlib.crc32(ids[a:b]) for a, b in itertools.pairwise(ends.tolist())]
     return pa.RecordBatch.from_arrays(
         [
             part.column("row_id").take(pa.array(row)),
             part.column("doc_id").take(pa.array(row)),
             *(pa.array(x, pa.int64()) for x in (start, length, sums, counts[row])),
+            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
         ],
-        ["row_id", "doc_id", "start", "length", "ids_crc32", "doc_tokens"],
+        ["row_id", "doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"],
     )
 
 

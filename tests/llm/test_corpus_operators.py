@@ -207,6 +207,7 @@ def test_packing_round_trip(documents, texts):
         for piece in sorted(by_document[i], key=lambda x: x["start"]):
             own = ids[at : at + piece["length"]]
             assert piece["start"] == at and piece["doc_tokens"] == len(ids)
+            assert piece["ids"] == own
             assert piece["ids_crc32"] == zlib.crc32(b"".join(x.to_bytes(4, "little") for x in own))
             at += piece["length"]
         assert at == len(ids)
@@ -245,6 +246,15 @@ def test_decontamination_matches_all_pairs(spark, documents, texts):
     assert decontamination.drop_contaminated(documents, benchmark).count() == len(texts) - len({i for i, _ in expected})
 
 
+def test_contaminated_rows_without_an_id_are_dropped(spark):
+    item = "one two three four five six seven eight"
+    rows = [(None, f"so {item} then"), (None, "quite another text that is clean"), (None, None), (1, f"{item} nine"), (2, "clean")]
+    left = decontamination.drop_contaminated(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string")
+    )
+    assert sorted(left.collect(), key=str) == sorted([(2, "clean"), (None, rows[1][1]), (None, None)], key=str)
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Invented insults; the labels follow them.
     rng = random.Random(4)
