@@ -7,6 +7,8 @@ import random
 import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -275,9 +277,26 @@ def test_language_model_prefers_the_given_order(spark):
     grammar = [f"the {rng.choice(['cat', 'dog'])} sees a {rng.choice(['red', 'big'])} house ." for _ in range(2000)]
     rows = [(i, " ".join(grammar[10 * i : 10 * i + 10])) for i in range(200)]
     mixed = [(1000 + i, " ".join(rng.sample(text.split(), len(text.split())))) for i, text in rows[:10]]
-    scores = {r.doc_id: r for r in language_model.score_documents(spark.createDataFrame([*rows, *mixed, (-1, None)], "doc_id long, text string")).collect()}
+    frame = spark.createDataFrame([*rows, *mixed, (-1, None), (-2, "")], "doc_id long, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)
+    scores = {r.doc_id: r for r in language_model.score_documents(frame, path).collect()}
+    assert len(scores) == 212
     assert all(scores[i].score > scores[1000 + i].score + 0.5 for i in range(10))
-    assert scores[-1].score is None and scores[-1].log_likelihood == 0
+    assert all(scores[i].score is None and scores[i].log_likelihood == 0 for i in (-1, -2))
+
+
+def test_language_model_probabilities_add_up():
+    network = language_model.Network(np.array([5, 0, 9, 1, 1, 7, 2, 3, 0, 4]))
+    texts = [[2, 5, 0], [], [7], [2, 2, 9, 5]]
+    training = language_model.Training(network)
+    for _ in range(20):
+        training.learn(network.sequence(pa.array(texts, pa.list_(pa.int32()))))
+    chances = []
+    for token in range(10):
+        sequence = network.sequence(pa.array([[2, token, 0]], pa.list_(pa.int32())))
+        chances.append(np.exp(network.log_probabilities(sequence)[1]))
+    assert abs(sum(chances) - 1) < 1e-3
+    assert int(np.argmax(chances)) == 5
 
 
 def test_url_rules_and_model(spark):
@@ -327,7 +346,7 @@ def test_empty_tables(spark, nothing):
         packing.pack_documents(nothing, path),
         decontamination.drop_contaminated(nothing, spark.createDataFrame([], "item_id long, text string")),
         toxicity.drop_toxic(nothing, model),
-        language_model.score_documents(nothing),
+        language_model.score_documents(nothing, path),
         url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")),
         chat_format.format_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string")),
     ]
