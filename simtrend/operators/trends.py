@@ -193,7 +193,7 @@ def missing_months(records: DataFrame, measure: str = "tmax") -> DataFrame:
 
 
 def group_readings(records: DataFrame, measure: str = "tmin") -> DataFrame:
-    """All valid readings of each station month as a sorted list (bounded by days in a month)."""
+    """All valid readings of each station month as a sorted list; a day recorded more than once adds one reading each time."""
     v = F.col(measure)
     return (
         records.where(v.isNotNull())
