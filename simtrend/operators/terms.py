@@ -16,9 +16,24 @@ from simtrend.runtime import broadcast_if_small, materialize
 from simtrend.sources.tables import distinct_rows
 
 
+# Successive lines of a text that are dealt to one task together.
+LINES_TOGETHER = 4096
+
+
+def _distinct_in_stretches(lines: DataFrame, id_col: str) -> DataFrame:
+    """Distinct ``(id, line_no, value)`` rows, with each stretch of a text in one task.
+
+    Most repeats of a word are near each other, so a count of words that follows adds
+    them up before its shuffle. A very long text still spreads over many tasks.
+    """
+    stretch = F.floor(F.col("line_no") / LINES_TOGETHER).alias("stretch")
+    dealt = lines.select(id_col, stretch, "line_no", "value").repartition(id_col, "stretch")
+    return distinct_rows(dealt, id_col, "stretch", "line_no", "value").drop("stretch")
+
+
 def distinct_lines(book_lines: DataFrame) -> DataFrame:
     """Distinct ``(file_name, line_no, value)`` rows; reloaded copies collapse."""
-    return distinct_rows(book_lines, "file_name", "line_no", "value")
+    return _distinct_in_stretches(book_lines, "file_name")
 
 
 def catalog_lines(books: DataFrame, book_lines: DataFrame) -> DataFrame:
@@ -31,7 +46,7 @@ def catalog_lines(books: DataFrame, book_lines: DataFrame) -> DataFrame:
     only when its size is checked to be small; otherwise the join shuffles
     and AQE splits the hot file's partition.
     """
-    return distinct_rows(stored_lines(books, book_lines), "book_id", "line_no", "value")
+    return _distinct_in_stretches(stored_lines(books, book_lines), "book_id")
 
 
 def stored_lines(books: DataFrame, book_lines: DataFrame) -> DataFrame:
@@ -60,17 +75,11 @@ def term_frequency(docs: DataFrame, id_col: str = "book_id", text_col: str = "va
     )
 
 
-def _tagged(name: str):
-    return lambda t: F.struct(F.lit(name).alias("tokenizer"), t.alias("term"))
-
-
 def term_frequencies(docs: DataFrame, tokenizers: list[str], id_col: str = "book_id",
                      text_col: str = "value") -> DataFrame:
     """Term counts for several tokenizers from one pass: ``(tokenizer, id, term, tf)``."""
-    tagged = [F.transform(TOKENIZERS[n](F.col(text_col)), _tagged(n)) for n in tokenizers]
-    tokens = docs.select(F.col(id_col), F.explode(F.concat(*tagged)).alias("x")).select(
-        "x.tokenizer", id_col, "x.term"
-    )
+    texts = [F.struct(F.lit(n).alias("tokenizer"), TOKENIZERS[n](F.col(text_col)).alias("terms")) for n in tokenizers]
+    tokens = docs.select(id_col, F.inline(F.array(*texts))).select("tokenizer", id_col, F.explode("terms").alias("term"))
     return tokens.groupBy("tokenizer", id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
