@@ -4,6 +4,9 @@ Requests name ``(book_a, book_b)``. The work is done once per distinct
 unordered pair ``(lo, hi)`` and joined back to the requests, so repeated and
 reversed requests cost nothing extra. Shared terms come from an equi-join on
 ``(book, term)``; there is no nested loop and nothing is collected.
+
+The terms of all pairs are many times the term counts themselves, so they are not
+shuffled: counts are dealt by term and matched there for every pair (``matching``).
 """
 
 from __future__ import annotations
@@ -11,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from simtrend import runtime
+from simtrend.operators.matching import pair_terms
 from simtrend.operators.terms import STAT_DEFAULTS, vocabulary_stats
+from simtrend.runtime import broadcast_if_small, materialize
 
 SHARED_DEFAULTS = {"c": 0, "e": 0, "dot": 0, "hab": 0, "p": 0, "rdot": 0.0, "rp": 0.0}
 
@@ -21,6 +27,11 @@ def unordered_pairs(requests: DataFrame, a: str = "book_a", b: str = "book_b") -
     return requests.select(F.least(a, b).alias("lo"), F.greatest(a, b).alias("hi")).distinct()
 
 
+def _listed(pairs: DataFrame) -> DataFrame:
+    """``pairs``, broadcast unless there are very many; a row is a few numbers."""
+    return broadcast_if_small(pairs, 5 * runtime.DEFAULT_BROADCAST_ROWS)
+
+
 def _side(tf: DataFrame, id_name: str, tf_name: str, id_col: str = "book_id") -> DataFrame:
     return tf.select(F.col(id_col).alias(id_name), "term", F.col("tf").alias(tf_name))
 
@@ -40,30 +51,17 @@ def smaller_side_terms(pairs: DataFrame, tf: DataFrame, sizes: DataFrame | None
         "lo", "hi", F.when(swap, F.col("hi")).otherwise(F.col("lo")).alias("small"),
         F.when(swap, F.col("lo")).otherwise(F.col("hi")).alias("large"),
     )
-    return ends.join(_side(tf, "small", "tf_small"), "small")
+    return _side(tf, "small", "tf_small").join(_listed(ends), "small")
 
 
-def pair_shared_terms(pairs: DataFrame, tf: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+def pair_shared_terms(pairs: DataFrame, tf: DataFrame) -> DataFrame:
     """Terms both books of each ``(lo, hi)`` pair use: ``(lo, hi, term, tf_lo, tf_hi)``."""
-    both = smaller_side_terms(pairs, tf, sizes).join(_side(tf, "large", "tf_large"), ["large", "term"])
-    lo_is_small = F.col("small") == F.col("lo")
-    return both.select(
-        "lo", "hi", "term",
-        F.when(lo_is_small, F.col("tf_small")).otherwise(F.col("tf_large")).alias("tf_lo"),
-        F.when(lo_is_small, F.col("tf_large")).otherwise(F.col("tf_small")).alias("tf_hi"),
-    )
+    return pair_terms(pairs, tf)
 
 
 def pair_joint_terms(pairs: DataFrame, tf: DataFrame) -> DataFrame:
     """Terms either book of each pair uses, counts zero-filled: ``(lo, hi, term, tf_lo, tf_hi)``."""
-    lo_side = pairs.join(_side(tf, "lo", "tf_lo"), "lo")
-    hi_side = pairs.join(_side(tf, "hi", "tf_hi"), "hi")
-    joint = lo_side.join(hi_side, ["lo", "hi", "term"], "full")
-    return joint.select(
-        "lo", "hi", "term",
-        F.coalesce("tf_lo", F.lit(0)).alias("tf_lo"),
-        F.coalesce("tf_hi", F.lit(0)).alias("tf_hi"),
-    )
+    return pair_terms(pairs, tf, joint=True)
 
 
 def shared_sums(shared: DataFrame) -> DataFrame:
@@ -102,9 +100,9 @@ def pair_statistics(requests: DataFrame, tf: DataFrame, stats: DataFrame | None
     Disjoint pairs and unknown or empty books are kept with zero sums.
     """
     if stats is None:
-        stats = vocabulary_stats(tf)
+        stats = materialize(vocabulary_stats(tf), "vocabulary-stats")
     pairs = unordered_pairs(requests)
-    sums = shared_sums(pair_shared_terms(pairs, tf, stats.select("book_id", "v")))
+    sums = shared_sums(pair_shared_terms(pairs, tf))
     out = _with_pair_key(requests).join(sums, ["lo", "hi"], "left").fillna(SHARED_DEFAULTS)
     for suffix, key in (("a", "book_a"), ("b", "book_b")):
         side = stats.select(
@@ -118,7 +116,7 @@ def pair_statistics(requests: DataFrame, tf: DataFrame, stats: DataFrame | None
 def shared_terms(requests: DataFrame, tf: DataFrame) -> DataFrame:
     """Per request, terms both books use with both counts."""
     shared = pair_shared_terms(unordered_pairs(requests), tf)
-    return _with_pair_key(requests).join(shared, ["lo", "hi"]).select(
+    return shared.join(_listed(_with_pair_key(requests)), ["lo", "hi"]).select(
         "request_id", "book_a", "book_b", "term", *_oriented("tf_lo", "tf_hi", "tf_a", "tf_b")
     )
 
@@ -126,7 +124,7 @@ def shared_terms(requests: DataFrame, tf: DataFrame) -> DataFrame:
 def aligned_vectors(requests: DataFrame, tf: DataFrame) -> DataFrame:
     """Per request, both count vectors over the joint vocabulary, zero where absent."""
     joint = pair_joint_terms(unordered_pairs(requests), tf)
-    return _with_pair_key(requests).join(joint, ["lo", "hi"]).select(
+    return joint.join(_listed(_with_pair_key(requests)), ["lo", "hi"]).select(
         "request_id", "book_a", "book_b", "term", *_oriented("tf_lo", "tf_hi", "tf_a", "tf_b")
     )
 
@@ -134,18 +132,19 @@ def aligned_vectors(requests: DataFrame, tf: DataFrame) -> DataFrame:
 def tuple_intersection(requests: DataFrame, tf: DataFrame) -> DataFrame:
     """Per request, the (term, count) tuples found identically in both books."""
     shared = pair_shared_terms(unordered_pairs(requests), tf).where(F.col("tf_lo") == F.col("tf_hi"))
-    return _with_pair_key(requests).join(shared, ["lo", "hi"]).select(
+    return shared.join(_listed(_with_pair_key(requests)), ["lo", "hi"]).select(
         "request_id", "term", F.col("tf_lo").alias("tf")
     )
 
 
 def tf_union_all(requests: DataFrame, tf: DataFrame) -> DataFrame:
     """Per request, both books' (term, count) tuples with duplicates kept, tagged by side."""
+    # Stored counts of a small corpus may lie in one file; dealt anew, they keep every core busy.
+    tf = tf.select("book_id", "term", "tf").repartition("term")
     sides = []
     for side, key in (("a", "book_a"), ("b", "book_b")):
         sides.append(
-            requests.select("request_id", F.col(key).alias("book_id"))
-            .join(tf, "book_id")
+            tf.join(_listed(requests.select("request_id", F.col(key).alias("book_id"))), "book_id")
             .select("request_id", F.lit(side).alias("side"), "term", "tf")
         )
     return sides[0].unionByName(sides[1])

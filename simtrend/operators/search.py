@@ -1,8 +1,7 @@
 """Catalog-wide similarity search over term counts ``(id, term, tf)``.
 
-* ``sparse_similarity``: every pair of documents sharing a term, via an
-  equi-join on ``term``; partial sums per pair happen before the shuffle, and
-  the documents of a very frequent term meet block by block.
+* ``sparse_similarity``: every pair of documents sharing a term, as a product of
+  the table of counts with itself, block by block.
 * ``similarity_join``: exact Jaccard threshold join with prefix filtering
   (Bayardo, Ma and Srikant, WWW 2007), so frequent terms never pair up.
 * SimHash signatures and a band join for near signatures (Manku, Jain and
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from simtrend.functions import hashing as HSH
 from simtrend.operators.indexing import with_dense_index
+from simtrend.operators.matching import all_pair_products
 from simtrend.runtime import broadcast_if_small, materialize, reliable_checkpoint
 
 
@@ -27,10 +27,7 @@ BLOCK_MEMBERS = 2000
 
 def sparse_similarity(tf: DataFrame, id_col: str = "book_id") -> DataFrame:
     """``(id_a, id_b, c, dot)`` for every pair id_a < id_b sharing at least one term."""
-    pairs = blocked_pairs(tf.select(F.col(id_col).alias("id"), "term", "tf"), ["term"])
-    return pairs.groupBy(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).agg(
-        F.count(F.lit(1)).alias("c"), F.sum(F.col("a.tf") * F.col("b.tf")).alias("dot")
-    )
+    return all_pair_products(tf.select(F.col(id_col).alias("id"), "term", "tf"))
 
 
 def blocked_pairs(members: DataFrame, keys: list[str], block: int | None = None) -> DataFrame:
@@ -168,19 +165,16 @@ def class_pairs(tf: DataFrame, classes: DataFrame, threshold: float | str | Deci
         raise ValueError("threshold must be in (0, 1]")
     t_lit = F.lit(t)
     vocab = tf.select(F.col(id_col).alias("id"), "term").join(classes.where("id = first_id").select("id"), "id", "left_semi")
-    near = (F.col("b.v") >= F.col("a.v") * t_lit) & (F.col("a.v") >= F.col("b.v") * t_lit)
-    candidates = (
-        blocked_pairs(prefixes(vocab, t, buckets), ["term"])
-        .where(near)
-        .select(F.col("a.id").alias("first_a"), F.col("b.id").alias("first_b"), F.col("a.v").alias("v_a"), F.col("b.v").alias("v_b"))
-        .distinct()
-    )
-    shared = (
-        candidates.join(vocab.withColumnRenamed("id", "first_a"), "first_a")
-        .join(vocab.withColumnRenamed("id", "first_b"), ["first_b", "term"])
-        .groupBy("first_a", "first_b", "v_a", "v_b")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    near = (F.col("v_b") >= F.col("v_a") * t_lit) & (F.col("v_a") >= F.col("v_b") * t_lit)
+    sized = materialize(prefixes(vocab, t, buckets), "prefixes")
+    sizes = sized.select("id", "v").distinct()
+    candidates = all_pair_products(sized.select("id", "term", F.lit(1).alias("tf"))).select("id_a", "id_b")
+    for side in "ab":
+        candidates = candidates.join(sizes.select(F.col("id").alias(f"id_{side}"), F.col("v").alias(f"v_{side}")), f"id_{side}")
+    candidates = materialize(candidates.where(near), "candidates")
+    compared = candidates.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
+    products = all_pair_products(vocab.join(compared, "id", "left_semi").select("id", "term", F.lit(1).alias("tf")))
+    shared = products.join(candidates, ["id_a", "id_b"]).withColumnsRenamed({"id_a": "first_a", "id_b": "first_b"})
     union = F.col("v_a") + F.col("v_b") - F.col("c")
     return shared.where(F.col("c") >= union * t_lit).select(
         "first_a", "first_b", (F.col("c").cast("double") / union.cast("double")).alias("jaccard")

@@ -1,8 +1,72 @@
-"""Texts are dealt to tasks in stretches of lines."""
+"""Terms shared by many pairs of documents, matched by slices of the vocabulary."""
 
+import itertools
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
+from simtrend.operators import matching, search
 from simtrend.operators.terms import distinct_lines
+from simtrend.plans import books
+from simtrend.plans import search as search_plans
+
+PAIR_JOBS = [
+    "score_pairs",
+]
+MATRIX_JOBS = [
+    "book_similarity_matrix",
+]
+
+
+def joins_on_terms(df) -> list[str]:
+    plan = df._jdf.queryExecution().toString()
+    return [line for line in plan.splitlines() if "Join" in line and "term#" in line]
+
+
+@pytest.mark.parametrize("name", PAIR_JOBS)
+def test_terms_of_all_pairs_are_not_shuffled(spark, data_root, name):
+    assert not joins_on_terms(getattr(books, name)(spark, os.path.join(data_root, "odd")))
+
+
+@pytest.mark.parametrize("name", MATRIX_JOBS)
+def test_similarity_matrices_do_not_join_on_terms(spark, data_root, name):
+    assert not joins_on_terms(getattr(search_plans, name)(spark, os.path.join(data_root, "odd")))
+
+
+def made_up_counts(spark):
+    # Made-up counts: terms of all documents, of some and of one.
+    counts = {(d, f"w{t}"): 1 + (d * t) % 5 for d in range(30) for t in range(40) if d % (t + 1) == 0 or (d + t) % 7 == 0}
+    return counts, spark.createDataFrame([(d, t, n) for (d, t), n in counts.items()], "id long, term string, tf long")
+
+
+def test_products_over_blocks_and_slices_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(matching, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(matching, "COUNTS_PER_SLICE", 20)
+    counts, tf = made_up_counts(spark)
+    want = {}
+    for a, b in itertools.combinations(range(30), 2):
+        both = [counts[a, t] * counts[b, t] for x, t in counts if x == a and (b, t) in counts]
+        if both:
+            want[a, b] = len(both), sum(both)
+    products = matching.all_pair_products(tf)
+    assert {(r.id_a, r.id_b): (r.c, r.dot) for r in products.collect()} == want
+    assert not joins_on_terms(products)
+
+
+def test_pair_terms_equal_brute_force(spark):
+    counts, tf = made_up_counts(spark)
+    asked = [(0, 1), (3, 3), (2, 29), (5, 99), (98, 99)]
+    pairs = spark.createDataFrame(asked, "lo long, hi long")
+    for joint in (False, True):
+        got = [tuple(r) for r in matching.pair_terms(pairs, tf.withColumnRenamed("id", "book_id"), joint).collect()]
+        rows = [(a, b, t, counts.get((a, t), 0), counts.get((b, t), 0)) for a, b in asked for t in (f"w{i}" for i in range(40))]
+        assert sorted(got) == sorted(r for r in rows if (max if joint else min)(r[3:]) > 0)
+
+
+def test_similar_vocabularies_are_verified_without_joining_terms(spark):
+    _, tf = made_up_counts(spark)
+    assert not joins_on_terms(search.similarity_join(tf, 0.8, "id"))
 
 
 def test_a_stretch_of_lines_stays_in_one_task(spark):
