@@ -67,6 +67,7 @@ def test_pair_terms_equal_brute_force(spark):
 def test_similar_vocabularies_are_verified_without_joining_terms(spark):
     _, tf = made_up_counts(spark)
     assert not joins_on_terms(search.similarity_join(tf, 0.8, "id"))
+    assert not joins_on_terms(search.similarity_links(tf, 0.8, "id"))
 
 
 def test_a_stretch_of_lines_stays_in_one_task(spark):
