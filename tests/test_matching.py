@@ -16,6 +16,7 @@ PAIR_JOBS = [
 ]
 MATRIX_JOBS = [
     "book_similarity_matrix",
+    "most_similar_books",
 ]
 
 
