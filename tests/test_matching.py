@@ -17,6 +17,7 @@ PAIR_JOBS = [
 MATRIX_JOBS = [
     "book_similarity_matrix",
     "most_similar_books",
+    "author_similarity_matrix",
 ]
 
 
