@@ -13,6 +13,7 @@ from simtrend.plans import search as search_plans
 
 PAIR_JOBS = [
     "score_pairs",
+    "harmonic_factor",
 ]
 MATRIX_JOBS = [
     "book_similarity_matrix",
