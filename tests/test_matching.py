@@ -14,6 +14,7 @@ from simtrend.plans import search as search_plans
 PAIR_JOBS = [
     "score_pairs",
     "harmonic_factor",
+    "vocabulary_union",
 ]
 MATRIX_JOBS = [
     "book_similarity_matrix",
