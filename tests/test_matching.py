@@ -15,6 +15,7 @@ PAIR_JOBS = [
     "score_pairs",
     "harmonic_factor",
     "vocabulary_union",
+    "aligned_vectors",
 ]
 MATRIX_JOBS = [
     "book_similarity_matrix",
