@@ -16,6 +16,7 @@ PAIR_JOBS = [
     "harmonic_factor",
     "vocabulary_union",
     "aligned_vectors",
+    "vocabulary_intersection",
 ]
 MATRIX_JOBS = [
     "book_similarity_matrix",
