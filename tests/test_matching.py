@@ -17,6 +17,7 @@ PAIR_JOBS = [
     "vocabulary_union",
     "aligned_vectors",
     "vocabulary_intersection",
+    "tuple_intersection",
 ]
 MATRIX_JOBS = [
     "book_similarity_matrix",
