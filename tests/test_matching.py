@@ -18,6 +18,7 @@ PAIR_JOBS = [
     "aligned_vectors",
     "vocabulary_intersection",
     "tuple_intersection",
+    "pair_statistics",
 ]
 MATRIX_JOBS = [
     "book_similarity_matrix",
