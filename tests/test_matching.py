@@ -19,6 +19,7 @@ PAIR_JOBS = [
     "vocabulary_intersection",
     "tuple_intersection",
     "pair_statistics",
+    "shared_terms",
 ]
 MATRIX_JOBS = [
     "book_similarity_matrix",
