@@ -20,6 +20,7 @@ PAIR_JOBS = [
     "tuple_intersection",
     "pair_statistics",
     "shared_terms",
+    "book_similarity_report",
 ]
 MATRIX_JOBS = [
     "book_similarity_matrix",
