@@ -23,7 +23,7 @@ BLOCK_DOCUMENTS = 1024
 DENSE_TERMS = 512
 
 
-def _steps(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+def steps(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Slices of successive items whose ``sizes`` add up to about ``limit``."""
     step = (np.cumsum(sizes) - sizes) // limit
     bounds = [0, *(np.flatnonzero(np.diff(step)) + 1), len(sizes)]
@@ -57,7 +57,7 @@ def _match(batches: Iterator[pa.RecordBatch], joint: bool) -> Iterator[pa.Record
     passes = [(lo, hi, False, lo >= 0), (hi, lo, True, lo != hi)] if joint else [(lo, hi, False, ~swap), (hi, lo, True, swap)]
     for own, other, flipped, use in passes:
         chosen = np.flatnonzero(use & (sizes[own] > 0))
-        for step in _steps(sizes[own[chosen]], ROWS_AT_ONCE):
+        for step in steps(sizes[own[chosen]], ROWS_AT_ONCE):
             pair = chosen[step]
             n = sizes[own[pair]]
             at = _spread(starts[own[pair]], n)
@@ -127,7 +127,7 @@ def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared += (parts[0] > 0).astype(np.float32) @ (parts[1] > 0).astype(np.float32).T
     starts = np.cumsum(n_b) - n_b
     rare = np.flatnonzero(~dense[term_a] & (n_b[term_a] > 0))
-    for step in _steps(n_b[term_a[rare]], 8 * ROWS_AT_ONCE):
+    for step in steps(n_b[term_a[rare]], 8 * ROWS_AT_ONCE):
         a = rare[step]
         n = n_b[term_a[a]]
         b, a = _spread(starts[term_a[a]], n), np.repeat(a, n)

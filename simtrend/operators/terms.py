@@ -6,12 +6,14 @@ table ``(book_id, term, tf)`` so that no book's vocabulary has to fit in one row
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simtrend.functions.tokens import TOKENIZERS
+from simtrend.operators.counting import SEPARATORS, count_words
 from simtrend.runtime import broadcast_if_small, materialize
 from simtrend.sources.tables import distinct_rows
 
@@ -67,6 +69,8 @@ def term_frequency(docs: DataFrame, id_col: str = "book_id", text_col: str = "va
     The count is a partial aggregate on each task before the shuffle, so a huge
     document only ships its vocabulary, not its tokens.
     """
+    if tokenizer in SEPARATORS:
+        return term_frequencies(docs, [tokenizer], id_col, text_col).drop("tokenizer")
     fn = TOKENIZERS[tokenizer] if isinstance(tokenizer, str) else tokenizer
     return (
         tokenize(docs, id_col, text_col, fn)
@@ -77,10 +81,14 @@ def term_frequency(docs: DataFrame, id_col: str = "book_id", text_col: str = "va
 
 def term_frequencies(docs: DataFrame, tokenizers: list[str], id_col: str = "book_id",
                      text_col: str = "value") -> DataFrame:
-    """Term counts for several tokenizers from one pass: ``(tokenizer, id, term, tf)``."""
-    texts = [F.struct(F.lit(n).alias("tokenizer"), TOKENIZERS[n](F.col(text_col)).alias("terms")) for n in tokenizers]
-    tokens = docs.select(id_col, F.inline(F.array(*texts))).select("tokenizer", id_col, F.explode("terms").alias("term"))
-    return tokens.groupBy("tokenizer", id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
+    """Term counts for the standard or legacy tokenizer, or both, from one pass: ``(tokenizer, id, term, tf)``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count_words(batches, tokenizers)
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    parts = texts.mapInArrow(count, f"tokenizer string, id {dict(texts.dtypes)['id']}, term string, tf long")
+    return parts.groupBy("tokenizer", F.col("id").alias(id_col), "term").agg(F.sum("tf").alias("tf"))
 
 
 def stored_book_term_counts(books: DataFrame, book_lines: DataFrame,

@@ -1,9 +1,13 @@
 """Tokenizers against hand-worked lines, including separators, tabs and odd characters."""
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from simtrend.functions.tokens import legacy_tokens, regex_terms, standard_tokens
+from simtrend.functions.tokens import TOKENIZERS, legacy_tokens, regex_terms, standard_tokens
+from simtrend.operators.terms import term_frequency, tokenize
 
 # Made-up lines, each with its legacy tokens.
 LEGACY_CASES = [
@@ -62,3 +66,15 @@ def test_standard_tokens_never_empty_and_split_on_tabs(spark):
 )
 def test_regex_terms(spark, line, terms):
     assert _apply(spark, regex_terms, [line]) == [terms]
+
+
+@pytest.mark.parametrize("tokenizer", ["standard", "legacy"])
+def test_words_are_counted_before_they_become_rows(spark, tokenizer):
+    # Made-up lines of separators and letters.
+    pick = random.Random(5)
+    lines = [(pick.randrange(4) or None, "".join(pick.choices(" ,-ab\té“\n", k=pick.randrange(12)))) for _ in range(3000)]
+    docs = spark.createDataFrame([*lines, (1, None), (2, ""), (3, "  ")], "book_id long, value string")
+    counts = term_frequency(docs, "book_id", "value", tokenizer)
+    expected = tokenize(docs, "book_id", "value", TOKENIZERS[tokenizer]).groupBy("book_id", "term").count()
+    assert Counter(map(tuple, counts.collect())) == Counter(map(tuple, expected.collect()))
+    assert "Generate" not in counts._jdf.queryExecution().toString()  # no row for each token
