@@ -93,15 +93,31 @@ def pair_terms(pairs: DataFrame, tf: DataFrame, joint: bool = False) -> DataFram
     return rows.groupBy("slice").applyInArrow(match, "lo long, hi long, term string, tf_lo long, tf_hi long")
 
 
+def pack_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the terms of one part of the vocabulary, and put the part's counts in one row of lists for each block."""
+    rows = pa.Table.from_batches(batches).combine_chunks()
+    own, part = rows["own"].to_numpy(), rows["part"][0].as_py()
+    order = np.argsort(own, kind="stable")
+    first = np.flatnonzero(np.diff(own[order], prepend=-1))
+    ends = pa.array(np.append(first, len(order)), pa.int32())
+    term = rows["term"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64) + (part << 32)
+    counts = [rows["id"].combine_chunks().take(pa.array(order)), pa.array(term[order]), rows["tf"].combine_chunks().take(pa.array(order))]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(own[order[first]]), pa.repeat(pa.scalar(part, pa.int32()), len(first)), *(pa.ListArray.from_arrays(ends, c) for c in counts)],
+        ["own", "part", "id", "term", "tf"],
+    )
+
+
 def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = pa.Table.from_batches(batches)
+    packed = pa.Table.from_batches(batches)
+    rows = {c: pc.list_flatten(packed[c]) for c in ("id", "term", "tf")}
     ids = rows["id"].combine_chunks().unique()
     ids = ids.take(pc.sort_indices(ids))
     document = pc.index_in(rows["id"], ids).to_numpy()
     term = rows["term"].combine_chunks().dictionary_encode().indices.to_numpy()
-    tf, block = rows["tf"].to_numpy(), rows["own"].to_numpy()
-    one_block = rows["i"][0].as_py() == rows["j"][0].as_py()
-    first = np.ones(len(tf), bool) if one_block else block == rows["i"][0].as_py()
+    tf, block = rows["tf"].to_numpy(), np.repeat(packed["own"].to_numpy(), pc.list_value_length(packed["tf"]).to_numpy())
+    one_block = packed["i"][0].as_py() == packed["j"][0].as_py()
+    first = np.ones(len(tf), bool) if one_block else block == packed["i"][0].as_py()
     sides = []
     for side in (first, first if one_block else ~first):
         order = np.flatnonzero(side)[np.argsort(term[side], kind="stable")]
@@ -156,11 +172,15 @@ def all_pair_products(tf: DataFrame) -> DataFrame:
     blocks = max(1, -(-documents // BLOCK_DOCUMENTS))
     slices = max(1, -(-rows // (blocks * COUNTS_PER_SLICE)))
     own = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-    dealt = tf.select("id", "term", F.col("tf").cast("long"), own.alias("own"), F.pmod(F.xxhash64("term"), F.lit(slices)).cast("int").alias("slice"))
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
+    part = F.pmod(F.xxhash64("term"), F.lit(blocks * slices)).cast("int")
+    dealt = tf.select(own.alias("own"), part.alias("part"), "id", "term", F.col("tf").cast("long"))
+    kind = dict(tf.dtypes)["id"]
+    # Every count meets all blocks, so it travels as numbers, in one row with the others of its block.
+    packed = dealt.groupBy("part").applyInArrow(pack_counts, f"own int, part int, id array<{kind}>, term array<long>, tf array<long>")
+    packed = packed.withColumn("slice", F.col("part") % slices)
+    met = packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
         F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "slice", "own", "id", "term", "tf"
     )
-    kind = dict(tf.dtypes)["id"]
     parts = met.groupBy("i", "j", "slice").applyInArrow(multiply_blocks, f"id_a {kind}, id_b {kind}, c long, dot long")
     return parts.groupBy("id_a", "id_b").agg(F.sum("c").alias("c"), F.sum("dot").alias("dot"))
 

@@ -64,6 +64,14 @@ def test_products_over_blocks_and_slices_equal_brute_force(spark, monkeypatch):
     assert not joins_on_terms(products)
 
 
+def test_counts_of_a_block_travel_together(spark):
+    _, tf = made_up_counts(spark)
+    packed = tf.selectExpr("cast(id % 2 as int) own", "0 part", "id", "term", "tf").toArrow()
+    rows = next(matching.pack_counts(iter(packed.to_batches())))
+    assert rows["own"].to_pylist() == [0, 1]
+    assert sum(map(len, rows["tf"].to_pylist())) == tf.count()
+
+
 def test_pair_terms_equal_brute_force(spark):
     counts, tf = made_up_counts(spark)
     asked = [(0, 1), (3, 3), (2, 29), (5, 99), (98, 99)]
