@@ -195,6 +195,13 @@ def test_copies_of_a_text_do_not_hide_its_personal_terms(spark):
     assert all(("[term] calls [phone]" in clean[i]) == (i % 60 < 3) for i in clean)
 
 
+def test_token_ids_stay_out_of_the_packed_groups(documents):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)
+    plan = packing.pack_documents(documents, path)._jdf.queryExecution().analyzed().toString()
+    groups = [line for line in plan.splitlines() if "FlatMapGroupsInArrow" in line]
+    assert groups and not any("ids#" in line for line in groups)
+
+
 def test_packing_round_trip(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)
     tokenizer = Tokenizer.from_file(path)
