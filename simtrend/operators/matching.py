@@ -8,6 +8,7 @@ the counts themselves, never cross a shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from simtrend.operators.indexing import with_dense_index
+from simtrend.runtime import broadcast_if_small
+
 # Term counts that one task matches at a time, and rows that it makes at a time.
 COUNTS_PER_SLICE = 1_000_000
 ROWS_AT_ONCE = 500_000
-# Documents in a block of the all-pairs product, and terms in a dense part of it.
-BLOCK_DOCUMENTS = 1024
+# Most documents in a block of the all-pairs product, and terms in a dense part of it.
+BLOCK_DOCUMENTS = 2048
 DENSE_TERMS = 512
 
 
@@ -100,42 +104,32 @@ def pack_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     order = np.argsort(own, kind="stable")
     first = np.flatnonzero(np.diff(own[order], prepend=-1))
     ends = pa.array(np.append(first, len(order)), pa.int32())
-    term = rows["term"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64) + (part << 32)
-    counts = [rows["id"].combine_chunks().take(pa.array(order)), pa.array(term[order]), rows["tf"].combine_chunks().take(pa.array(order))]
+    term = rows["term"].combine_chunks().dictionary_encode().indices
+    counts = [x.take(pa.array(order)) for x in (rows["id"].combine_chunks(), term, rows["tf"].combine_chunks())]
     yield pa.RecordBatch.from_arrays(
         [pa.array(own[order[first]]), pa.repeat(pa.scalar(part, pa.int32()), len(first)), *(pa.ListArray.from_arrays(ends, c) for c in counts)],
         ["own", "part", "id", "term", "tf"],
     )
 
 
-def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    packed = pa.Table.from_batches(batches)
-    rows = {c: pc.list_flatten(packed[c]) for c in ("id", "term", "tf")}
-    ids = rows["id"].combine_chunks().unique()
-    ids = ids.take(pc.sort_indices(ids))
-    document = pc.index_in(rows["id"], ids).to_numpy()
-    term = rows["term"].combine_chunks().dictionary_encode().indices.to_numpy()
-    tf, block = rows["tf"].to_numpy(), np.repeat(packed["own"].to_numpy(), pc.list_value_length(packed["tf"]).to_numpy())
-    one_block = packed["i"][0].as_py() == packed["j"][0].as_py()
-    first = np.ones(len(tf), bool) if one_block else block == packed["i"][0].as_py()
+def _add_products(shared: np.ndarray, dot: np.ndarray, first: tuple, second: tuple) -> None:
+    """Add the shared terms and products of one part of the vocabulary, given as (document, term, tf) for both blocks."""
+    width = max(first[1].max(), second[1].max()) + 1
     sides = []
-    for side in (first, first if one_block else ~first):
-        order = np.flatnonzero(side)[np.argsort(term[side], kind="stable")]
-        own, slot = np.unique(document[order], return_inverse=True)
-        sides.append((own, slot, term[order], tf[order].astype(float), np.bincount(term[order], minlength=term.max() + 1)))
-    (own_a, slot_a, term_a, tf_a, n_a), (own_b, slot_b, term_b, tf_b, n_b) = sides
-    shape = len(own_a), len(own_b)
-    shared, dot = np.zeros(shape), np.zeros(shape)
+    for slot, term, tf in (first, second):
+        order = np.argsort(term, kind="stable")
+        sides.append((slot[order], term[order], tf[order].astype(float), np.bincount(term, minlength=width)))
+    (slot_a, term_a, tf_a, n_a), (slot_b, term_b, tf_b, n_b) = sides
     # Terms of many documents are multiplied as matrices, the pairs of all others are listed.
-    dense = n_a * n_b * 100 > len(own_a) * len(own_b)
+    dense = n_a * n_b * 100 > shared.size
     number = np.cumsum(dense) - 1
     for start in range(0, int(dense.sum()), DENSE_TERMS):
         # Counts are ordered by term, so this part's are next to each other.
         bounds = np.searchsorted(number, [start, start + DENSE_TERMS])
         parts = []
-        for slot, terms, values, size in ((slot_a, term_a, tf_a, shape[0]), (slot_b, term_b, tf_b, shape[1])):
-            here = slice(*np.searchsorted(terms, bounds))
-            here = np.arange(here.start, here.stop)[dense[terms[here]]]
+        for slot, terms, values, size in ((slot_a, term_a, tf_a, shared.shape[0]), (slot_b, term_b, tf_b, shared.shape[1])):
+            here = np.arange(*np.searchsorted(terms, bounds))
+            here = here[dense[terms[here]]]
             part = np.zeros((size, DENSE_TERMS))
             part[slot[here], number[terms[here]] - start] = values[here]
             parts.append(part)
@@ -147,44 +141,78 @@ def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a = rare[step]
         n = n_b[term_a[a]]
         b, a = _spread(starts[term_a[a]], n), np.repeat(a, n)
-        cell = slot_a[a] * shape[1] + slot_b[b]
-        shared += np.bincount(cell, minlength=shared.size).reshape(shape)
-        dot += np.bincount(cell, tf_a[a] * tf_b[b], minlength=dot.size).reshape(shape)
-    x, y = np.nonzero(shared)
-    if one_block:
-        x, y = x[x < y], y[x < y]
-    c, dots, x, y = shared[x, y], dot[x, y], own_a[x], own_b[y]
-    for at in range(0, len(x), ROWS_AT_ONCE):
-        s = slice(at, at + ROWS_AT_ONCE)
-        yield pa.RecordBatch.from_arrays(
-            [ids.take(pa.array(np.minimum(x[s], y[s]))), ids.take(pa.array(np.maximum(x[s], y[s]))),
-             pa.array(c[s].astype(np.int64)), pa.array(dots[s].astype(np.int64))], ["id_a", "id_b", "c", "dot"],
-        )
-
-
-def all_pair_products(tf: DataFrame) -> DataFrame:
+        cell = slot_a[a].astype(np.int64) * shared.shape[1] + slot_b[b]
+        shared += np.bincount(cell, minlength=shared.size).reshape(shared.shape)
+        dot += np.bincount(cell, tf_a[a] * tf_b[b], minlength=dot.size).reshape(shared.shape)
+
+
+def _best(scores: np.ndarray, best: int) -> np.ndarray:
+    """Marks the ``best`` highest scores of each row, the first of equal ones."""
+    marked = np.zeros(scores.shape, bool)
+    np.put_along_axis(marked, np.argsort(-scores, axis=1, kind="stable")[:, :best], True, axis=1)
+    return marked
+
+
+def multiply_blocks(batches: Iterator[pa.RecordBatch], blocks: int, size: int, best: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Products of every two documents of two blocks, whose packed counts arrive one part of the vocabulary after the other."""
+    rows = ({c: batch[c][at] for c in batch.schema.names} for batch in batches for at in range(len(batch)))
+    for (i, j), met in groupby(rows, key=lambda row: (row["i"].as_py(), row["j"].as_py())):
+        shared, dot, squares = np.zeros((size, size)), np.zeros((size, size)), {i: np.zeros(size), j: np.zeros(size)}
+        for _, part in groupby(met, key=lambda row: row["part"].as_py()):
+            counts = {row["own"].as_py(): tuple(row[c].values.to_numpy() for c in ("id", "term", "tf")) for row in part}
+            for own, (slot, _, tf) in counts.items():
+                squares[own] += np.bincount(slot, tf.astype(float) ** 2, minlength=size)
+            if i in counts and j in counts:
+                _add_products(shared, dot, counts[i], counts[j])
+        wanted = shared > 0
+        if i == j:
+            np.fill_diagonal(wanted, False)
+        if best:
+            norms = np.sqrt(np.maximum(squares[i][:, None] * squares[j], 1))
+            scores = np.where(wanted, np.round(dot / norms, 12), -1)
+            wanted &= _best(scores, best) | _best(scores.T, best).T
+        if i == j:
+            wanted = np.triu(wanted | wanted.T)
+        x, y = np.nonzero(wanted)
+        for at in range(0, len(x), ROWS_AT_ONCE):
+            a, b = x[at : at + ROWS_AT_ONCE], y[at : at + ROWS_AT_ONCE]
+            ends = a * blocks + i, b * blocks + j
+            values = np.minimum(*ends), np.maximum(*ends), shared[a, b], dot[a, b]
+            yield pa.RecordBatch.from_arrays([pa.array(v.astype(np.int64)) for v in values], ["a", "b", "c", "dot"])
+
+
+def all_pair_products(tf: DataFrame, best: int | None = None) -> DataFrame:
     """``(id_a, id_b, c, dot)`` for every two documents of ``tf`` (id, term, tf) that share a term, ``id_a < id_b``.
 
-    A product of the table of counts with itself. Documents are dealt into blocks and
-    terms into slices; each two blocks meet in one task for each slice.
+    A product of the table of counts with itself. Documents are dealt into blocks, and each
+    two blocks meet in one task, which reads their counts one part of the vocabulary after
+    the other. So each pair is summed up where it is made, and no partial sums are shuffled.
+
+    With ``best``, pairs are left out that are surely not among the ``best`` highest cosines
+    of either document.
     """
-    rows, documents = tf.agg(F.count(F.lit(1)), F.approx_count_distinct("id")).first()
-    blocks = max(1, -(-documents // BLOCK_DOCUMENTS))
-    slices = max(1, -(-rows // (blocks * COUNTS_PER_SLICE)))
-    own = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-    part = F.pmod(F.xxhash64("term"), F.lit(blocks * slices)).cast("int")
-    dealt = tf.select(own.alias("own"), part.alias("part"), "id", "term", F.col("tf").cast("long"))
-    kind = dict(tf.dtypes)["id"]
+    numbers = with_dense_index(tf.select("id").distinct(), "id", index_col="number")
+    rows, documents = tf.count(), numbers.count()
+    parts = max(1, -(-rows // COUNTS_PER_SLICE))
+    # Enough blocks for every core to have some pairs of them, where there is much to do.
+    busy = int((4 * tf.sparkSession.sparkContext.defaultParallelism) ** 0.5) + 1
+    blocks = max(1, -(-documents // BLOCK_DOCUMENTS), min(busy, parts))
+    size = -(-documents // blocks)
+    dealt = tf.join(broadcast_if_small(numbers), "id").select(
+        (F.col("number") % blocks).cast("int").alias("own"), F.pmod(F.xxhash64("term"), F.lit(parts)).cast("int").alias("part"),
+        F.floor(F.col("number") / blocks).cast("int").alias("id"), "term", F.col("tf").cast("long"),
+    )
     # Every count meets all blocks, so it travels as numbers, in one row with the others of its block.
-    packed = dealt.groupBy("part").applyInArrow(pack_counts, f"own int, part int, id array<{kind}>, term array<long>, tf array<long>")
-    packed = packed.withColumn("slice", F.col("part") % slices)
+    packed = dealt.groupBy("part").applyInArrow(pack_counts, "own int, part int, id array<int>, term array<int>, tf array<long>")
     met = packed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
-        F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "slice", "own", "id", "term", "tf"
+        F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "part", "own", "id", "term", "tf"
     )
-    parts = met.groupBy("i", "j", "slice").applyInArrow(multiply_blocks, f"id_a {kind}, id_b {kind}, c long, dot long")
-    return parts.groupBy("id_a", "id_b").agg(F.sum("c").alias("c"), F.sum("dot").alias("dot"))
 
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return multiply_blocks(batches, blocks, size, best)
 
-def multiply_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial products of two blocks of documents over one slice of terms."""
-    return _multiply(batches)
+    ordered = met.repartition(2 * blocks * (blocks + 1), "i", "j").sortWithinPartitions("i", "j", "part")
+    products = ordered.mapInArrow(multiply, "a long, b long, c long, dot long")
+    for side in "ab":
+        products = products.join(broadcast_if_small(numbers.select(F.col("number").alias(side), F.col("id").alias(f"id_{side}"))), side)
+    return products.select("id_a", "id_b", "c", "dot")

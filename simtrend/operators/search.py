@@ -25,9 +25,12 @@ from simtrend.runtime import broadcast_if_small, materialize, reliable_checkpoin
 BLOCK_MEMBERS = 2000
 
 
-def sparse_similarity(tf: DataFrame, id_col: str = "book_id") -> DataFrame:
-    """``(id_a, id_b, c, dot)`` for every pair id_a < id_b sharing at least one term."""
-    return all_pair_products(tf.select(F.col(id_col).alias("id"), "term", "tf"))
+def sparse_similarity(tf: DataFrame, id_col: str = "book_id", best: int | None = None) -> DataFrame:
+    """``(id_a, id_b, c, dot)`` for every pair id_a < id_b sharing at least one term.
+
+    With ``best``, only pairs that may be among the ``best`` highest cosines of either document.
+    """
+    return all_pair_products(tf.select(F.col(id_col).alias("id"), "term", "tf"), best)
 
 
 def blocked_pairs(members: DataFrame, keys: list[str], block: int | None = None) -> DataFrame:
@@ -61,8 +64,11 @@ def blocked_pairs(members: DataFrame, keys: list[str], block: int | None = None)
 
 
 def with_pair_norms(pairs: DataFrame, stats: DataFrame, id_col: str = "book_id") -> DataFrame:
-    """Attach ``v`` and ``q`` of both documents to ``(id_a, id_b, ...)`` rows."""
-    out = pairs
+    """Attach ``v`` and ``q`` of both documents to ``(id_a, id_b, ...)`` rows.
+
+    There are far more pairs than documents, so the pairs stay where they are if the documents are few enough.
+    """
+    out, stats = pairs, broadcast_if_small(materialize(stats.select(id_col, "v", "q"), "pair-norms"))
     for side in ("a", "b"):
         out = out.join(
             stats.select(F.col(id_col).alias(f"id_{side}"), F.col("v").alias(f"v_{side}"), F.col("q").alias(f"q_{side}")),
@@ -157,6 +163,8 @@ def class_pairs(tf: DataFrame, classes: DataFrame, threshold: float | str | Deci
     Prefix filtering: two documents can only reach the threshold if their
     prefixes (``prefixes``) share a term and their sizes are within a factor
     t; frequent terms sit at the end of the order and rarely enter a prefix.
+    All terms that two documents share are in both prefixes or in the rest of the one
+    whose prefix ends first, so pairs that cannot share enough are dropped as well.
     Candidates are then verified against the exact rational
     ``C / (V_a + V_b - C) >= t``.
     """
@@ -164,20 +172,26 @@ def class_pairs(tf: DataFrame, classes: DataFrame, threshold: float | str | Deci
     if not (Decimal(0) < t <= Decimal(1)):
         raise ValueError("threshold must be in (0, 1]")
     t_lit = F.lit(t)
-    vocab = tf.select(F.col(id_col).alias("id"), "term").join(classes.where("id = first_id").select("id"), "id", "left_semi")
+    vocab = tf.select(F.col(id_col).alias("id"), "term").join(broadcast_if_small(classes.where("id = first_id").select("id")), "id", "left_semi")
     near = (F.col("v_b") >= F.col("v_a") * t_lit) & (F.col("v_a") >= F.col("v_b") * t_lit)
     sized = materialize(prefixes(vocab, t, buckets), "prefixes")
-    sizes = sized.select("id", "v").distinct()
-    candidates = all_pair_products(sized.select("id", "term", F.lit(1).alias("tf"))).select("id_a", "id_b")
-    for side in "ab":
-        candidates = candidates.join(sizes.select(F.col("id").alias(f"id_{side}"), F.col("v").alias(f"v_{side}")), f"id_{side}")
-    candidates = materialize(candidates.where(near), "candidates")
-    compared = candidates.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
-    products = all_pair_products(vocab.join(compared, "id", "left_semi").select("id", "term", F.lit(1).alias("tf")))
-    shared = products.join(candidates, ["id_a", "id_b"]).withColumnsRenamed({"id_a": "first_a", "id_b": "first_b"})
+    sizes = materialize(sized.groupBy("id", "v").agg((F.col("v") - F.count(F.lit(1))).alias("rest")), "prefix-sizes")
+
+    def with_sizes(pairs: DataFrame) -> DataFrame:
+        for side in "ab":
+            own = sizes.select(F.col("id").alias(f"id_{side}"), F.col("v").alias(f"v_{side}"), F.col("rest").alias(f"rest_{side}"))
+            pairs = pairs.join(broadcast_if_small(own), f"id_{side}")
+        return pairs.where(near)
+
     union = F.col("v_a") + F.col("v_b") - F.col("c")
-    return shared.where(F.col("c") >= union * t_lit).select(
-        "first_a", "first_b", (F.col("c").cast("double") / union.cast("double")).alias("jaccard")
+    most = F.col("c") + F.greatest("rest_a", "rest_b")
+    candidates = with_sizes(all_pair_products(sized.select("id", "term", F.lit(1).alias("tf")))).where(
+        most >= (F.col("v_a") + F.col("v_b") - most) * t_lit
+    )
+    compared = materialize(candidates.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct(), "candidates")
+    products = all_pair_products(vocab.join(broadcast_if_small(compared), "id", "left_semi").select("id", "term", F.lit(1).alias("tf")))
+    return with_sizes(products).where(F.col("c") >= union * t_lit).select(
+        F.col("id_a").alias("first_a"), F.col("id_b").alias("first_b"), (F.col("c").cast("double") / union.cast("double")).alias("jaccard")
     )
 
 

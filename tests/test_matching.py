@@ -64,6 +64,11 @@ def test_products_over_blocks_and_slices_equal_brute_force(spark, monkeypatch):
     assert not joins_on_terms(products)
 
 
+def test_products_are_summed_up_where_they_are_made(spark):
+    _, tf = made_up_counts(spark)
+    assert "sum(c" not in matching.all_pair_products(tf)._jdf.queryExecution().toString()
+
+
 def test_counts_of_a_block_travel_together(spark):
     _, tf = made_up_counts(spark)
     packed = tf.selectExpr("cast(id % 2 as int) own", "0 part", "id", "term", "tf").toArrow()
