@@ -38,7 +38,7 @@ def book_similarity_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def most_similar_books(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """For every book with terms, the ``k`` other books with the highest cosine."""
     _, tf = _tf(spark, folder)
-    pairs = SR.with_pair_norms(SR.sparse_similarity(tf), vocabulary_stats(tf))
+    pairs = SR.with_pair_norms(SR.sparse_similarity(tf, best=k), vocabulary_stats(tf))
     scored = pairs.select("id_a", "id_b", *_scores(pairs)).drop("jaccard")
     return SR.top_k_matches(scored, k).select(F.col("id").alias("book_id"), "rank", "match_id", "cosine")
 

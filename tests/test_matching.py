@@ -102,3 +102,16 @@ def test_a_stretch_of_lines_stays_in_one_task(spark):
         assert distinct_lines(lines.unionByName(lines)).groupBy(F.spark_partition_id()).count().collect()[0][1] == 3000
     finally:
         spark.conf.set(option, old)
+
+
+@pytest.mark.parametrize("block", [8, 2048])
+def test_best_partners_are_among_the_pairs_kept(spark, monkeypatch, block):
+    monkeypatch.setattr(matching, "BLOCK_DOCUMENTS", block)
+    counts, tf = made_up_counts(spark)
+    norms = {d: sum(n * n for (x, _), n in counts.items() if x == d) ** 0.5 for d in range(30)}
+    scores = {(r.id_a, r.id_b): round(r.dot / norms[r.id_a] / norms[r.id_b], 12) for r in matching.all_pair_products(tf).collect()}
+    kept = {(r.id_a, r.id_b) for r in matching.all_pair_products(tf, best=2).collect()}
+    assert kept < set(scores)
+    for d in range(30):
+        partners = sorted((-s, sum(pair) - d, pair) for pair, s in scores.items() if d in pair)
+        assert {pair for _, _, pair in partners[:2]} <= kept
