@@ -25,6 +25,9 @@ ROWS_AT_ONCE = 500_000
 # Most documents in a block of the all-pairs product, and terms in a dense part of it.
 BLOCK_DOCUMENTS = 2048
 DENSE_TERMS = 512
+# Sums over the terms that two books share: their number, those with equal counts, the counts' products, terms
+# used once in both books, uses of once in either, and the products and sums of the reciprocal counts.
+PAIR_SUMS = {"c": np.int64, "e": np.int64, "dot": np.int64, "hab": np.int64, "p": np.int64, "rdot": float, "rp": float}
 
 
 def steps(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -39,8 +42,9 @@ def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
-def _match(batches: Iterator[pa.RecordBatch], joint: bool) -> Iterator[pa.RecordBatch]:
-    rows = pa.Table.from_batches(batches)
+def _match(rows: pa.Table, joint: bool) -> Iterator[tuple]:
+    """Matched counts of one slice, some at a time: the pairs' two columns of books, and for each match the pair's
+    place in them, the term's number, the terms and both counts."""
     asked = pc.is_valid(rows["hi"])
     pairs, counts = rows.filter(asked), rows.filter(pc.invert(asked))
     if not len(pairs) or not len(counts):
@@ -71,15 +75,35 @@ def _match(batches: Iterator[pa.RecordBatch], joint: bool) -> Iterator[pa.Record
             keep = found if not joint else ~found if flipped else np.ones(len(at), bool)
             at, pair = at[keep], np.repeat(pair, n)[keep]
             mine, theirs = tf[at], np.where(found, tf[place], 0)[keep]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(books_of[0][pair]), pa.array(books_of[1][pair]), terms.dictionary.take(pa.array(key[at] % width)),
-                 pa.array(theirs if flipped else mine), pa.array(mine if flipped else theirs)],
-                ["lo", "hi", "term", "tf_lo", "tf_hi"],
-            )
+            yield books_of, pair, key[at] % width, terms.dictionary, theirs if flipped else mine, mine if flipped else theirs
 
 
-def pair_terms(pairs: DataFrame, tf: DataFrame, joint: bool = False) -> DataFrame:
-    """Terms that both books of each ``(lo, hi)`` pair use, or either if ``joint``: ``(lo, hi, term, tf_lo, tf_hi)``."""
+def _matched_terms(batches: Iterator[pa.RecordBatch], joint: bool) -> Iterator[pa.RecordBatch]:
+    for (lo, hi), pair, term, terms, tf_lo, tf_hi in _match(pa.Table.from_batches(batches), joint):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(lo[pair]), pa.array(hi[pair]), terms.take(pa.array(term)), pa.array(tf_lo), pa.array(tf_hi)],
+            ["lo", "hi", "term", "tf_lo", "tf_hi"],
+        )
+
+
+def _matched_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = None
+    for books_of, pair, _, _, a, b in _match(pa.Table.from_batches(batches), False):
+        if sums is None:
+            sums = [np.zeros(len(books_of[0]), kind) for kind in PAIR_SUMS.values()]
+        # A step's pairs come in order, each with all its matches next to each other.
+        first = np.flatnonzero(np.diff(pair, prepend=-1))
+        one_a, one_b, x, y = a == 1, b == 1, 1 / a, 1 / b
+        for total, values in zip(sums, (np.ones(len(a)), a == b, a * b, one_a & one_b, one_a.astype(int) + one_b, x * y, x + y)):
+            if len(first):
+                total[pair[first]] += np.add.reduceat(values.astype(total.dtype), first)
+    if sums is not None:
+        some = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (*books_of, *sums)], ["lo", "hi", *PAIR_SUMS])
+
+
+def _dealt(pairs: DataFrame, tf: DataFrame) -> DataFrame:
+    """Counts dealt by term into slices, and all pairs in each slice, in rows without a term."""
     slices = max(tf.sparkSession.sparkContext.defaultParallelism, -(-tf.count() // COUNTS_PER_SLICE))
     counts = tf.select(
         F.pmod(F.xxhash64("term"), F.lit(slices)).cast("int").alias("slice"), F.col("book_id").cast("long").alias("lo"),
@@ -89,12 +113,30 @@ def pair_terms(pairs: DataFrame, tf: DataFrame, joint: bool = False) -> DataFram
         F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"), F.col("lo").cast("long"), F.col("hi").cast("long"),
         F.lit(None).cast("string").alias("term"), F.lit(None).cast("long").alias("tf"),
     )
+    return counts.unionByName(asked).repartition(slices, "slice")
+
+
+def pair_terms(pairs: DataFrame, tf: DataFrame, joint: bool = False) -> DataFrame:
+    """Terms that both books of each ``(lo, hi)`` pair use, or either if ``joint``: ``(lo, hi, term, tf_lo, tf_hi)``."""
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _matched_terms(batches, joint)
+
+    return _dealt(pairs, tf).groupBy("slice").applyInArrow(match, "lo long, hi long, term string, tf_lo long, tf_hi long")
+
+
+def pair_sums(pairs: DataFrame, tf: DataFrame) -> DataFrame:
+    """``(lo, hi)`` and ``PAIR_SUMS`` over the terms that both books of a pair use; pairs without such terms are left out.
+
+    A slice's terms are summed up where they are matched, so only one row for each pair leaves it.
+    """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _match(batches, joint)
+        return _matched_sums(batches)
 
-    rows = counts.unionByName(asked).repartition(slices, "slice")
-    return rows.groupBy("slice").applyInArrow(match, "lo long, hi long, term string, tf_lo long, tf_hi long")
+    kinds = ", ".join(f"{name} {'double' if kind is float else 'long'}" for name, kind in PAIR_SUMS.items())
+    parts = _dealt(pairs, tf).groupBy("slice").applyInArrow(match, f"lo long, hi long, {kinds}")
+    return parts.groupBy("lo", "hi").agg(*[F.sum(name).alias(name) for name in PAIR_SUMS])
 
 
 def pack_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

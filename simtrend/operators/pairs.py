@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simtrend import runtime
-from simtrend.operators.matching import pair_terms
+from simtrend.operators.matching import pair_sums, pair_terms
 from simtrend.operators.terms import STAT_DEFAULTS, vocabulary_stats
 from simtrend.runtime import broadcast_if_small, materialize
 
@@ -64,19 +64,9 @@ def pair_joint_terms(pairs: DataFrame, tf: DataFrame) -> DataFrame:
     return pair_terms(pairs, tf, joint=True)
 
 
-def shared_sums(shared: DataFrame) -> DataFrame:
+def shared_sums(pairs: DataFrame, tf: DataFrame) -> DataFrame:
     """Per pair, over shared terms: c, e, dot, hab, p, rdot, rp."""
-    a, b = F.col("tf_lo"), F.col("tf_hi")
-    one_a, one_b = (a == 1).cast("long"), (b == 1).cast("long")
-    return shared.groupBy("lo", "hi").agg(
-        F.count(F.lit(1)).alias("c"),
-        F.count_if(a == b).alias("e"),
-        F.sum(a * b).alias("dot"),
-        F.count_if((a == 1) & (b == 1)).alias("hab"),
-        F.sum(one_a + one_b).alias("p"),
-        F.sum(F.lit(1.0) / (a * b).cast("double")).alias("rdot"),
-        F.sum(F.lit(1.0) / a.cast("double") + F.lit(1.0) / b.cast("double")).alias("rp"),
-    )
+    return pair_sums(pairs, tf)
 
 
 def _with_pair_key(requests: DataFrame) -> DataFrame:
@@ -102,7 +92,7 @@ def pair_statistics(requests: DataFrame, tf: DataFrame, stats: DataFrame | None
     if stats is None:
         stats = materialize(vocabulary_stats(tf), "vocabulary-stats")
     pairs = unordered_pairs(requests)
-    sums = shared_sums(pair_shared_terms(pairs, tf))
+    sums = shared_sums(pairs, tf)
     out = _with_pair_key(requests).join(sums, ["lo", "hi"], "left").fillna(SHARED_DEFAULTS)
     for suffix, key in (("a", "book_a"), ("b", "book_b")):
         side = stats.select(

@@ -87,6 +87,19 @@ def test_pair_terms_equal_brute_force(spark):
         assert sorted(got) == sorted(r for r in rows if (max if joint else min)(r[3:]) > 0)
 
 
+@pytest.mark.parametrize("rows", [7, 500_000])
+def test_shared_terms_are_summed_up_in_their_slice(spark, monkeypatch, rows):
+    monkeypatch.setattr(matching, "ROWS_AT_ONCE", rows)
+    counts, tf = made_up_counts(spark)
+    pairs = spark.createDataFrame([(0, 1), (3, 3), (2, 29), (0, 12), (5, 99)], "lo long, hi long")
+    sums = matching.pair_sums(pairs, tf.withColumnRenamed("id", "book_id"))
+    got = {(r.lo, r.hi): tuple(r)[2:] for r in sums.collect()}
+    for lo, hi in [(0, 1), (3, 3), (2, 29), (0, 12), (5, 99)]:
+        both = [(n, counts[hi, t]) for (x, t), n in counts.items() if x == lo and (hi, t) in counts]
+        want = [(1, a == b, a * b, a == b == 1, (a == 1) + (b == 1), 1 / (a * b), 1 / a + 1 / b) for a, b in both]
+        assert got.get((lo, hi), (0,) * 7) == pytest.approx([sum(x) for x in zip(*want)] or [0] * 7)
+
+
 def test_similar_vocabularies_are_verified_without_joining_terms(spark):
     _, tf = made_up_counts(spark)
     assert not joins_on_terms(search.similarity_join(tf, 0.8, "id"))
