@@ -20,12 +20,25 @@ SEPARATORS = {
     for name, spaces in {"standard": " \t\n\v\f\r", "legacy": " "}.items()
 }
 # Bytes of text that are counted at a time.
-BYTES_AT_ONCE = 8_000_000
+BYTES_AT_ONCE = 16_000_000
+
+
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches, so that a word is counted once where it came in many of them."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.column(1).nbytes
+        if size >= BYTES_AT_ONCE:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
 def count_words(batches: Iterator[pa.RecordBatch], tokenizers: list[str]) -> Iterator[pa.RecordBatch]:
     """``(tokenizer, id, term, tf)`` for batches of ``(id, text)`` without null texts; a term may come in several parts."""
-    for batch in batches:
+    for batch in _together(batches):
         ids = batch.column(0).dictionary_encode(null_encoding="encode")
         texts = batch.column(1).cast(pa.large_string())
         ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)

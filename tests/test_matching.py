@@ -3,10 +3,12 @@
 import itertools
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from simtrend.operators import matching, search
+from simtrend.operators.counting import count_words
 from simtrend.operators.terms import distinct_lines
 from simtrend.plans import books
 from simtrend.plans import search as search_plans
@@ -100,6 +102,12 @@ def test_shared_terms_are_summed_up_in_their_slice(spark, monkeypatch, rows):
         assert got.get((lo, hi), (0,) * 7) == pytest.approx([sum(x) for x in zip(*want)] or [0] * 7)
 
 
+def test_words_of_small_batches_are_counted_together():
+    batch = pa.record_batch({"id": [1, 2, 1], "text": ["a b a", "b", "a"]})
+    rows = pa.Table.from_batches(count_words(iter([batch] * 5), ["standard"])).to_pylist()
+    assert sorted((r["id"], r["term"], r["tf"]) for r in rows) == [(1, "a", 15), (1, "b", 5), (2, "b", 5)]
+
+
 def test_similar_vocabularies_are_verified_without_joining_terms(spark):
     _, tf = made_up_counts(spark)
     assert not joins_on_terms(search.similarity_join(tf, 0.8, "id"))
