@@ -11,6 +11,7 @@ from simtrend.operators import search as SR
 from simtrend.operators.indexing import all_index_pairs, with_dense_index
 from simtrend.operators.terms import stored_book_term_counts, vocabulary_stats
 from simtrend.operators.topics import topic_report
+from simtrend.runtime import materialize
 from simtrend.sources.tables import read_table
 
 
@@ -98,7 +99,7 @@ def author_similarity_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """
     books, tf = _tf(spark, folder)
     authored = books.where(F.col("author").isNotNull()).select("book_id", "author")
-    pooled = SR.pool_term_counts(tf, authored, "book_id", "author")
+    pooled = materialize(SR.pool_term_counts(tf, authored, "book_id", "author"), "author-terms")
     stats = vocabulary_stats(pooled, "author")
     authors = with_dense_index(authored.select("author").distinct(), "author")
     count = authors.count()

@@ -136,3 +136,8 @@ def test_best_partners_are_among_the_pairs_kept(spark, monkeypatch, block):
     for d in range(30):
         partners = sorted((-s, sum(pair) - d, pair) for pair, s in scores.items() if d in pair)
         assert {pair for _, _, pair in partners[:2]} <= kept
+
+
+def test_counts_of_authors_are_pooled_once(spark, data_root):
+    matrix = search_plans.author_similarity_matrix(spark, os.path.join(data_root, "odd"))
+    assert "sum(tf#" not in matrix._jdf.queryExecution().toString()
