@@ -2,8 +2,11 @@
 
 import random
 
-from simtrend.operators import passages
+import pytest
+
+from simtrend.operators import matching, passages, topics
 from simtrend.operators.topics import learn_topics, topic_report
+from simtrend.runtime import materialize
 
 LINES = "book_id long, line_no long, value string"
 
@@ -64,3 +67,26 @@ def test_topics_separate_two_vocabularies(spark):
 
 def test_topics_of_nothing(spark):
     assert topic_report(spark.createDataFrame([], "book_id long, term string, tf long")).count() == 0
+
+
+def test_topics_do_not_depend_on_slices(spark, monkeypatch):
+    rng = random.Random(4)
+    counts = {(book, f"w{rng.randrange(60)}"): rng.randint(1, 9) for book in range(20) for _ in range(25)}
+    tf = spark.createDataFrame([(*key, n) for key, n in counts.items()], "book_id long, term string, tf long")
+    results = []
+    for size in (1_000_000, 30):
+        monkeypatch.setattr(matching, "COUNTS_PER_SLICE", size)
+        monkeypatch.setattr(matching, "ROWS_AT_ONCE", size)
+        books, terms = learn_topics(tf, topics=3, rounds=2)
+        results.append({r[0]: list(r[1]) for r in books.collect() + terms.collect()})
+    assert results[0].keys() == results[1].keys() == {x for key in counts for x in key}
+    assert all(results[0][x] == pytest.approx(results[1][x]) for x in results[0])
+
+
+def test_counts_are_packed_once_for_all_steps(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(topics, "materialize", lambda df, name: plans.append((name, df._jdf.queryExecution().toString())) or materialize(df, name))
+    tf = spark.createDataFrame([(b, f"w{t}", 1 + b * t % 3) for b in range(6) for t in range(9)], "book_id long, term string, tf long")
+    learn_topics(tf, topics=2, rounds=1)
+    fits = [plan for name, plan in plans if name == "topic-fit"]
+    assert len(fits) == 2 and not any("Join" in plan for plan in fits)
