@@ -43,10 +43,10 @@ def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _match(rows: pa.Table, joint: bool) -> Iterator[tuple]:
-    """Matched counts of one slice, some at a time: the pairs' two columns of books, and for each match the pair's
-    place in them, the term's number, the terms and both counts."""
+    """Matched counts of one slice, some at a time: the pairs, and for each match the pair's place among them, the
+    term's number, the terms and both counts."""
     asked = pc.is_valid(rows["hi"])
-    pairs, counts = rows.filter(asked), rows.filter(pc.invert(asked))
+    pairs, counts = rows.filter(asked).combine_chunks(), rows.filter(pc.invert(asked))
     if not len(pairs) or not len(counts):
         return
     terms = counts["term"].combine_chunks().dictionary_encode()
@@ -75,22 +75,30 @@ def _match(rows: pa.Table, joint: bool) -> Iterator[tuple]:
             keep = found if not joint else ~found if flipped else np.ones(len(at), bool)
             at, pair = at[keep], np.repeat(pair, n)[keep]
             mine, theirs = tf[at], np.where(found, tf[place], 0)[keep]
-            yield books_of, pair, key[at] % width, terms.dictionary, theirs if flipped else mine, mine if flipped else theirs
+            yield pairs, pair, key[at] % width, terms.dictionary, theirs if flipped else mine, mine if flipped else theirs
 
 
-def _matched_terms(batches: Iterator[pa.RecordBatch], joint: bool) -> Iterator[pa.RecordBatch]:
-    for (lo, hi), pair, term, terms, tf_lo, tf_hi in _match(pa.Table.from_batches(batches), joint):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(lo[pair]), pa.array(hi[pair]), terms.take(pa.array(term)), pa.array(tf_lo), pa.array(tf_hi)],
-            ["lo", "hi", "term", "tf_lo", "tf_hi"],
-        )
+def _matched_terms(batches: Iterator[pa.RecordBatch], joint: bool, equal: bool, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    for pairs, pair, term, terms, tf_lo, tf_hi in _match(pa.Table.from_batches(batches), joint):
+        if equal:
+            same = tf_lo == tf_hi
+            pair, term, tf_lo, tf_hi = pair[same], term[same], tf_lo[same], tf_hi[same]
+        counts = {"tf_lo": tf_lo, "tf_hi": tf_hi}
+        made = []
+        for name in columns:
+            if name in counts:
+                made.append(pa.array(counts[name]))
+            else:
+                values, at = (terms, term) if name == "term" else (pairs[name].chunk(0), pair)
+                made.append(values.take(pa.array(at)))
+        yield pa.RecordBatch.from_arrays(made, columns)
 
 
 def _matched_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = None
-    for books_of, pair, _, _, a, b in _match(pa.Table.from_batches(batches), False):
+    for pairs, pair, _, _, a, b in _match(pa.Table.from_batches(batches), False):
         if sums is None:
-            sums = [np.zeros(len(books_of[0]), kind) for kind in PAIR_SUMS.values()]
+            sums = [np.zeros(len(pairs), kind) for kind in PAIR_SUMS.values()]
         # A step's pairs come in order, each with all its matches next to each other.
         first = np.flatnonzero(np.diff(pair, prepend=-1))
         one_a, one_b, x, y = a == 1, b == 1, 1 / a, 1 / b
@@ -99,7 +107,7 @@ def _matched_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 total[pair[first]] += np.add.reduceat(values.astype(total.dtype), first)
     if sums is not None:
         some = np.flatnonzero(sums[0])
-        yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (*books_of, *sums)], ["lo", "hi", *PAIR_SUMS])
+        yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (pairs["lo"].to_numpy(), pairs["hi"].to_numpy(), *sums)], ["lo", "hi", *PAIR_SUMS])
 
 
 def _dealt(pairs: DataFrame, tf: DataFrame) -> DataFrame:
@@ -111,18 +119,25 @@ def _dealt(pairs: DataFrame, tf: DataFrame) -> DataFrame:
     )
     asked = pairs.where("lo is not null and hi is not null").select(
         F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"), F.col("lo").cast("long"), F.col("hi").cast("long"),
-        F.lit(None).cast("string").alias("term"), F.lit(None).cast("long").alias("tf"),
+        *[name for name in pairs.columns if name not in ("lo", "hi")],
     )
-    return counts.unionByName(asked).repartition(slices, "slice")
+    # One slice for each task: dealt by a hash, some tasks would get several and others none.
+    return counts.unionByName(asked, allowMissingColumns=True).repartitionById(slices, "slice")
 
 
-def pair_terms(pairs: DataFrame, tf: DataFrame, joint: bool = False) -> DataFrame:
-    """Terms that both books of each ``(lo, hi)`` pair use, or either if ``joint``: ``(lo, hi, term, tf_lo, tf_hi)``."""
+def pair_terms(pairs: DataFrame, tf: DataFrame, joint: bool = False, equal: bool = False, columns: list[str] | None = None) -> DataFrame:
+    """Terms that both books of each ``(lo, hi)`` pair use, or either if ``joint``: ``(lo, hi, term, tf_lo, tf_hi)``.
+
+    With ``equal``, only terms with the same count in both. ``columns`` names what to return
+    instead, other columns of ``pairs`` included, so that no join has to add them to each term.
+    """
+    columns = columns or ["lo", "hi", "term", "tf_lo", "tf_hi"]
+    kinds = dict(pairs.dtypes) | {"lo": "long", "hi": "long", "term": "string", "tf_lo": "long", "tf_hi": "long"}
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _matched_terms(batches, joint)
+        return _matched_terms(batches, joint, equal, columns)
 
-    return _dealt(pairs, tf).groupBy("slice").applyInArrow(match, "lo long, hi long, term string, tf_lo long, tf_hi long")
+    return _dealt(pairs, tf).groupBy("slice").applyInArrow(match, ", ".join(f"{name} {kinds[name]}" for name in columns))
 
 
 def pair_sums(pairs: DataFrame, tf: DataFrame) -> DataFrame:

@@ -54,14 +54,14 @@ def smaller_side_terms(pairs: DataFrame, tf: DataFrame, sizes: DataFrame | None
     return _side(tf, "small", "tf_small").join(_listed(ends), "small")
 
 
-def pair_shared_terms(pairs: DataFrame, tf: DataFrame) -> DataFrame:
-    """Terms both books of each ``(lo, hi)`` pair use: ``(lo, hi, term, tf_lo, tf_hi)``."""
-    return pair_terms(pairs, tf)
+def pair_shared_terms(pairs: DataFrame, tf: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Terms both books of each ``(lo, hi)`` pair use: ``(lo, hi, term, tf_lo, tf_hi)``, or ``columns``."""
+    return pair_terms(pairs, tf, columns=columns)
 
 
-def pair_joint_terms(pairs: DataFrame, tf: DataFrame) -> DataFrame:
-    """Terms either book of each pair uses, counts zero-filled: ``(lo, hi, term, tf_lo, tf_hi)``."""
-    return pair_terms(pairs, tf, joint=True)
+def pair_joint_terms(pairs: DataFrame, tf: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Terms either book of each pair uses, counts zero-filled: ``(lo, hi, term, tf_lo, tf_hi)``, or ``columns``."""
+    return pair_terms(pairs, tf, joint=True, columns=columns)
 
 
 def shared_sums(pairs: DataFrame, tf: DataFrame) -> DataFrame:
@@ -75,13 +75,11 @@ def _with_pair_key(requests: DataFrame) -> DataFrame:
     )
 
 
-def _oriented(lo_col: str, hi_col: str, a_name: str, b_name: str) -> list:
-    """Pick the lo/hi column that belongs to book_a and book_b of each request."""
-    flipped = F.col("book_a") != F.col("lo")
-    return [
-        F.when(flipped, F.col(hi_col)).otherwise(F.col(lo_col)).alias(a_name),
-        F.when(flipped, F.col(lo_col)).otherwise(F.col(hi_col)).alias(b_name),
-    ]
+def _asked(requests: DataFrame) -> DataFrame:
+    """Requests as pairs to match, ``book_a`` in ``lo``; a missing book stands for the other one, as in ``unordered_pairs``."""
+    return requests.select(
+        "request_id", "book_a", "book_b", F.coalesce("book_a", "book_b").alias("lo"), F.coalesce("book_b", "book_a").alias("hi")
+    )
 
 
 def pair_statistics(requests: DataFrame, tf: DataFrame, stats: DataFrame | None = None) -> DataFrame:
@@ -103,28 +101,22 @@ def pair_statistics(requests: DataFrame, tf: DataFrame, stats: DataFrame | None
     return out.drop("lo", "hi")
 
 
+BOTH_COUNTS = ["request_id", "book_a", "book_b", "term", "tf_lo", "tf_hi"]
+
+
 def shared_terms(requests: DataFrame, tf: DataFrame) -> DataFrame:
     """Per request, terms both books use with both counts."""
-    shared = pair_shared_terms(unordered_pairs(requests), tf)
-    return shared.join(_listed(_with_pair_key(requests)), ["lo", "hi"]).select(
-        "request_id", "book_a", "book_b", "term", *_oriented("tf_lo", "tf_hi", "tf_a", "tf_b")
-    )
+    return pair_shared_terms(_asked(requests), tf, BOTH_COUNTS).withColumnsRenamed({"tf_lo": "tf_a", "tf_hi": "tf_b"})
 
 
 def aligned_vectors(requests: DataFrame, tf: DataFrame) -> DataFrame:
     """Per request, both count vectors over the joint vocabulary, zero where absent."""
-    joint = pair_joint_terms(unordered_pairs(requests), tf)
-    return joint.join(_listed(_with_pair_key(requests)), ["lo", "hi"]).select(
-        "request_id", "book_a", "book_b", "term", *_oriented("tf_lo", "tf_hi", "tf_a", "tf_b")
-    )
+    return pair_joint_terms(_asked(requests), tf, BOTH_COUNTS).withColumnsRenamed({"tf_lo": "tf_a", "tf_hi": "tf_b"})
 
 
 def tuple_intersection(requests: DataFrame, tf: DataFrame) -> DataFrame:
     """Per request, the (term, count) tuples found identically in both books."""
-    shared = pair_shared_terms(unordered_pairs(requests), tf).where(F.col("tf_lo") == F.col("tf_hi"))
-    return shared.join(_listed(_with_pair_key(requests)), ["lo", "hi"]).select(
-        "request_id", "term", F.col("tf_lo").alias("tf")
-    )
+    return pair_terms(_asked(requests), tf, equal=True, columns=["request_id", "term", "tf_lo"]).withColumnRenamed("tf_lo", "tf")
 
 
 def tf_union_all(requests: DataFrame, tf: DataFrame) -> DataFrame:
@@ -142,9 +134,9 @@ def tf_union_all(requests: DataFrame, tf: DataFrame) -> DataFrame:
 
 def vocabulary_intersection(requests: DataFrame, tf: DataFrame) -> DataFrame:
     """Per request, the distinct terms both books use."""
-    return shared_terms(requests, tf).select("request_id", "term")
+    return pair_shared_terms(_asked(requests), tf, ["request_id", "term"])
 
 
 def vocabulary_union(requests: DataFrame, tf: DataFrame) -> DataFrame:
     """Per request, the distinct terms either book uses."""
-    return aligned_vectors(requests, tf).select("request_id", "term")
+    return pair_joint_terms(_asked(requests), tf, ["request_id", "term"])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from simtrend.operators import matching, search
+from simtrend.operators import pairs as request_pairs
 from simtrend.operators.counting import count_words
 from simtrend.operators.terms import distinct_lines
 from simtrend.plans import books
@@ -141,3 +142,23 @@ def test_best_partners_are_among_the_pairs_kept(spark, monkeypatch, block):
 def test_counts_of_authors_are_pooled_once(spark, data_root):
     matrix = search_plans.author_similarity_matrix(spark, os.path.join(data_root, "odd"))
     assert "sum(tf#" not in matrix._jdf.queryExecution().toString()
+
+
+def test_terms_of_requests_are_matched_without_a_join(spark):
+    counts, tf = made_up_counts(spark)
+    tf = tf.withColumnRenamed("id", "book_id")
+    asked = [(1, 2, 29), (2, 29, 2), (3, 2, 29), (4, 5, None), (5, 6, 6), (6, 7, 99), (7, None, None)]
+    requests = spark.createDataFrame(asked, "request_id long, book_a long, book_b long")
+    rows = []
+    for request, a, b in asked:
+        ends = (b if a is None else a, a if b is None else b)
+        rows += [(request, a, b, t, *(counts.get((x, t), 0) for x in ends)) for t in (f"w{i}" for i in range(40))]
+    either, both = ([r for r in rows if pick(r[4:]) > 0] for pick in (max, min))
+    wanted = {
+        "aligned_vectors": either, "shared_terms": both, "vocabulary_union": [(r[0], r[3]) for r in either],
+        "vocabulary_intersection": [(r[0], r[3]) for r in both], "tuple_intersection": [(r[0], r[3], r[4]) for r in both if r[4] == r[5]],
+    }
+    for name, want in wanted.items():
+        got = getattr(request_pairs, name)(requests, tf)
+        assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
+        assert "Join" not in got._jdf.queryExecution().toString()
